@@ -319,3 +319,29 @@ def series_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if n.endswith("_job")] + ["yearly_file_name"]
+
+
+def flow_chain_job(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Named steps in list order: branch a tagged dataset by sex, then rebind a name.
+
+    Returns the datasets ``men``, ``women`` and the final ``t`` stacked with a
+    ``step`` column.
+    """
+    from ledgerflow.plans.dataflow import StepSpec, apply_transformations
+
+    steps = [
+        StepSpec("t", "add_fields", "d", fields=(("domain", "'demography'"),)),
+        StepSpec("men", "filter", "t", filter="sexo = 'Hombres'"),
+        StepSpec("women", "filter", "t", filter="sexo = 'Mujeres'"),
+        StepSpec("t", "filter", "d", filter="provincia IS NULL"),
+    ]
+    bound = apply_transformations(steps, {"d": _file_lines(spark, data_dir, year)})
+    cols = [*FILE_COLUMNS, "domain"]
+
+    def named(step: str) -> DataFrame:
+        df = bound[step]
+        if "domain" not in df.columns:
+            df = df.withColumn("domain", F.lit(None).cast("string"))
+        return df.select(F.lit(step).alias("step"), *cols)
+
+    return named("men").unionByName(named("women")).unionByName(named("t"))
