@@ -225,7 +225,8 @@ def quality_summary(padron: DataFrame) -> DataFrame:
     violation = F.col("Ambos_sexos").cast("bigint") != (
         F.col("Hombres").cast("bigint") + F.col("Mujeres").cast("bigint")
     )
-    missing = ~(F.col("_has0") & F.col("_has1") & F.col("_has2"))
+    has = [F.coalesce(F.col(f"_has{i}"), F.lit(False)) for i in range(len(CATEGORIES))]
+    missing = ~(has[0] & has[1] & has[2])
     return per_group.groupBy("yr").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("keys").cast("bigint").alias("keys"),
