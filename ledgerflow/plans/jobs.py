@@ -345,3 +345,8 @@ def flow_chain_job(spark: SparkSession, data_dir: str, year: int = 2024) -> Data
         return df.select(F.lit(step).alias("step"), *cols)
 
     return named("men").unionByName(named("women")).unionByName(named("t"))
+
+
+def learned_total_anomalies_job(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Anomaly score of each municipality-year from a robust per-municipality model of its history."""
+    return reports.total_anomalies(yearly_files(_padron(spark, data_dir)), threshold)

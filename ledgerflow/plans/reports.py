@@ -374,3 +374,79 @@ def duplicate_keys_report(padron: DataFrame, keys: Sequence[str] = PADRON_KEY) -
         .filter(F.col("lines") > 1)
         .select("fichero", "yr", *keys, "lines", "distinct_totals")
     )
+
+
+def total_anomalies(yearly: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
+    """Score each municipality-year's head counts against a model fitted on its history.
+
+    The model is robust and per municipality. It takes the median and the median
+    absolute deviation (MAD) of the yearly log growth of the both-sexes count,
+    and of the men's share of men plus women. A province-wide MAD puts a floor
+    under the scale for municipalities with short or flat histories. A year
+    scores as the larger of its two modified z-scores, 0.6745 * |x - median| / MAD.
+    Scores above ``threshold`` (3.5 by convention) are flagged. This catches
+    implausible jumps and sex splits that the rule-based total check cannot
+    see, because such counts may still add up.
+
+    Every window and group holds one municipality's years, so their size is
+    bounded by the number of years, not by the data volume.
+    """
+    cells = (
+        yearly.filter(F.col("provincia").isNotNull() & F.col("municipio").isNotNull())
+        .groupBy("provincia", "municipio", "yr")
+        .agg(
+            F.max(F.when(F.col("sexo") == BOTH, lenient_int("total"))).alias("total"),
+            F.max(F.when(F.col("sexo") == "Hombres", lenient_int("total"))).alias("hombres"),
+            F.max(F.when(F.col("sexo") == "Mujeres", lenient_int("total"))).alias("mujeres"),
+        )
+    )
+    w = Window.partitionBy("provincia", "municipio").orderBy("yr")
+    prev_yr, prev_total = F.lag("yr").over(w), F.lag("total").over(w)
+    parts = F.col("hombres").cast("double") + F.col("mujeres").cast("double")
+    features = cells.select(
+        "provincia",
+        "municipio",
+        "yr",
+        "total",
+        F.when(prev_yr == F.col("yr") - 1, prev_total).alias("prev_total"),
+        F.when(parts > 0, F.col("hombres") / parts).alias("share_men"),
+    ).withColumn(
+        "growth",
+        F.when(
+            (F.col("prev_total") > 0) & (F.col("total") > 0), F.log(F.col("total") / F.col("prev_total"))
+        ),
+    )
+    key = ["provincia", "municipio"]
+    med = features.groupBy(*key).agg(
+        F.percentile_approx("growth", 0.5, accuracy).alias("g_med"),
+        F.percentile_approx("share_men", 0.5, accuracy).alias("s_med"),
+    )
+    centred = features.join(med, key, "left")
+    spread = centred.groupBy(*key).agg(
+        F.percentile_approx(F.abs(F.col("growth") - F.col("g_med")), 0.5, accuracy).alias("g_mad"),
+        F.percentile_approx(F.abs(F.col("share_men") - F.col("s_med")), 0.5, accuracy).alias("s_mad"),
+    )
+    floor = spread.groupBy("provincia").agg(
+        F.percentile_approx("g_mad", 0.5, accuracy).alias("g_floor"),
+        F.percentile_approx("s_mad", 0.5, accuracy).alias("s_floor"),
+    )
+    eps = F.lit(1e-9)
+    model = spread.join(floor, "provincia", "left").select(
+        *key,
+        F.greatest(F.col("g_mad"), F.col("g_floor"), eps).alias("g_scale"),
+        F.greatest(F.col("s_mad"), F.col("s_floor"), eps).alias("s_scale"),
+    )
+    scored = centred.join(model, key, "left")
+    z_growth = F.lit(0.6745) * F.abs(F.col("growth") - F.col("g_med")) / F.col("g_scale")
+    z_share = F.lit(0.6745) * F.abs(F.col("share_men") - F.col("s_med")) / F.col("s_scale")
+    score = F.greatest(F.coalesce(z_growth, F.lit(0.0)), F.coalesce(z_share, F.lit(0.0)))
+    return scored.select(
+        "yr",
+        "provincia",
+        "municipio",
+        "total",
+        "prev_total",
+        (F.col("prev_total") * F.exp(F.col("g_med"))).alias("expected_total"),
+        score.alias("score"),
+        (score > threshold).alias("is_anomaly"),
+    )
