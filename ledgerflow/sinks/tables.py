@@ -145,15 +145,23 @@ def refresh_table(spark: SparkSession, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> bool:
+def _columns_ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def register_table(
+    spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema: T.StructType | None = None
+) -> bool:
     """Publish ``path`` as table ``name`` unless the name exists; True when registered.
 
     The table is external: dropping the name never deletes the data. Partition
-    folders are discovered so a partitioned path reads whole.
+    folders are discovered so a partitioned path reads whole. Passing the schema
+    of unpartitioned data spares a pass over the files' footers.
     """
     if spark.catalog.tableExists(name):
         return False
-    spark.sql(f"CREATE TABLE {quote_name(name)} USING {fmt} LOCATION {_sql_string(path)}")
+    columns = f"({_columns_ddl(schema)}) " if schema is not None else ""
+    spark.sql(f"CREATE TABLE {quote_name(name)} {columns}USING {fmt} LOCATION {_sql_string(path)}")
     refresh_table(spark, name)
     return True
 
@@ -162,9 +170,11 @@ def _local_form(path: str) -> str:
     return re.sub(r"^file:(//)?", "", path).rstrip("/")
 
 
-def _point_name_at(spark: SparkSession, name: str, location: str, root: str) -> None:
+def _point_name_at(
+    spark: SparkSession, name: str, location: str, root: str, schema: T.StructType | None = None
+) -> None:
     if not spark.catalog.tableExists(name):
-        register_table(spark, name, location)
+        register_table(spark, name, location, schema=schema)
         return
     current, base = _local_form(table_location(spark, name) or ""), _local_form(root)
     if current == base or current.startswith(base + "/"):
@@ -178,9 +188,9 @@ def overwrite_table(spark: SparkSession, df: DataFrame, path: str, name: str | N
     """Replace the table stored at ``path``; register ``name`` if absent and refresh it."""
     df.write.mode("overwrite").parquet(path)
     if name:
-        if not register_table(spark, name, path):
+        if not register_table(spark, name, path, schema=df.schema):
             refresh_table(spark, name)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _types_differ(a: T.DataType, b: T.DataType) -> bool:
@@ -222,9 +232,9 @@ def append_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> Da
     schema = stored_schema(spark, path)
     rows = df if schema is None else conform_append(df, schema, name)
     rows.write.mode("append").parquet(path)
-    if not register_table(spark, name, path):
+    if not register_table(spark, name, path, schema=rows.schema):
         refresh_table(spark, name)
-    return spark.read.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -294,5 +304,5 @@ def upsert_table(
     suffix = f"_{run_id}" if run_id else ""
     new_path = f"{path.rstrip('/')}/_v{state.next_number:08d}{suffix}"
     merged.write.mode("errorifexists").parquet(new_path)
-    _point_name_at(spark, name, new_path, path)
-    return spark.read.parquet(new_path)
+    _point_name_at(spark, name, new_path, path, merged.schema)
+    return spark.read.schema(merged.schema).parquet(new_path)
