@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions.parsing import lenient_int
 from ledgerflow.operators.joins import full_outer_join
@@ -145,11 +146,12 @@ def store_by_year(spark: SparkSession, findings: DataFrame, root: str, prefix: s
         .partitionBy("yr")
         .parquet(root)
     )
-    stored = spark.read.parquet(root)
+    stored = spark.read.schema(findings.schema).parquet(root)
+    per_year = T.StructType([f for f in findings.schema.fields if f.name != "yr"])
     years = [r[0] for r in stored.select("yr").distinct().collect()]
     for y in years:
         name = f"{prefix}{y}"
-        if not register_table(spark, name, f"{root.rstrip('/')}/yr={y}"):
+        if not register_table(spark, name, f"{root.rstrip('/')}/yr={y}", schema=per_year):
             refresh_table(spark, name)
     return stored
 
