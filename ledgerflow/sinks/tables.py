@@ -184,8 +184,33 @@ def _point_name_at(
         log.warning("table %s points at %s, outside %s; name left unchanged", name, current, root)
 
 
+def _table_root(location: str) -> str:
+    """A registered location's table folder (a keyed table's name points at a version inside it)."""
+    loc = _local_form(location)
+    head, _, last = loc.rpartition("/")
+    return head if _VERSION.match(last) else loc
+
+
+def check_not_nested(spark: SparkSession, name: str | None, path: str) -> None:
+    """Refuse a table path inside another registered table's folder, or around one.
+
+    Overwriting the outer folder would delete the inner table.
+    """
+    target = _local_form(path)
+    for t in spark.catalog.listTables():
+        if t.isTemporary or t.tableType == "VIEW" or t.name == name:
+            continue
+        location = table_location(spark, t.name)
+        if not location:
+            continue
+        other = _table_root(location)
+        if target == other or target.startswith(other + "/") or other.startswith(target + "/"):
+            raise ValueError(f"table path {path} would nest with table {t.name} at {other}")
+
+
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, name: str | None = None) -> DataFrame:
     """Replace the table stored at ``path``; register ``name`` if absent and refresh it."""
+    check_not_nested(spark, name, path)
     df.write.mode("overwrite").parquet(path)
     if name:
         if not register_table(spark, name, path, schema=df.schema):
@@ -229,6 +254,7 @@ def append_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> Da
 
     The schema is checked before anything is written; a rerun appends the rows again.
     """
+    check_not_nested(spark, name, path)
     schema = stored_schema(spark, path)
     rows = df if schema is None else conform_append(df, schema, name)
     rows.write.mode("append").parquet(path)
@@ -284,6 +310,7 @@ def upsert_table(
     if run_id is not None and not _RUN_ID.match(run_id):
         raise ValueError(f"run id {run_id!r} may only hold letters, digits and '-'")
 
+    check_not_nested(spark, name, path)
     state = inspect_table(spark, path)
     for v in state.interrupted:
         log.warning("table %s: skipping version %s left by an interrupted write", name, v.path)

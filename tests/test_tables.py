@@ -103,3 +103,15 @@ def test_save_modes(spark, tmp):
     write_file(a, f"{tmp}/p", "parquet", "append", partition="seq")
     write_file(b, f"{tmp}/p", "parquet", "overwrite", partition="seq")
     assert_same_rows(spark.read.parquet(f"{tmp}/p").select("k", "v", "seq"), [(2, "b", 0)])
+
+
+def test_tables_never_nest(spark, tmp):
+    spark.sql("DROP TABLE IF EXISTS t_outer")
+    spark.sql("DROP TABLE IF EXISTS t_inner")
+    df = spark.createDataFrame([(1, "a", 0)], SCHEMA)
+    upsert_table(spark, df, "t_outer", f"{tmp}/outer", ["k"])
+    with pytest.raises(ValueError):
+        append_table(spark, df, "t_inner", f"{tmp}/outer/inner")
+    with pytest.raises(ValueError):
+        overwrite_table(spark, df, tmp, "t_inner")
+    upsert_table(spark, df, "t_outer", f"{tmp}/outer", ["k"])
