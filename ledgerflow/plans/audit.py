@@ -19,7 +19,7 @@ from ledgerflow.functions.parsing import lenient_int
 from ledgerflow.operators.joins import full_outer_join
 from ledgerflow.operators.pivot import pivot_columns
 from ledgerflow.sinks.tables import overwrite_table, refresh_table, register_table
-from ledgerflow.sources.tables import CATEGORIES, PADRON_KEY, is_yearly_file
+from ledgerflow.sources.tables import PADRON_KEY, is_yearly_file
 
 log = logging.getLogger(__name__)
 
@@ -163,8 +163,3 @@ def findings_sample(findings: DataFrame, n: int = 20) -> DataFrame:
     and only those meet for the final pick.
     """
     return findings.orderBy(*[F.col(c).asc_nulls_first() for c in findings.columns]).limit(n)
-
-
-def category_labels() -> tuple[str, ...]:
-    """The three exact labels of the population files."""
-    return CATEGORIES

@@ -220,7 +220,7 @@ def violation_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff_all_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot diffs of every pair of consecutive years, stacked."""
     padron = _padron(spark, data_dir)
-    return audit.consecutive_diffs(yearly_files(padron), padron_years(spark, padron))
+    return audit.consecutive_diffs(yearly_files(padron), padron_years(padron))
 
 
 def diff_change_counts_job(spark: SparkSession, data_dir: str, y1: int = 2024, y2: int = 2025) -> DataFrame:

@@ -40,6 +40,6 @@ def yearly_files(padron: DataFrame) -> DataFrame:
     return padron.filter(is_yearly_file())
 
 
-def padron_years(spark: SparkSession, padron: DataFrame) -> list[int]:
-    """The distinct years of a lines table, ascending (a small aggregate)."""
+def padron_years(padron: DataFrame) -> list[int]:
+    """The distinct years of a lines table, ascending (a small aggregate: one row per year)."""
     return [r[0] for r in padron.select("yr").distinct().orderBy("yr").collect()]

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from ledgerflow.operators.fields import add_fields, filter_rows, rename_column

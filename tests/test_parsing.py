@@ -1,6 +1,5 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import lenient_int, unparsable_reason
 from ledgerflow.functions.text import normalized_label, normalized_name
