@@ -18,7 +18,10 @@ Three kinds of table writes are supported.
   file listing, so plain Parquet data already at ``<path>`` serves as the first
   version of a table that was stored before it was upserted.
 
-The design assumes one writer per table at a time.
+The design assumes one writer per table at a time. Two writers that start from
+the same version both try to create the same next version folder; the second
+fails instead of overwriting the first, so a conflicting upsert is never lost
+silently.
 """
 
 from __future__ import annotations
@@ -121,8 +124,7 @@ def inspect_table(spark: SparkSession, path: str) -> TableState:
         m = _VERSION.match(name)
         if m and is_dir:
             vpath = f"{path.rstrip('/')}/{name}"
-            done = any(n == "_SUCCESS" for n, _ in _children(spark, vpath))
-            versions.append(Version(int(m.group(1)), m.group(2), vpath, done))
+            versions.append(Version(int(m.group(1)), m.group(2), vpath, path_exists(spark, f"{vpath}/_SUCCESS")))
         elif not name.startswith(("_", ".")):
             plain = True
     return TableState(path, plain, sorted(versions, key=lambda v: v.number))
@@ -263,12 +265,22 @@ def append_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> Da
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a keyed table."""
+def read_keyed_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The newest complete version of a keyed table, or the complete version numbered ``version``.
+
+    Version 0 is plain Parquet data stored at ``path`` before the first upsert.
+    """
     state = inspect_table(spark, path)
-    if state.current_path is None:
-        raise FileNotFoundError(f"no table data at {path}")
-    return spark.read.parquet(state.current_path)
+    if version is None:
+        current = state.current_path
+    elif version == 0:
+        current = path if state.plain_data else None
+    else:
+        found = [v.path for v in state.versions if v.number == version and v.complete]
+        current = found[0] if found else None
+    if current is None:
+        raise FileNotFoundError(f"no complete table data at {path}" + (f" for version {version}" if version else ""))
+    return spark.read.parquet(current)
 
 
 def check_keys(columns: Sequence[str], keys: Sequence[str] | None, what: str) -> list[str]:

@@ -115,3 +115,16 @@ def test_tables_never_nest(spark, tmp):
     with pytest.raises(ValueError):
         overwrite_table(spark, df, tmp, "t_inner")
     upsert_table(spark, df, "t_outer", f"{tmp}/outer", ["k"])
+
+
+def test_read_older_versions(spark, tmp):
+    spark.sql("DROP TABLE IF EXISTS t_hist")
+    path = f"{tmp}/hist"
+    spark.createDataFrame([(1, "a", 0)], SCHEMA).write.parquet(path)
+    upsert_table(spark, spark.createDataFrame([(1, "b", 1)], SCHEMA), "t_hist", path, ["k"])
+    upsert_table(spark, spark.createDataFrame([(2, "c", 1)], SCHEMA), "t_hist", path, ["k"])
+    assert_same_rows(read_keyed_table(spark, path, 0), [(1, "a", 0)])
+    assert_same_rows(read_keyed_table(spark, path, 1), [(1, "b", 1)])
+    assert_same_rows(read_keyed_table(spark, path), [(1, "b", 1), (2, "c", 1)])
+    with pytest.raises(FileNotFoundError):
+        read_keyed_table(spark, path, 9)
