@@ -350,3 +350,8 @@ def flow_chain_job(spark: SparkSession, data_dir: str, year: int = 2024) -> Data
 def learned_total_anomalies_job(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
     """Anomaly score of each municipality-year from a robust per-municipality model of its history."""
     return reports.total_anomalies(yearly_files(_padron(spark, data_dir)), threshold)
+
+
+def revision_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per revision file: lines revised, matched in the yearly file, changed, and total absolute change."""
+    return reports.revision_impact(_padron(spark, data_dir))

@@ -450,3 +450,42 @@ def total_anomalies(yearly: DataFrame, threshold: float = 3.5, accuracy: int = 1
         score.alias("score"),
         (score > threshold).alias("is_anomaly"),
     )
+
+
+def revision_impact(padron: DataFrame) -> DataFrame:
+    """How much each revision file changes the yearly file it revises.
+
+    Lines of a revision file (any file of a year other than its main
+    ``poblacion<yr>.csv``) are matched to the main file's lines of the same year
+    by province, municipality and label, as exact text with NULL equal to NULL.
+    Values on both sides are the largest lenient reading per key. One row per
+    revision file: ``lines`` revised, ``matched`` (present in the main file),
+    ``changed`` (matched, with values that are distinct, NULL differing from a
+    number), and ``abs_change``, the 64-bit sum of absolute differences where
+    both values parse. Both sides are reduced to one row per key before the
+    join.
+    """
+    key = ["yr", *PADRON_KEY]
+    v = lenient_int("total")
+    main = (
+        padron.filter(is_yearly_file())
+        .groupBy(*key)
+        .agg(F.max(v).alias("_main_v"))
+        .select(*[F.col(c).alias(f"_m_{c}") for c in key], "_main_v", F.lit(True).alias("_in_main"))
+    )
+    revised = (
+        padron.filter(~is_yearly_file())
+        .groupBy("fichero", *key)
+        .agg(F.count(F.lit(1)).alias("_n"), F.max(v).alias("_rev_v"))
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in key]
+    paired = revised.join(main, cond, "left")
+    matched = F.col("_in_main").isNotNull()
+    changed = matched & ~F.col("_rev_v").eqNullSafe(F.col("_main_v"))
+    diff = F.abs(F.col("_rev_v").cast("bigint") - F.col("_main_v").cast("bigint"))
+    return paired.groupBy("fichero", "yr").agg(
+        F.sum("_n").cast("bigint").alias("lines"),
+        F.sum(F.when(matched, F.col("_n")).otherwise(0)).cast("bigint").alias("matched"),
+        F.sum(F.when(changed, F.col("_n")).otherwise(0)).cast("bigint").alias("changed"),
+        F.sum(F.when(matched, diff)).cast("bigint").alias("abs_change"),
+    )

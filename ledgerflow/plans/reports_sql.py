@@ -376,3 +376,22 @@ SELECT 'women', provincia, municipio, sexo, total, 'demography' FROM padron WHER
 UNION ALL
 SELECT 't', provincia, municipio, sexo, total, NULL FROM padron WHERE {F2024} AND provincia IS NULL
 """
+
+REVISION_IMPACT_SQL = f"""
+WITH main AS (
+  SELECT yr, provincia, municipio, sexo, max({L}) AS main_v FROM padron WHERE {YEARLY}
+  GROUP BY yr, provincia, municipio, sexo),
+rev AS (
+  SELECT fichero, yr, provincia, municipio, sexo, count(*) AS n, max({L}) AS rev_v FROM padron WHERE NOT ({YEARLY})
+  GROUP BY fichero, yr, provincia, municipio, sexo),
+paired AS (
+  SELECT rev.*, main.main_v, main.yr IS NOT NULL AS in_main
+  FROM rev LEFT JOIN main
+    ON rev.yr IS NOT DISTINCT FROM main.yr AND rev.provincia IS NOT DISTINCT FROM main.provincia
+   AND rev.municipio IS NOT DISTINCT FROM main.municipio AND rev.sexo IS NOT DISTINCT FROM main.sexo)
+SELECT fichero, yr, CAST(sum(n) AS BIGINT) AS lines,
+       CAST(sum(CASE WHEN in_main THEN n ELSE 0 END) AS BIGINT) AS matched,
+       CAST(sum(CASE WHEN in_main AND rev_v IS DISTINCT FROM main_v THEN n ELSE 0 END) AS BIGINT) AS changed,
+       CAST(sum(CASE WHEN in_main THEN abs(CAST(rev_v AS BIGINT) - CAST(main_v AS BIGINT)) END) AS BIGINT) AS abs_change
+FROM paired GROUP BY fichero, yr
+"""

@@ -48,6 +48,7 @@ CASES = {
     "series_flatten_job": "SERIES_FLATTEN_SQL",
     "series_reconcile_job": "SERIES_RECONCILE_SQL",
     "flow_chain_job": "FLOW_CHAIN_SQL",
+    "revision_impact_job": "REVISION_IMPACT_SQL",
 }
 
 
@@ -61,3 +62,20 @@ def tables(request, data_root):
 def test_job_matches_sql(spark, tables, job):
     folder, con = tables
     assert_matches_sql(getattr(jobs, job)(spark, folder), con, getattr(reports_sql, CASES[job]))
+
+
+def test_revision_impact_small(spark):
+    from helpers import assert_same_rows
+    from ledgerflow.plans.reports import revision_impact
+
+    cols = "yr int, provincia string, municipio string, sexo string, total string, fichero string"
+    rows = [
+        (2024, "P", "A", "Hombres", "10", "poblacion2024.csv"),
+        (2024, None, "B", "Hombres", "5", "poblacion2024.csv"),
+        (2024, "P", "A", "Hombres", "12", "poblacion2024_r1.csv"),
+        (2024, None, "B", "Hombres", "5", "poblacion2024_r1.csv"),
+        (2024, "P", "C", "Mujeres", "..", "poblacion2024_r1.csv"),
+        (2024, "P", "A", "Hombres", "..", "poblacion2024_r2.csv"),
+    ]
+    out = revision_impact(spark.createDataFrame(rows, cols))
+    assert_same_rows(out, [("poblacion2024_r1.csv", 2024, 3, 2, 1, 2), ("poblacion2024_r2.csv", 2024, 1, 1, 1, None)])
