@@ -7,8 +7,10 @@ from ledgerflow.sinks.tables import (
     inspect_table,
     overwrite_table,
     read_keyed_table,
+    read_partitioned_table,
     refresh_table,
     register_table,
+    upsert_partitioned_table,
     upsert_table,
 )
 
@@ -20,7 +22,9 @@ __all__ = [
     "inspect_table",
     "overwrite_table",
     "read_keyed_table",
+    "read_partitioned_table",
     "refresh_table",
     "register_table",
+    "upsert_partitioned_table",
     "upsert_table",
 ]

@@ -345,3 +345,199 @@ def upsert_table(
     merged.write.mode("errorifexists").parquet(new_path)
     _point_name_at(spark, name, new_path, path, merged.schema)
     return spark.read.schema(merged.schema).parquet(new_path)
+
+
+# --- keyed tables versioned per partition ---------------------------------------------
+
+_PARTITION_VERSION = re.compile(r"^_version=(\d{8})(?:_([A-Za-z0-9-]+))?$")
+VERSION_COLUMN = "_version"
+_STAGE = re.compile(r"^(\d{8})(?:_([A-Za-z0-9-]+))?$")
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [s.getPath().toString() for s in found] if found else []
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+@dataclass
+class PartitionedState:
+    """What a keyed table versioned per partition holds."""
+
+    path: str
+    current: dict[str, Version]
+    numbers: list[int]
+    stages: list[Version]
+
+    @property
+    def next_number(self) -> int:
+        return max(self.numbers, default=0) + 1
+
+
+def inspect_partitioned(spark: SparkSession, path: str) -> PartitionedState:
+    """Newest complete version of every partition, and staged results.
+
+    Layout: ``<path>/<col>=<value>/_version=<n>[_<run id>]`` per partition version
+    (complete once it holds ``_SUCCESS``) and ``<path>/_staging/<n>[_<run id>]``
+    for merged results being published.
+    """
+    root = path.rstrip("/")
+    numbers, current = [], {}
+    for vpath in _glob(spark, f"{root}/*=*/_version=*"):
+        m = _PARTITION_VERSION.match(vpath.rstrip("/").rsplit("/", 1)[1])
+        if m:
+            numbers.append(int(m.group(1)))
+    for marker in _glob(spark, f"{root}/*=*/_version=*/_SUCCESS"):
+        vpath = marker.rsplit("/", 1)[0]
+        part, name = vpath.rsplit("/", 2)[1:]
+        m = _PARTITION_VERSION.match(name)
+        if m and (part not in current or int(m.group(1)) > current[part].number):
+            current[part] = Version(int(m.group(1)), m.group(2), vpath, True)
+    stages = []
+    for spath in _glob(spark, f"{root}/_staging/*"):
+        m = _STAGE.match(spath.rstrip("/").rsplit("/", 1)[1])
+        if m:
+            numbers.append(int(m.group(1)))
+            stages.append(Version(int(m.group(1)), m.group(2), spath, path_exists(spark, f"{spath}/_SUCCESS")))
+    return PartitionedState(root, current, numbers, sorted(stages, key=lambda v: v.number))
+
+
+def read_partitioned_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current rows of a keyed table versioned per partition (partition column last), or None."""
+    state = inspect_partitioned(spark, path)
+    if not state.current:
+        return None
+    dirs = [v.path for v in state.current.values()]
+    return spark.read.option("basePath", state.path).parquet(*dirs).drop(VERSION_COLUMN)
+
+
+def _sql_literal(value) -> str:
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return str(value)
+    return _sql_string(str(value))
+
+
+def _publish(
+    spark: SparkSession,
+    state: PartitionedState,
+    stage: Version,
+    name: str | None,
+    column: str,
+    schema: T.StructType | None = None,
+) -> None:
+    """Move a complete staged result into place, partition by partition, and point the name at it."""
+    if path_exists(spark, f"{stage.path}/_PUBLISHED"):
+        return
+    fs, _ = _fs(spark, stage.path)
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    suffix = f"_{stage.run_id}" if stage.run_id else ""
+    moved = []
+    for part in sorted({p.rstrip("/").rsplit("/", 2)[1] for p in _glob(spark, f"{state.path}/*=*/_version={stage.number:08d}{suffix}")}
+                       | {p.rstrip("/").rsplit("/", 1)[1] for p in _glob(spark, f"{stage.path}/*=*")}):
+        src, dst = f"{stage.path}/{part}", f"{state.path}/{part}/_version={stage.number:08d}{suffix}"
+        if path_exists(spark, src) and not path_exists(spark, dst):
+            fs.mkdirs(Path(f"{state.path}/{part}"))
+            if not fs.rename(Path(src), Path(dst)):
+                raise OSError(f"could not move {src} to {dst}")
+        if not path_exists(spark, f"{dst}/_SUCCESS"):
+            _touch(spark, f"{dst}/_SUCCESS")
+        moved.append((part, dst))
+    if name:
+        _point_partitions(spark, name, state.path, column, moved, schema)
+    _touch(spark, f"{stage.path}/_PUBLISHED")
+
+
+def _point_partitions(
+    spark: SparkSession, name: str, root: str, column: str, moved, schema: T.StructType | None
+) -> None:
+    if schema is None:
+        schema = spark.read.option("basePath", root).parquet(*[d for _, d in moved]).drop(VERSION_COLUMN).schema
+    if spark.catalog.tableExists(name):
+        known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {quote_name(name)}").collect()}
+    else:
+        data = [f for f in schema.fields if f.name != column] + [schema[column]]
+        spark.sql(
+            f"CREATE TABLE {quote_name(name)} ({_columns_ddl(T.StructType(data))}) USING parquet "
+            f"PARTITIONED BY (`{column}`) LOCATION {_sql_string(root)}"
+        )
+        known = set()
+    unescape = spark.sparkContext._jvm.java.net.URLDecoder
+    integral = isinstance(schema[column].dataType, T.IntegralType)
+    for part, dst in moved:
+        raw = unescape.decode(part.split("=", 1)[1], "UTF-8")
+        if raw == "__HIVE_DEFAULT_PARTITION__":
+            log.warning("table %s: the NULL partition is readable through read_partitioned_table only", name)
+            continue
+        spec = f"PARTITION (`{column}` = {_sql_literal(int(raw) if integral else raw)})"
+        if part in known:
+            spark.sql(f"ALTER TABLE {quote_name(name)} {spec} SET LOCATION {_sql_string(dst)}")
+        else:
+            spark.sql(f"ALTER TABLE {quote_name(name)} ADD {spec} LOCATION {_sql_string(dst)}")
+    spark.catalog.refreshTable(name)
+
+
+def upsert_partitioned_table(
+    spark: SparkSession,
+    source: DataFrame,
+    name: str | None,
+    path: str,
+    keys: Sequence[str],
+    partition_by: str,
+    run_id: str | None = None,
+    newer: str | None = None,
+    deduplicate: bool = True,
+) -> DataFrame:
+    """Upsert into a keyed table whose partitions are versioned separately.
+
+    Same rules as ``upsert_table``, but only the partitions of ``partition_by``
+    (a key column) that the source touches are merged and rewritten; the others
+    keep their current version. The merged rows are written once to
+    ``<path>/_staging/<n>`` and then moved into place partition by partition; a
+    staged result left complete by a stop is published before anything else,
+    so a restart rolls forward. Readers by name see, per partition, the old or
+    the new version. Returns the table's current rows (partition column last).
+    """
+    keys = check_keys(source.columns, keys, f"upsert into {name or path}")
+    if partition_by not in keys:
+        raise ValueError(f"partition column {partition_by!r} must be one of the keys {keys}")
+    if run_id is not None and not _RUN_ID.match(run_id):
+        raise ValueError(f"run id {run_id!r} may only hold letters, digits and '-'")
+    check_not_nested(spark, name, path)
+
+    state = inspect_partitioned(spark, path)
+    for stage in state.stages:
+        if stage.complete:
+            _publish(spark, state, stage, name, partition_by)
+        else:
+            log.warning("table %s: skipping staged result %s left by an interrupted write", name, stage.path)
+    state = inspect_partitioned(spark, path)
+    applied = {v.run_id for v in state.current.values()} | {s.run_id for s in state.stages if s.complete}
+    if run_id is not None and run_id in applied:
+        log.info("table %s: run %s already committed", name, run_id)
+        return read_partitioned_table(spark, path)
+
+    incoming = dedup_by_key(source, keys) if deduplicate else source
+    touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
+    current = read_partitioned_table(spark, path)
+    if current is None:
+        merged = incoming
+    else:
+        values = [v for v in touched if v is not None]
+        scope = F.col(partition_by).isin(values) if values else F.lit(False)
+        if None in touched:
+            scope = scope | F.col(partition_by).isNull()
+        target = current.filter(scope)
+        merged = merge_by_key(target, conform(incoming, current.schema, f"source for {name}"), keys, newer)
+
+    suffix = f"_{run_id}" if run_id else ""
+    stage_path = f"{state.path}/_staging/{state.next_number:08d}{suffix}"
+    merged.write.mode("errorifexists").partitionBy(partition_by).parquet(stage_path)
+    stage = Version(state.next_number, run_id, stage_path, True)
+    _publish(spark, inspect_partitioned(spark, path), stage, name, partition_by, merged.schema)
+    return read_partitioned_table(spark, path)

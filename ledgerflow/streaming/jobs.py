@@ -10,6 +10,7 @@ checkpoint folder, so a restart neither loses nor repeats files:
 * ``start_upsert`` keeps a keyed table current with ``foreachBatch``: each
   micro-batch becomes one upsert, committed as one table version named after
   the batch id, so a batch replayed after a crash is recognised and skipped.
+  Versioned per partition, a batch rewrites only the partitions it touches.
   Matches only replace rows that did not arrive later, so files picked up out of
   arrival order still converge to the in-order result.
 * ``start_total_check`` checks each arriving file for totals that differ from
@@ -31,7 +32,7 @@ from ledgerflow.operators.fields import add_fields
 from ledgerflow.operators.joins import any_null
 from ledgerflow.operators.keys import dedup_by_key
 from ledgerflow.plans.audit import total_violations
-from ledgerflow.sinks.tables import upsert_table
+from ledgerflow.sinks.tables import upsert_partitioned_table, upsert_table
 
 LINE_KEY = ("yr", "provincia", "municipio", "sexo")
 
@@ -101,14 +102,26 @@ def start_upsert(
     order: str = "recibido",
     trigger: str = "available_now",
     max_files: int | None = None,
+    partition_by: str | None = None,
 ) -> StreamingQuery:
-    """Upsert every landed file into the keyed table ``table`` at ``table_path``."""
+    """Upsert every landed file into the keyed table ``table`` at ``table_path``.
+
+    With ``partition_by`` (a key column such as the year) the table is versioned
+    per partition, and a micro-batch rewrites only the partitions its files
+    touch: a revision file rewrites one year, not the whole table.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         source = file_batch_source(batch, keys, order)
-        upsert_table(
-            spark, source, table, table_path, list(keys), run_id=f"b{batch_id}", newer=order, deduplicate=False
-        )
+        if partition_by:
+            upsert_partitioned_table(
+                spark, source, table, table_path, list(keys), partition_by,
+                run_id=f"b{batch_id}", newer=order, deduplicate=False,
+            )
+        else:
+            upsert_table(
+                spark, source, table, table_path, list(keys), run_id=f"b{batch_id}", newer=order, deduplicate=False
+            )
 
     writer = read_landing(spark, landing, schema, max_files).writeStream.foreachBatch(apply)
     return _start(writer.option("checkpointLocation", checkpoint), trigger, None)

@@ -1,0 +1,49 @@
+from pyspark.sql import functions as F
+
+from helpers import bag
+from ledgerflow.sinks.tables import (
+    inspect_partitioned,
+    read_partitioned_table,
+    upsert_partitioned_table,
+    upsert_table,
+)
+
+SCHEMA = "yr int, k string, v string"
+COLS = ["yr", "k", "v"]
+FIRST = [(2024, "a", "1"), (2024, "b", "2"), (2025, "a", "3"), (None, "z", "n"), (2025, None, "m")]
+SECOND = [(2025, "a", "30"), (2025, "c", "4"), (2025, None, "m2"), (None, "z", "n2")]
+
+
+def _rows(df):
+    return bag(df.select(*COLS).collect())
+
+
+def test_partitioned_upsert_equals_whole_table_upsert(spark, tmp):
+    spark.sql("DROP TABLE IF EXISTS t_part")
+    first, second = spark.createDataFrame(FIRST, SCHEMA), spark.createDataFrame(SECOND, SCHEMA)
+    upsert_partitioned_table(spark, first, "t_part", f"{tmp}/p", ["yr", "k"], "yr")
+    before = inspect_partitioned(spark, f"{tmp}/p").current
+    got = upsert_partitioned_table(spark, second, "t_part", f"{tmp}/p", ["yr", "k"], "yr")
+    upsert_table(spark, first, "t_whole", f"{tmp}/w", ["yr", "k"])
+    want = upsert_table(spark, second, "t_whole", f"{tmp}/w", ["yr", "k"])
+    assert _rows(got) == _rows(want)
+    after = inspect_partitioned(spark, f"{tmp}/p").current
+    assert after["yr=2024"].number == before["yr=2024"].number
+    assert after["yr=2025"].number > before["yr=2025"].number
+    named = spark.table("t_part").filter(F.col("yr").isNotNull())
+    assert _rows(named) == _rows(got.filter(F.col("yr").isNotNull()))
+
+
+def test_staged_result_is_rolled_forward_and_runs_are_idempotent(spark, tmp):
+    path = f"{tmp}/r"
+    upsert_partitioned_table(spark, spark.createDataFrame(FIRST, SCHEMA), None, path, ["yr", "k"], "yr")
+    # A complete merged result for 2025 that was staged but not yet published when the job stopped.
+    staged = spark.createDataFrame([(2025, "a", "99"), (2025, None, "m")], SCHEMA)
+    staged.write.partitionBy("yr").parquet(f"{path}/_staging/00000002_s-1")
+    empty = spark.createDataFrame([], SCHEMA)
+    out = upsert_partitioned_table(spark, empty, None, path, ["yr", "k"], "yr", run_id="s-1")
+    assert _rows(out) == bag([(2024, "a", "1"), (2024, "b", "2"), (2025, "a", "99"), (2025, None, "m"), (None, "z", "n")])
+    again = upsert_partitioned_table(spark, spark.createDataFrame(SECOND, SCHEMA), None, path, ["yr", "k"], "yr", run_id="r-2")
+    twice = upsert_partitioned_table(spark, spark.createDataFrame(SECOND, SCHEMA), None, path, ["yr", "k"], "yr", run_id="r-2")
+    assert _rows(again) == _rows(twice)
+    assert _rows(read_partitioned_table(spark, path)) == _rows(twice)

@@ -72,3 +72,28 @@ def test_total_check_stream_per_file(spark, tmp_path):
     q.awaitTermination()
     found = jobs.read_violations(spark, f"{base}/out").select("fichero", "municipio", "Ambos_sexos", "Hombres", "Mujeres")
     assert_same_rows(found, [("poblacion2024.csv", "M", 30, 10, 19)])
+
+
+def test_partitioned_upsert_stream(spark, tmp_path):
+    from ledgerflow.sinks.tables import inspect_partitioned, read_partitioned_table
+
+    base = str(tmp_path)
+    landing = f"{base}/landing"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    other_year = _rows("poblacion2023.csv", "2024-01-10 00:00:00", [(2023, "P", "M", "Hombres", "9")])
+    _land(spark, landing, "a", FILE_A + other_year)
+    spark.sql("DROP TABLE IF EXISTS stream_part")
+    q = jobs.start_upsert(spark, f"{landing}/*", schema, "stream_part", f"{base}/t", f"{base}/ck", partition_by="yr")
+    q.awaitTermination()
+    before = inspect_partitioned(spark, f"{base}/t").current
+    _land(spark, landing, "b", FILE_B)
+    q = jobs.start_upsert(spark, f"{landing}/*", schema, "stream_part", f"{base}/t", f"{base}/ck", partition_by="yr")
+    q.awaitTermination()
+    after = inspect_partitioned(spark, f"{base}/t").current
+    assert after["yr=2023"].number == before["yr=2023"].number
+    assert after["yr=2024"].number > before["yr=2024"].number
+    table = read_partitioned_table(spark, f"{base}/t").select("yr", "provincia", "municipio", "sexo", "total")
+    assert_same_rows(table, [
+        (2023, "P", "M", "Hombres", "9"), (2024, "P", "M", "Ambos sexos", "30"), (2024, "P", "M", "Hombres", "10"),
+        (2024, "P", "M", "Mujeres", "20"), (2024, None, "N", "Hombres", "1"), (2024, None, "N", "Hombres", "2"),
+    ])
