@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -293,6 +294,23 @@ def check_keys(columns: Sequence[str], keys: Sequence[str] | None, what: str) ->
     return list(keys)
 
 
+def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a staging folder made for this call and read it back.
+
+    The merge's source comes out of a deduplicating aggregate; read back from
+    files it reaches the join through a plain shuffle, which lets adaptive
+    execution split a hot target key. It also cuts the source's lineage.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created in the same call."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def upsert_table(
     spark: SparkSession,
     source: DataFrame,
@@ -333,17 +351,23 @@ def upsert_table(
 
     incoming = dedup_by_key(source, keys) if deduplicate else source
     current = state.current_path
+    staged = None
     if current is None:
         merged = incoming
     else:
         target = spark.read.parquet(current)
         check_keys(target.columns, keys, f"table {name}")
-        merged = merge_by_key(target, conform(incoming, target.schema, f"source for {name}"), keys, newer)
+        incoming = conform(incoming, target.schema, f"source for {name}")
+        staged = f"{path.rstrip('/')}/_source_{state.next_number:08d}_{uuid.uuid4().hex[:8]}"
+        incoming = _stage(spark, incoming, staged)
+        merged = merge_by_key(target, incoming, keys, newer)
 
     suffix = f"_{run_id}" if run_id else ""
     new_path = f"{path.rstrip('/')}/_v{state.next_number:08d}{suffix}"
     merged.write.mode("errorifexists").parquet(new_path)
     _point_name_at(spark, name, new_path, path, merged.schema)
+    if staged is not None:
+        _remove_own(spark, staged)
     return spark.read.schema(merged.schema).parquet(new_path)
 
 
@@ -533,11 +557,15 @@ def upsert_partitioned_table(
         if None in touched:
             scope = scope | F.col(partition_by).isNull()
         target = current.filter(scope)
-        merged = merge_by_key(target, conform(incoming, current.schema, f"source for {name}"), keys, newer)
+        staged = f"{state.path}/_staging/source_{state.next_number:08d}_{uuid.uuid4().hex[:8]}"
+        incoming = _stage(spark, conform(incoming, current.schema, f"source for {name}"), staged)
+        merged = merge_by_key(target, incoming, keys, newer)
 
     suffix = f"_{run_id}" if run_id else ""
     stage_path = f"{state.path}/_staging/{state.next_number:08d}{suffix}"
     merged.write.mode("errorifexists").partitionBy(partition_by).parquet(stage_path)
     stage = Version(state.next_number, run_id, stage_path, True)
     _publish(spark, inspect_partitioned(spark, path), stage, name, partition_by, merged.schema)
+    if current is not None:
+        _remove_own(spark, staged)
     return read_partitioned_table(spark, path)
