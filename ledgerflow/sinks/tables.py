@@ -432,13 +432,23 @@ def inspect_partitioned(spark: SparkSession, path: str) -> PartitionedState:
     return PartitionedState(root, current, numbers, sorted(stages, key=lambda v: v.number))
 
 
-def read_partitioned_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current rows of a keyed table versioned per partition (partition column last), or None."""
+def read_partitioned_table(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, column: str | None = None
+) -> DataFrame | None:
+    """The current rows of a keyed table versioned per partition (partition column last), or None.
+
+    Passing the table's ``schema`` and partition ``column`` spares a pass over
+    the files' footers.
+    """
     state = inspect_partitioned(spark, path)
     if not state.current:
         return None
     dirs = [v.path for v in state.current.values()]
-    return spark.read.option("basePath", state.path).parquet(*dirs).drop(VERSION_COLUMN)
+    reader = spark.read.option("basePath", state.path)
+    if schema is not None and column is not None:
+        fields = [f for f in schema.fields if f.name != column] + [schema[column]]
+        reader = reader.schema(T.StructType([*fields, T.StructField(VERSION_COLUMN, T.StringType())]))
+    return reader.parquet(*dirs).drop(VERSION_COLUMN)
 
 
 def _sql_literal(value) -> str:
@@ -568,4 +578,4 @@ def upsert_partitioned_table(
     _publish(spark, inspect_partitioned(spark, path), stage, name, partition_by, merged.schema)
     if current is not None:
         _remove_own(spark, staged)
-    return read_partitioned_table(spark, path)
+    return read_partitioned_table(spark, path, merged.schema, partition_by)
