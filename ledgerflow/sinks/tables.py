@@ -305,6 +305,15 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+STAGE_SOURCE_MIN_BYTES = 256 * 1024 * 1024
+
+
+def _dir_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (one metadata call)."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created in the same call."""
     fs, p = _fs(spark, path)
@@ -320,6 +329,7 @@ def upsert_table(
     run_id: str | None = None,
     newer: str | None = None,
     deduplicate: bool = True,
+    stage_source_min_bytes: int = STAGE_SOURCE_MIN_BYTES,
 ) -> DataFrame:
     """Merge ``source`` into the keyed table at ``path`` and publish it as ``name``.
 
@@ -330,7 +340,9 @@ def upsert_table(
     Source columns are cast to the table's types; every table column must be in
     the source. ``run_id`` makes a rerun of the same upsert (after a stop) a
     no-op once it has committed. ``newer`` makes matches conditional on the
-    source row not being older than the stored one.
+    source row not being older than the stored one. When the stored table holds
+    at least ``stage_source_min_bytes``, the deduplicated source is staged as
+    files first so that a hot key in the table can be split (see ``_stage``).
     """
     if not name:
         raise ValueError("upsert needs a table name")
@@ -358,8 +370,9 @@ def upsert_table(
         target = spark.read.parquet(current)
         check_keys(target.columns, keys, f"table {name}")
         incoming = conform(incoming, target.schema, f"source for {name}")
-        staged = f"{path.rstrip('/')}/_source_{state.next_number:08d}_{uuid.uuid4().hex[:8]}"
-        incoming = _stage(spark, incoming, staged)
+        if _dir_bytes(spark, current) >= stage_source_min_bytes:
+            staged = f"{path.rstrip('/')}/_source_{state.next_number:08d}_{uuid.uuid4().hex[:8]}"
+            incoming = _stage(spark, incoming, staged)
         merged = merge_by_key(target, incoming, keys, newer)
 
     suffix = f"_{run_id}" if run_id else ""
@@ -526,6 +539,7 @@ def upsert_partitioned_table(
     run_id: str | None = None,
     newer: str | None = None,
     deduplicate: bool = True,
+    stage_source_min_bytes: int = STAGE_SOURCE_MIN_BYTES,
 ) -> DataFrame:
     """Upsert into a keyed table whose partitions are versioned separately.
 
@@ -559,6 +573,7 @@ def upsert_partitioned_table(
     incoming = dedup_by_key(source, keys) if deduplicate else source
     touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
     current = read_partitioned_table(spark, path)
+    staged = None
     if current is None:
         merged = incoming
     else:
@@ -567,8 +582,10 @@ def upsert_partitioned_table(
         if None in touched:
             scope = scope | F.col(partition_by).isNull()
         target = current.filter(scope)
-        staged = f"{state.path}/_staging/source_{state.next_number:08d}_{uuid.uuid4().hex[:8]}"
-        incoming = _stage(spark, conform(incoming, current.schema, f"source for {name}"), staged)
+        incoming = conform(incoming, current.schema, f"source for {name}")
+        if _dir_bytes(spark, state.path) >= stage_source_min_bytes:
+            staged = f"{state.path}/_staging/source_{state.next_number:08d}_{uuid.uuid4().hex[:8]}"
+            incoming = _stage(spark, incoming, staged)
         merged = merge_by_key(target, incoming, keys, newer)
 
     suffix = f"_{run_id}" if run_id else ""
@@ -576,6 +593,6 @@ def upsert_partitioned_table(
     merged.write.mode("errorifexists").partitionBy(partition_by).parquet(stage_path)
     stage = Version(state.next_number, run_id, stage_path, True)
     _publish(spark, inspect_partitioned(spark, path), stage, name, partition_by, merged.schema)
-    if current is not None:
+    if staged is not None:
         _remove_own(spark, staged)
     return read_partitioned_table(spark, path, merged.schema, partition_by)

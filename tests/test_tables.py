@@ -128,3 +128,16 @@ def test_read_older_versions(spark, tmp):
     assert_same_rows(read_keyed_table(spark, path), [(1, "b", 1), (2, "c", 1)])
     with pytest.raises(FileNotFoundError):
         read_keyed_table(spark, path, 9)
+
+
+def test_staged_source_gives_same_result_and_is_removed(spark, tmp):
+    import os
+
+    spark.sql("DROP TABLE IF EXISTS t_stage")
+    path = f"{tmp}/stage"
+    first = spark.createDataFrame([(1, "a", 0), (1, "a", 0), (2, "b", 0), (None, "n", 0)], SCHEMA)
+    second = spark.createDataFrame([(1, "x", 1), (3, "c", 1), (None, "m", 1)], SCHEMA)
+    upsert_table(spark, first, "t_stage", path, ["k"])
+    out = upsert_table(spark, second, "t_stage", path, ["k"], stage_source_min_bytes=0)
+    assert_same_rows(out, [(1, "x", 1), (2, "b", 0), (3, "c", 1), (None, "n", 0), (None, "m", 1)])
+    assert not [d for d in os.listdir(path) if d.startswith("_source_")]
