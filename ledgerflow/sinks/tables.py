@@ -200,15 +200,24 @@ def check_not_nested(spark: SparkSession, name: str | None, path: str) -> None:
     Overwriting the outer folder would delete the inner table.
     """
     target = _local_form(path)
-    for t in spark.catalog.listTables():
-        if t.isTemporary or t.tableType == "VIEW" or t.name == name:
-            continue
-        location = table_location(spark, t.name)
-        if not location:
+    for table, location in table_locations(spark).items():
+        if table == name:
             continue
         other = _table_root(location)
         if target == other or target.startswith(other + "/") or other.startswith(target + "/"):
-            raise ValueError(f"table path {path} would nest with table {t.name} at {other}")
+            raise ValueError(f"table path {path} would nest with table {table} at {other}")
+
+
+def table_locations(spark: SparkSession) -> dict[str, str]:
+    """Storage locations of the current database's tables, from one catalog command."""
+    found = {}
+    for row in spark.sql("SHOW TABLE EXTENDED LIKE '*'").collect():
+        if row["isTemporary"]:
+            continue
+        m = re.search(r"^Location: (.+)$", row["information"] or "", re.M)
+        if m:
+            found[row["tableName"]] = m.group(1).strip()
+    return found
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, name: str | None = None) -> DataFrame:
