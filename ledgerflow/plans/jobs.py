@@ -26,7 +26,6 @@ from ledgerflow.sources.tables import (
     padron_years,
     read_table,
     yearly_file,
-    yearly_file_name,
     yearly_files,
 )
 
@@ -318,8 +317,6 @@ def series_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.series_reconcile(read_table(spark, data_dir, "series"), yearly_files(_padron(spark, data_dir)))
 
 
-__all__ = [n for n in dir() if n.endswith("_job")] + ["yearly_file_name"]
-
 
 def flow_chain_job(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Named steps in list order: branch a tagged dataset by sex, then rebind a name.
