@@ -128,10 +128,10 @@ def store_findings(spark: SparkSession, findings: DataFrame, path: str, name: st
     Returns the stored table and the number of rows written.
     """
     seen = Observation("findings")
-    overwrite_table(spark, findings.observe(seen, F.count(F.lit(1)).alias("rows")), path, name)
+    stored = overwrite_table(spark, findings.observe(seen, F.count(F.lit(1)).alias("rows")), path, name)
     n = int(seen.get["rows"])
     log.info("%s: %d rows stored at %s", name or path, n, path)
-    return spark.read.parquet(path), n
+    return stored, n
 
 
 def store_by_year(spark: SparkSession, findings: DataFrame, root: str, prefix: str) -> DataFrame:
