@@ -275,6 +275,18 @@ def append_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> Da
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def table_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The stored versions of a keyed table: number, run id, whether committed, folder.
+
+    Version 0 stands for plain Parquet data stored at ``path`` before the first
+    upsert. A small metadata listing, for audits and retention decisions.
+    """
+    state = inspect_table(spark, path)
+    rows = [(0, None, True, state.path)] if state.plain_data else []
+    rows += [(v.number, v.run_id, v.complete, v.path) for v in state.versions]
+    return spark.createDataFrame(rows, "version int, run_id string, committed boolean, path string")
+
+
 def read_keyed_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """The newest complete version of a keyed table, or the complete version numbered ``version``.
 

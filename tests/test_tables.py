@@ -141,3 +141,16 @@ def test_staged_source_gives_same_result_and_is_removed(spark, tmp):
     out = upsert_table(spark, second, "t_stage", path, ["k"], stage_source_min_bytes=0)
     assert_same_rows(out, [(1, "x", 1), (2, "b", 0), (3, "c", 1), (None, "n", 0), (None, "m", 1)])
     assert not [d for d in os.listdir(path) if d.startswith("_source_")]
+
+
+def test_table_versions_listing(spark, tmp):
+    from ledgerflow.sinks.tables import table_versions
+
+    spark.sql("DROP TABLE IF EXISTS t_list")
+    path = f"{tmp}/list"
+    spark.createDataFrame([(1, "a", 0)], SCHEMA).write.parquet(path)
+    upsert_table(spark, spark.createDataFrame([(1, "b", 1)], SCHEMA), "t_list", path, ["k"], run_id="one")
+    spark.createDataFrame([(9, "z", 9)], SCHEMA).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/_v00000002")
+    listed = sorted((r.version, r.run_id, r.committed) for r in table_versions(spark, path).collect())
+    assert listed == [(0, None, True), (1, "one", True), (2, None, False)]
