@@ -10,6 +10,7 @@ from ledgerflow.sinks.tables import (
     read_partitioned_table,
     refresh_table,
     register_table,
+    table_versions,
     upsert_partitioned_table,
     upsert_table,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "read_partitioned_table",
     "refresh_table",
     "register_table",
+    "table_versions",
     "upsert_partitioned_table",
     "upsert_table",
 ]
