@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import language_id, near_duplicates
+from ledgerflow.llm import language_id, near_duplicates, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +28,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.predict_language(documents.drop("lang"), prototypes)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others, in whole 256ths."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), vector_search.whole_numbers("embedding").alias("vector"))
+    found = vector_search.top_k(vectors, F.col("id") % 50 == 0, k=5)
+    return found.withColumnRenamed("id", "vec_id")
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint over four-word shingles and its group of near copies (4 bits or fewer apart)."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
