@@ -6,10 +6,12 @@ and its companion tables, and returns one DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import language_id, near_duplicates, vector_search
+from ledgerflow.llm import language_id, near_duplicates, quality_resampling, token_counts, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +40,16 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint over four-word shingles and its group of near copies (4 bits or fewer apart)."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens every document has; ``vocabulary`` is a SentencePiece model file, by default that of TOKENIZER_DIR."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_table(spark, folder, "documents"), token_counts.read_pieces(vocabulary))
+
+
+def document_quality_draw(spark: SparkSession, folder: str, share: float = 0.5) -> DataFrame:
+    """Every document's importance weight for text labelled as good, and whether it is in a draw of half of them."""
+    documents = _table(spark, folder, "documents")
+    ratios = quality_resampling.fit_log_ratios(documents, _table(spark, folder, "labels").where("quality = 1"))
+    return quality_resampling.gumbel_top_k(quality_resampling.log_weights(documents, ratios), share)
