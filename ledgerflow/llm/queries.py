@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import language_id, near_duplicates, quality_resampling, token_counts, vector_search
+from ledgerflow.llm import language_id, near_duplicates, personal_data, quality_resampling, token_counts, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,9 @@ def document_quality_draw(spark: SparkSession, folder: str, share: float = 0.5)
     documents = _table(spark, folder, "documents")
     ratios = quality_resampling.fit_log_ratios(documents, _table(spark, folder, "labels").where("quality = 1"))
     return quality_resampling.gumbel_top_k(quality_resampling.log_weights(documents, ratios), share)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: plain spans counted and hashed, and all spans listed."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    return found.withColumn("plain_spans", F.sha2("plain_spans", 256)).withColumnRenamed("plain_spans", "base_sha256")
