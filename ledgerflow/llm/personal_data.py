@@ -28,7 +28,7 @@ Spans = dict[str, list[tuple[int, int]]]
 
 _LOCAL = "".join(chr(c) for c in range(128) if chr(c).isalnum()) + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
+_IP = re.compile(r"([0-9]++)(?:\.([0-9]+)\.([0-9]+)\.([0-9]+))?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
@@ -42,6 +42,7 @@ _LETTER = re.compile(f"[{_ALIKE}！-～]")
 _DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
 _SPELLED = "|".join(_DIGIT_WORDS)
 _SPELLED_RUN = re.compile(rf"(?:plus[\s-]+)?(?:{_SPELLED})(?:[\s-]+(?:{_SPELLED})){{6,}}(?![A-Za-z])", re.IGNORECASE)
+_SPELLED_LOWER = re.compile(rf"(?:{_SPELLED})(?:[\s-]+(?:{_SPELLED})){{6}}")
 _SPELLED_PART = re.compile(rf"({_SPELLED}|plus)[\s-]*", re.IGNORECASE)
 _SIGN = re.compile(
     r"\s*[\[({<]\s*(at|@|dot|\.)\s*[\])}>]\s*"
@@ -49,7 +50,7 @@ _SIGN = re.compile(
     r"|(?<=[A-Za-z0-9])\s+(dot)\s+(?=[A-Za-z0-9])",
     re.IGNORECASE,
 )
-_SIGN_HINT = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]|\sdot\s", re.IGNORECASE)
+_BRACKETED = re.compile(r"[\[({<]\s*(?:[Aa][Tt]|@|[Dd][Oo][Tt]|\.)\s*[\])}>]")
 _SIGNS = {"at": "@", "@": "@", "dot": ".", ".": "."}
 
 
@@ -80,7 +81,7 @@ def plain_spans(text: str) -> Spans:
     phones = (m for m in _PHONE.finditer(text) if 8 <= len(_NOT_DIGIT.sub("", m[0])) <= 15)
     return {
         "email": _emails(text),
-        "ip": [m.span() for m in _IP.finditer(text) if all(map(_in_byte, m.groups()))],
+        "ip": [m.span() for m in _IP.finditer(text) if m[2] and all(map(_in_byte, m.groups()))],
         "card": [m.span() for m, digits in cards if 16 <= len(digits) <= 19 and _luhn(digits)],
         "phone": [m.span() for m in phones],
     }
@@ -113,6 +114,9 @@ def _plain_letters(text: str) -> Iterator[tuple[int, int, str]]:
 
 
 def _spelled_digits(text: str) -> Iterator[tuple[int, int, str]]:
+    # Ignoring case is slow, so only texts with a run in lower case are searched that way.
+    if not _SPELLED_LOWER.search(text.lower()):
+        return
     for run in _SPELLED_RUN.finditer(text):
         if not text[run.start() - 1 : run.start()].isalnum():
             for part in _SPELLED_PART.finditer(text, *run.span()):
@@ -121,7 +125,7 @@ def _spelled_digits(text: str) -> Iterator[tuple[int, int, str]]:
 
 
 def _signs(text: str) -> Iterator[tuple[int, int, str]]:
-    if _SIGN_HINT.search(text):
+    if " dot" in text.lower() or _BRACKETED.search(text):
         yield from ((m.start(), m.end(), _SIGNS[m[m.lastindex].lower()]) for m in _SIGN.finditer(text))
 
 

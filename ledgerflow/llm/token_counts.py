@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ SPACE = "▁"
 KEPT_COUNTS = 400_000
 _PRE_TOKEN = re.compile(r" ?\S+|\s+")
 _UNKNOWN_BYTE = 10.0
+_NONE: dict = {}
+_TOKEN_BITS = 32
+_TOKEN_MASK = (1 << _TOKEN_BITS) - 1
 
 
 def read_pieces(path: str) -> list[str]:
@@ -40,23 +43,34 @@ def read_pieces(path: str) -> list[str]:
 
 
 class UnigramCounter:
-    """Counts the tokens of pre-tokens; costs are whole micronats, so sums are exact."""
+    """Counts the tokens of pre-tokens.
+
+    A split's cost, in whole micronats, and its number of tokens are the high and
+    low bits of one number: sums add both, and of equal costs the fewer tokens win.
+    """
 
     def __init__(self, pieces: list[str]):
         total = math.log(sum(1 / r for r in range(1, len(pieces) + 1)) or 1)
-        self.costs = {p: round(1e6 * (math.log(r) + total)) for r, p in enumerate(pieces, 1)}
-        self.unknown = round(1e6 * (math.log(len(pieces) + 1) + total + _UNKNOWN_BYTE))
-        lengths: dict[str, set[int]] = {}
-        for piece in pieces:
-            lengths.setdefault(piece[-1], set()).add(len(piece))
-        self.lengths = {last: sorted(found) for last, found in lengths.items()}
+        self.costs = {p: self._packed(math.log(r) + total) for r, p in enumerate(pieces, 1)}
+        self.unknown = self._packed(math.log(len(pieces) + 1) + total + _UNKNOWN_BYTE)
+        # Pieces spelled backwards, letter by letter; "" holds a piece's cost.
+        self.backwards: dict = {}
+        for piece, cost in self.costs.items():
+            node = self.backwards
+            for letter in reversed(piece):
+                node = node.setdefault(letter, {})
+            node[""] = cost
         self.counts: dict[str, int] = {}
 
-    def learn(self, pre_tokens: Iterable[str]) -> None:
+    @staticmethod
+    def _packed(cost: float) -> int:
+        return (round(1e6 * cost) << _TOKEN_BITS) + 1
+
+    def learn(self, pre_tokens: set[str]) -> None:
         """Store the token count of each pre-token that has none yet."""
-        costs, lengths = self.costs, self.lengths
-        path, best = "", [(0, 0)]
-        for word in sorted(set(pre_tokens).difference(self.counts)):
+        backwards, unknown = self.backwards, self.unknown
+        path, best = "", [0]
+        for word in sorted(pre_tokens.difference(self.counts)):
             text = word.replace(" ", SPACE)
             shared = 0
             for a, b in zip(path, text, strict=False):
@@ -64,26 +78,28 @@ class UnigramCounter:
                     break
                 shared += 1
             del best[shared + 1 :]
-            for end in range(shared + 1, len(text) + 1):
-                last = text[end - 1]
-                size = len(last.encode("utf-8", "surrogatepass"))
-                cost, tokens = best[end - 1]
-                least = (cost + size * self.unknown, tokens + size)
-                for length in lengths.get(last, ()):
-                    if length > end:
+            for end in range(shared, len(text)):
+                least, node = 0, backwards
+                for start in range(end, -1, -1):
+                    node = node.get(text[start])
+                    if node is None:
                         break
-                    if (own := costs.get(text[end - length : end])) is not None:
-                        cost, tokens = best[end - length]
-                        least = min(least, (cost + own, tokens + 1))
+                    if "" in node:
+                        cost = best[start] + node[""]
+                        if cost < least or not least:
+                            least = cost
+                if backwards.get(text[end], _NONE).get("") is None:
+                    other = best[end] + unknown * len(text[end].encode("utf-8", "surrogatepass"))
+                    least = min(least, other) if least else other
                 best.append(least)
-            self.counts[word] = best[-1][1]
+            self.counts[word] = best[-1] & _TOKEN_MASK
             path = text
 
     def count(self, texts: list[str | None]) -> list[int]:
         words = [_PRE_TOKEN.findall(t or "") for t in texts]
         if len(self.counts) > KEPT_COUNTS:
             self.counts.clear()
-        self.learn(w for ws in words for w in ws)
+        self.learn(set().union(*words))
         return [sum(map(self.counts.__getitem__, ws)) for ws in words]
 
 

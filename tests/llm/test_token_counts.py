@@ -18,14 +18,14 @@ def slow_count(counter, word):
             if all(p in counter.costs or len(p) == 1 for p in parts):
                 known = [p in counter.costs for p in parts]
                 sizes = [1 if k else len(p.encode()) for p, k in zip(parts, known, strict=True)]
-                best.append((sum(counter.costs[p] if k else s * counter.unknown for p, k, s in zip(parts, known, sizes, strict=True)), sum(sizes)))
+                best.append((sum((counter.costs[p] if k else s * counter.unknown) >> 32 for p, k, s in zip(parts, known, sizes, strict=True)), sum(sizes)))
     return min(best)[1]
 
 
 def test_counts_follow_the_best_split():
     words = ["a", "ab", "aba", "abab", "ababa", " the", " thé", "the", " tab", "xyz", "€a", "\n", " ", "bbaab", " thethe"]
     counter = tc.UnigramCounter(PIECES)
-    counter.learn(words)
+    counter.learn(set(words))
     assert counter.counts == {w: slow_count(counter, w) for w in words}
 
 
