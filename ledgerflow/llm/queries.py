@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import language_id, near_duplicates, personal_data, quality_resampling, token_counts, vector_search
+from ledgerflow.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality_resampling,
+    token_counts,
+    toxicity,
+    vector_search,
+    warc,
+)
+from ledgerflow.llm.staging import stage
+from ledgerflow.session import work_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +72,48 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in every document: plain spans counted and hashed, and all spans listed."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
     return found.withColumn("plain_spans", F.sha2("plain_spans", 256)).withColumnRenamed("plain_spans", "base_sha256")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from a WARC archive of all pages, repeated payloads stored once."""
+    warc.register(spark)
+    pages = _table(spark, folder, "pages")
+    path = work_path(spark, "pages")
+    records = warc.with_revisits(pages.select(F.col("page_id").alias("id"), F.col("url").alias("target_uri"), F.encode("html", "UTF-8").alias("payload")))
+    records.write.format("warc").mode("append").save(path)
+
+    def archived(kind: str) -> DataFrame:
+        # Each read has its own source, which keeps the predicates pushed to it.
+        return spark.read.format("warc").load(path).where(F.col("record_type") == kind)
+
+    page = {c: F.regexp_extract(c, "^urn:record:(-?[0-9]+)$", 1).try_cast("long") for c in ("record_id", "refers_to")}
+    responses = archived("response").withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")})
+    return responses.unionByName(archived("revisit")).select(page["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type", page["refers_to"].alias("refers_to"))
+
+
+def severity_model(documents: DataFrame, labels: DataFrame) -> toxicity.OrdinalModel:
+    """Grades from the labels: 0 is harmless, 1 toxic, 2 toxic in a text that is also of poor quality."""
+    severity = F.when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1)).when(F.col("toxic") == 0, 0)
+    return toxicity.fit_severity(documents, labels.select("doc_id", severity.alias("severity")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected toxicity, from 0 to 2, and whether it counts as toxic."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = severity_model(documents, _table(spark, folder, "labels"))
+    return toxicity.grade_severity(documents, model).drop("text")
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a benchmark item, give or take a fifth of its characters."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to read each document so that 90% of tokens are sound text, 8% poor and 2% toxic."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "sound")
+    labelled = _table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
+    documents = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    model = mixing.fit_domains(documents, labelled)
+    classified = stage(mixing.classify_domains(documents, model).drop("text"))
+    return mixing.with_rates(classified, mixing.fit_rates(classified, model, {"sound": 0.9, "poor": 0.08, "toxic": 0.02}))
