@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ledgerflow.functions.parsing import lenient_int
 from ledgerflow.operators.joins import full_outer_join
 from ledgerflow.operators.pivot import pivot_columns
-from ledgerflow.sinks.tables import overwrite_table, refresh_table, register_table
+from ledgerflow.sinks.tables import new_version_path, overwrite_table, publish
 from ledgerflow.sources.tables import PADRON_KEY, is_yearly_file
 
 log = logging.getLogger(__name__)
@@ -137,22 +137,15 @@ def store_findings(spark: SparkSession, findings: DataFrame, path: str, name: st
 def store_by_year(spark: SparkSession, findings: DataFrame, root: str, prefix: str) -> DataFrame:
     """Store findings with a ``yr`` column as one table per year, ``<prefix><yr>``.
 
-    One write, partitioned by year; only the years present are replaced. Each
-    year's folder is published under its own name.
+    One write of a new version, partitioned by year, with each year's rows
+    gathered before it. Each year's folder is published under its own name.
     """
-    (
-        findings.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("yr")
-        .parquet(root)
-    )
-    stored = spark.read.schema(findings.schema).parquet(root)
+    location = new_version_path(spark, root)
+    findings.hint("rebalance", "yr").write.partitionBy("yr").parquet(location)
+    stored = spark.read.schema(findings.schema).parquet(location)
     per_year = T.StructType([f for f in findings.schema.fields if f.name != "yr"])
-    years = [r[0] for r in stored.select("yr").distinct().collect()]
-    for y in years:
-        name = f"{prefix}{y}"
-        if not register_table(spark, name, f"{root.rstrip('/')}/yr={y}", schema=per_year):
-            refresh_table(spark, name)
+    for row in stored.select("yr").distinct().collect():
+        publish(spark, f"{prefix}{row.yr}", f"{location}/yr={row.yr}", per_year)
     return stored
 
 

@@ -20,7 +20,7 @@ from ledgerflow.operators.joins import full_outer_join, merge_by_key
 from ledgerflow.operators.keys import dedup_by_key, group_first
 from ledgerflow.operators.pivot import pivot_values
 from ledgerflow.plans import audit, reports
-from ledgerflow.session import work_path
+from ledgerflow.session import result_path
 from ledgerflow.sources.tables import (
     PADRON_KEY,
     padron_years,
@@ -189,7 +189,7 @@ def snapshot_diff_job(spark: SparkSession, data_dir: str, y1: int = 2024, y2: in
     diff = audit.snapshot_diff(
         yearly_file(padron, y1), yearly_file(padron, y2), PADRON_KEY, "total", f"total_{y1}", f"total_{y2}"
     )
-    stored, _ = audit.store_findings(spark, diff, work_path(spark, "comparador_cambios"), "comparador_cambios")
+    stored, _ = audit.store_findings(spark, diff, result_path(spark, "comparador_cambios"), "comparador_cambios")
     return stored
 
 
@@ -197,14 +197,14 @@ def check_totals_job(spark: SparkSession, data_dir: str, year: int = 2024) -> Da
     """Municipalities whose both-sexes total differs from men plus women; stored as ``errores_calidad_<year>``."""
     violations = audit.total_violations(yearly_file(_padron(spark, data_dir), year))
     name = f"errores_calidad_{year}"
-    stored, _ = audit.store_findings(spark, violations, work_path(spark, "errores_calidad", str(year)), name)
+    stored, _ = audit.store_findings(spark, violations, result_path(spark, name), name)
     return stored
 
 
 def check_totals_all_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total-versus-parts violations of every yearly file, stored as one table per year."""
     violations = audit.yearly_violations(_padron(spark, data_dir))
-    stored = audit.store_by_year(spark, violations, work_path(spark, "errores_calidad_por_anyo"), "errores_calidad_")
+    stored = audit.store_by_year(spark, violations, result_path(spark, "errores_calidad_por_anyo"), "errores_calidad_")
     return stored.select("yr", "provincia", "municipio", "Ambos_sexos", "Hombres", "Mujeres")
 
 
@@ -292,8 +292,8 @@ def duplicate_keys_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparsable_totals_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split lines into parsed ones (stored as table ``padron_limpio``) and a quarantine folder."""
     clean, held = reports.quarantine(_padron(spark, data_dir))
-    audit.store_findings(spark, clean, work_path(spark, "padron_limpio"), "padron_limpio")
-    stored, _ = audit.store_findings(spark, held, work_path(spark, "cuarentena"), None)
+    audit.store_findings(spark, clean, result_path(spark, "padron_limpio"), "padron_limpio")
+    stored, _ = audit.store_findings(spark, held, result_path(spark, "cuarentena"), None)
     return stored
 
 

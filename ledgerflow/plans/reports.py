@@ -250,11 +250,12 @@ def approx_distinct_municipios(yearly: DataFrame, lg_k: int = 12) -> DataFrame:
     A mergeable HyperLogLog sketch with 2^lg_k buckets (relative standard error
     about 1.04 / sqrt(2^lg_k), 1.6% at the default); sketches are built per task
     and merged, so the cost is one small state per group and task. Small
-    cardinalities are counted exactly by the sketch's list mode.
+    cardinalities are counted exactly by the sketch's list mode. Names get a prefix,
+    since the sketch leaves out empty text.
     """
     return yearly.groupBy("yr", "provincia").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("municipio"), lg_k))).cast("bigint").alias("municipios_est"),
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("m"), "municipio"), lg_k))).cast("bigint").alias("municipios_est"),
     )
 
 

@@ -22,8 +22,10 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ledgerflow-")
-        log.warning("spark.checkpoint.dir is not set; using local folder %s (set it on a cluster)", root)
+        log.warning("spark.checkpoint.dir is not set; using local folder %s", root)
         spark.conf.set("spark.checkpoint.dir", root)
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -32,3 +34,8 @@ def work_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the work folder, unique to this call so runs never collide."""
     return "/".join([work_root(spark), "ledgerflow", uuid.uuid4().hex[:12], *parts])
+
+
+def result_path(spark: SparkSession, name: str) -> str:
+    """The fixed folder under the work folder where the table ``name`` is stored."""
+    return "/".join([work_root(spark), "ledgerflow", "tables", name])

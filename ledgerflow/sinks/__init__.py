@@ -7,11 +7,9 @@ from ledgerflow.sinks.tables import (
     inspect_table,
     overwrite_table,
     read_keyed_table,
-    read_partitioned_table,
     refresh_table,
     register_table,
     table_versions,
-    upsert_partitioned_table,
     upsert_table,
 )
 
@@ -23,10 +21,8 @@ __all__ = [
     "inspect_table",
     "overwrite_table",
     "read_keyed_table",
-    "read_partitioned_table",
     "refresh_table",
     "register_table",
     "table_versions",
-    "upsert_partitioned_table",
     "upsert_table",
 ]

@@ -1,22 +1,23 @@
 """Tables: Parquet folders published under SQL names.
 
-Three kinds of table writes are supported.
-
-* **Result tables** (``overwrite_table``) are replaced whole on every run, as the
-  audit jobs store their change sets and violations.
-* **Append tables** (``append_table``) accumulate rows. Appends are checked
-  against the stored schema first: an extra column or a different type is
-  rejected before anything is written, a missing column is filled with NULL.
-* **Keyed tables** (``upsert_table``) are merged by key. Without a transactional
-  table format, a merge cannot rewrite the files it reads, so every upsert
-  writes a complete new *version* folder ``<path>/_vNNNNNNNN[_<run id>]`` and
-  then points the SQL name at it. A version is complete once Spark's job commit
-  has written its ``_SUCCESS`` marker; readers by name see the old or the new
-  version, never a mix. A stopped upsert leaves at most an incomplete version,
-  which later runs skip. Nothing is ever deleted: older versions stay until an
-  operator removes them. Folders starting with ``_`` are invisible to Spark's
-  file listing, so plain Parquet data already at ``<path>`` serves as the first
-  version of a table that was stored before it was upserted.
+A table can be written in three ways.
+
+* ``overwrite_table`` replaces all rows, as the audit jobs store their findings.
+* ``append_table`` adds rows. They are checked against the stored schema first: an
+  extra column or a different type is rejected before anything is written, a
+  missing column is filled with NULL.
+* ``upsert_table`` merges rows by key.
+
+All three work on one layout, so they can follow each other on the same table.
+Without a transactional table format, a merge or a replacement cannot rewrite the
+files it may be reading. It writes a complete new *version* folder
+``<path>/_vNNNNNNNN[_<run id>]`` and then points the SQL name at it; an append adds
+files to the newest version. A version is complete once Spark's job commit has
+written its ``_SUCCESS`` marker; readers by name see the old or the new version,
+never a mix. A stopped write leaves at most an incomplete version, which later runs
+skip. Nothing is ever deleted: older versions stay until an operator removes them.
+Folders starting with ``_`` are invisible to Spark's file listing, so plain Parquet
+data already at ``<path>`` serves as the first version of a table.
 
 The design assumes one writer per table at a time. Two writers that start from
 the same version both try to create the same next version folder; the second
@@ -73,6 +74,27 @@ def _children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``, sorted; none if it does not exist."""
+    return sorted(name for name, is_folder in _children(spark, path) if is_folder)
+
+
+def folder_id(spark: SparkSession, folder: str) -> str:
+    """An id made on the first call for ``folder`` and kept in it.
+
+    Names the runs that keep their progress in the folder apart from all others.
+    """
+    fs, p = _fs(spark, folder)
+    prefix = "_id-"
+    found = [name for name, _ in _children(spark, folder) if name.startswith(prefix)]
+    if not found:
+        found = [prefix + uuid.uuid4().hex[:12]]
+        fs.mkdirs(p)
+        _, marker = _fs(spark, f"{folder.rstrip('/')}/{found[0]}")
+        fs.create(marker, True).close()
+    return min(found).removeprefix(prefix)
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds visible data files or partition folders."""
     return any(not name.startswith(("_", ".")) for name, _ in _children(spark, path))
@@ -200,8 +222,11 @@ def check_not_nested(spark: SparkSession, name: str | None, path: str) -> None:
     Overwriting the outer folder would delete the inner table.
     """
     target = _local_form(path)
+    *database, own = (name or "").replace("`", "").lower().split(".")
+    if database and database[-1] != spark.catalog.currentDatabase().lower():
+        own = ""
     for table, location in table_locations(spark).items():
-        if table == name:
+        if table.lower() == own:
             continue
         other = _table_root(location)
         if target == other or target.startswith(other + "/") or other.startswith(target + "/"):
@@ -220,14 +245,32 @@ def table_locations(spark: SparkSession) -> dict[str, str]:
     return found
 
 
+def publish(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
+    """Make ``name`` read the data at ``location`` with ``schema``, whatever it read before.
+
+    Only names of external tables are replaced, so no data is dropped.
+    """
+    if spark.catalog.tableExists(name):
+        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").filter("col_name = 'Type'").first()
+        if kind is None or kind["data_type"] != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, so its name can't be pointed elsewhere")
+        spark.sql(f"DROP TABLE {quote_name(name)}")
+    register_table(spark, name, location, schema=schema)
+
+
+def new_version_path(spark: SparkSession, path: str) -> str:
+    """The folder for the next version of the table at ``path``."""
+    return f"{path.rstrip('/')}/_v{inspect_table(spark, path).next_number:08d}"
+
+
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, name: str | None = None) -> DataFrame:
-    """Replace the table stored at ``path``; register ``name`` if absent and refresh it."""
+    """Replace the table stored at ``path``, also with rows read from it, and publish it as ``name``."""
     check_not_nested(spark, name, path)
-    df.write.mode("overwrite").parquet(path)
+    location = new_version_path(spark, path)
+    df.write.mode("errorifexists").parquet(location)
     if name:
-        if not register_table(spark, name, path, schema=df.schema):
-            refresh_table(spark, name)
-    return spark.read.schema(df.schema).parquet(path)
+        publish(spark, name, location, df.schema)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def _types_differ(a: T.DataType, b: T.DataType) -> bool:
@@ -255,24 +298,24 @@ def conform_append(df: DataFrame, schema: T.StructType, name: str = "table") ->
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """Schema of the Parquet data at ``path``, or None when nothing is stored there."""
-    if not has_data(spark, path):
-        return None
-    return spark.read.parquet(path).schema
+    """Schema of the table's current data at ``path``, or None when nothing is stored there."""
+    current = inspect_table(spark, path).current_path
+    return None if current is None else spark.read.parquet(current).schema
 
 
-def append_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> DataFrame:
+def append_table(spark: SparkSession, df: DataFrame, name: str | None, path: str) -> DataFrame:
     """Append rows to the table at ``path``, creating it if absent; register ``name``.
 
     The schema is checked before anything is written; a rerun appends the rows again.
     """
     check_not_nested(spark, name, path)
     schema = stored_schema(spark, path)
-    rows = df if schema is None else conform_append(df, schema, name)
-    rows.write.mode("append").parquet(path)
-    if not register_table(spark, name, path, schema=rows.schema):
+    rows = df if schema is None else conform_append(df, schema, name or path)
+    location = inspect_table(spark, path).current_path or path
+    rows.write.mode("append").parquet(location)
+    if name and not register_table(spark, name, location, schema=rows.schema):
         refresh_table(spark, name)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 def table_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -326,15 +369,6 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-STAGE_SOURCE_MIN_BYTES = 256 * 1024 * 1024
-
-
-def _dir_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (one metadata call)."""
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created in the same call."""
     fs, p = _fs(spark, path)
@@ -350,7 +384,6 @@ def upsert_table(
     run_id: str | None = None,
     newer: str | None = None,
     deduplicate: bool = True,
-    stage_source_min_bytes: int = STAGE_SOURCE_MIN_BYTES,
 ) -> DataFrame:
     """Merge ``source`` into the keyed table at ``path`` and publish it as ``name``.
 
@@ -361,9 +394,9 @@ def upsert_table(
     Source columns are cast to the table's types; every table column must be in
     the source. ``run_id`` makes a rerun of the same upsert (after a stop) a
     no-op once it has committed. ``newer`` makes matches conditional on the
-    source row not being older than the stored one. When the stored table holds
-    at least ``stage_source_min_bytes``, the deduplicated source is staged as
-    files first so that a hot key in the table can be split (see ``_stage``).
+    source row not being older than the stored one. The
+    deduplicated source is staged as files first, so that a hot key in the table can
+    be split (see ``_stage``). ``run_id`` must be unique to the run: see ``folder_id``.
     """
     if not name:
         raise ValueError("upsert needs a table name")
@@ -391,9 +424,8 @@ def upsert_table(
         target = spark.read.parquet(current)
         check_keys(target.columns, keys, f"table {name}")
         incoming = conform(incoming, target.schema, f"source for {name}")
-        if _dir_bytes(spark, current) >= stage_source_min_bytes:
-            staged = f"{path.rstrip('/')}/_source_{state.next_number:08d}_{uuid.uuid4().hex[:8]}"
-            incoming = _stage(spark, incoming, staged)
+        staged = f"{path.rstrip('/')}/_source_{state.next_number:08d}_{uuid.uuid4().hex[:8]}"
+        incoming = _stage(spark, incoming, staged)
         merged = merge_by_key(target, incoming, keys, newer)
 
     suffix = f"_{run_id}" if run_id else ""
@@ -403,217 +435,3 @@ def upsert_table(
     if staged is not None:
         _remove_own(spark, staged)
     return spark.read.schema(merged.schema).parquet(new_path)
-
-
-# --- keyed tables versioned per partition ---------------------------------------------
-
-_PARTITION_VERSION = re.compile(r"^_version=(\d{8})(?:_([A-Za-z0-9-]+))?$")
-VERSION_COLUMN = "_version"
-_STAGE = re.compile(r"^(\d{8})(?:_([A-Za-z0-9-]+))?$")
-
-
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(pattern)
-    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
-    return [s.getPath().toString() for s in found] if found else []
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
-@dataclass
-class PartitionedState:
-    """What a keyed table versioned per partition holds."""
-
-    path: str
-    current: dict[str, Version]
-    numbers: list[int]
-    stages: list[Version]
-
-    @property
-    def next_number(self) -> int:
-        return max(self.numbers, default=0) + 1
-
-
-def inspect_partitioned(spark: SparkSession, path: str) -> PartitionedState:
-    """Newest complete version of every partition, and staged results.
-
-    Layout: ``<path>/<col>=<value>/_version=<n>[_<run id>]`` per partition version
-    (complete once it holds ``_SUCCESS``) and ``<path>/_staging/<n>[_<run id>]``
-    for merged results being published.
-    """
-    root = path.rstrip("/")
-    numbers, current = [], {}
-    for vpath in _glob(spark, f"{root}/*=*/_version=*"):
-        m = _PARTITION_VERSION.match(vpath.rstrip("/").rsplit("/", 1)[1])
-        if m:
-            numbers.append(int(m.group(1)))
-    for marker in _glob(spark, f"{root}/*=*/_version=*/_SUCCESS"):
-        vpath = marker.rsplit("/", 1)[0]
-        part, name = vpath.rsplit("/", 2)[1:]
-        m = _PARTITION_VERSION.match(name)
-        if m and (part not in current or int(m.group(1)) > current[part].number):
-            current[part] = Version(int(m.group(1)), m.group(2), vpath, True)
-    stages = []
-    for spath in _glob(spark, f"{root}/_staging/*"):
-        m = _STAGE.match(spath.rstrip("/").rsplit("/", 1)[1])
-        if m:
-            numbers.append(int(m.group(1)))
-            stages.append(Version(int(m.group(1)), m.group(2), spath, path_exists(spark, f"{spath}/_SUCCESS")))
-    return PartitionedState(root, current, numbers, sorted(stages, key=lambda v: v.number))
-
-
-def read_partitioned_table(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, column: str | None = None
-) -> DataFrame | None:
-    """The current rows of a keyed table versioned per partition (partition column last), or None.
-
-    Passing the table's ``schema`` and partition ``column`` spares a pass over
-    the files' footers.
-    """
-    state = inspect_partitioned(spark, path)
-    if not state.current:
-        return None
-    dirs = [v.path for v in state.current.values()]
-    reader = spark.read.option("basePath", state.path)
-    if schema is not None and column is not None:
-        fields = [f for f in schema.fields if f.name != column] + [schema[column]]
-        reader = reader.schema(T.StructType([*fields, T.StructField(VERSION_COLUMN, T.StringType())]))
-    return reader.parquet(*dirs).drop(VERSION_COLUMN)
-
-
-def _sql_literal(value) -> str:
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        return str(value)
-    return _sql_string(str(value))
-
-
-def _publish(
-    spark: SparkSession,
-    state: PartitionedState,
-    stage: Version,
-    name: str | None,
-    column: str,
-    schema: T.StructType | None = None,
-) -> None:
-    """Move a complete staged result into place, partition by partition, and point the name at it."""
-    if path_exists(spark, f"{stage.path}/_PUBLISHED"):
-        return
-    fs, _ = _fs(spark, stage.path)
-    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    suffix = f"_{stage.run_id}" if stage.run_id else ""
-    moved = []
-    for part in sorted({p.rstrip("/").rsplit("/", 2)[1] for p in _glob(spark, f"{state.path}/*=*/_version={stage.number:08d}{suffix}")}
-                       | {p.rstrip("/").rsplit("/", 1)[1] for p in _glob(spark, f"{stage.path}/*=*")}):
-        src, dst = f"{stage.path}/{part}", f"{state.path}/{part}/_version={stage.number:08d}{suffix}"
-        if path_exists(spark, src) and not path_exists(spark, dst):
-            fs.mkdirs(Path(f"{state.path}/{part}"))
-            if not fs.rename(Path(src), Path(dst)):
-                raise OSError(f"could not move {src} to {dst}")
-        if not path_exists(spark, f"{dst}/_SUCCESS"):
-            _touch(spark, f"{dst}/_SUCCESS")
-        moved.append((part, dst))
-    if name:
-        _point_partitions(spark, name, state.path, column, moved, schema)
-    _touch(spark, f"{stage.path}/_PUBLISHED")
-
-
-def _point_partitions(
-    spark: SparkSession, name: str, root: str, column: str, moved, schema: T.StructType | None
-) -> None:
-    if schema is None:
-        schema = spark.read.option("basePath", root).parquet(*[d for _, d in moved]).drop(VERSION_COLUMN).schema
-    if spark.catalog.tableExists(name):
-        known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {quote_name(name)}").collect()}
-    else:
-        data = [f for f in schema.fields if f.name != column] + [schema[column]]
-        spark.sql(
-            f"CREATE TABLE {quote_name(name)} ({_columns_ddl(T.StructType(data))}) USING parquet "
-            f"PARTITIONED BY (`{column}`) LOCATION {_sql_string(root)}"
-        )
-        known = set()
-    unescape = spark.sparkContext._jvm.java.net.URLDecoder
-    integral = isinstance(schema[column].dataType, T.IntegralType)
-    for part, dst in moved:
-        raw = unescape.decode(part.split("=", 1)[1], "UTF-8")
-        if raw == "__HIVE_DEFAULT_PARTITION__":
-            log.warning("table %s: the NULL partition is readable through read_partitioned_table only", name)
-            continue
-        spec = f"PARTITION (`{column}` = {_sql_literal(int(raw) if integral else raw)})"
-        if part in known:
-            spark.sql(f"ALTER TABLE {quote_name(name)} {spec} SET LOCATION {_sql_string(dst)}")
-        else:
-            spark.sql(f"ALTER TABLE {quote_name(name)} ADD {spec} LOCATION {_sql_string(dst)}")
-    spark.catalog.refreshTable(name)
-
-
-def upsert_partitioned_table(
-    spark: SparkSession,
-    source: DataFrame,
-    name: str | None,
-    path: str,
-    keys: Sequence[str],
-    partition_by: str,
-    run_id: str | None = None,
-    newer: str | None = None,
-    deduplicate: bool = True,
-    stage_source_min_bytes: int = STAGE_SOURCE_MIN_BYTES,
-) -> DataFrame:
-    """Upsert into a keyed table whose partitions are versioned separately.
-
-    Same rules as ``upsert_table``, but only the partitions of ``partition_by``
-    (a key column) that the source touches are merged and rewritten; the others
-    keep their current version. The merged rows are written once to
-    ``<path>/_staging/<n>`` and then moved into place partition by partition; a
-    staged result left complete by a stop is published before anything else,
-    so a restart rolls forward. Readers by name see, per partition, the old or
-    the new version. Returns the table's current rows (partition column last).
-    """
-    keys = check_keys(source.columns, keys, f"upsert into {name or path}")
-    if partition_by not in keys:
-        raise ValueError(f"partition column {partition_by!r} must be one of the keys {keys}")
-    if run_id is not None and not _RUN_ID.match(run_id):
-        raise ValueError(f"run id {run_id!r} may only hold letters, digits and '-'")
-    check_not_nested(spark, name, path)
-
-    state = inspect_partitioned(spark, path)
-    for stage in state.stages:
-        if stage.complete:
-            _publish(spark, state, stage, name, partition_by)
-        else:
-            log.warning("table %s: skipping staged result %s left by an interrupted write", name, stage.path)
-    state = inspect_partitioned(spark, path)
-    applied = {v.run_id for v in state.current.values()} | {s.run_id for s in state.stages if s.complete}
-    if run_id is not None and run_id in applied:
-        log.info("table %s: run %s already committed", name, run_id)
-        return read_partitioned_table(spark, path)
-
-    incoming = dedup_by_key(source, keys) if deduplicate else source
-    touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
-    current = read_partitioned_table(spark, path)
-    staged = None
-    if current is None:
-        merged = incoming
-    else:
-        values = [v for v in touched if v is not None]
-        scope = F.col(partition_by).isin(values) if values else F.lit(False)
-        if None in touched:
-            scope = scope | F.col(partition_by).isNull()
-        target = current.filter(scope)
-        incoming = conform(incoming, current.schema, f"source for {name}")
-        if _dir_bytes(spark, state.path) >= stage_source_min_bytes:
-            staged = f"{state.path}/_staging/source_{state.next_number:08d}_{uuid.uuid4().hex[:8]}"
-            incoming = _stage(spark, incoming, staged)
-        merged = merge_by_key(target, incoming, keys, newer)
-
-    suffix = f"_{run_id}" if run_id else ""
-    stage_path = f"{state.path}/_staging/{state.next_number:08d}{suffix}"
-    merged.write.mode("errorifexists").partitionBy(partition_by).parquet(stage_path)
-    stage = Version(state.next_number, run_id, stage_path, True)
-    _publish(spark, inspect_partitioned(spark, path), stage, name, partition_by, merged.schema)
-    if staged is not None:
-        _remove_own(spark, staged)
-    return read_partitioned_table(spark, path, merged.schema, partition_by)

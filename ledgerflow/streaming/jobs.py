@@ -4,19 +4,15 @@ Files land in a folder as Parquet (one or more files per delivered file); each
 job reads the folder with Structured Streaming and records its progress in a
 checkpoint folder, so a restart neither loses nor repeats files:
 
-* ``start_tag_filter`` runs the sample's tag-and-filter branch and appends the
-  per-sex lines through the file sink, which commits each micro-batch exactly
-  once through its metadata log.
-* ``start_upsert`` keeps a keyed table current with ``foreachBatch``: each
-  micro-batch becomes one upsert, committed as one table version named after
-  the batch id, so a batch replayed after a crash is recognised and skipped.
-  Versioned per partition, a batch rewrites only the partitions it touches.
-  Matches only replace rows that did not arrive later, so files picked up out of
-  arrival order still converge to the in-order result.
-* ``start_total_check`` checks each arriving file for totals that differ from
-  the sum of their parts and appends its violations. A file is always read whole
-  within one micro-batch, so a per-file check inside the batch is complete; the
-  batch's output replaces only its own partition, so replays are idempotent.
+* ``start_tag_filter`` keeps the tagged per-sex lines.
+* ``start_upsert`` keeps every line; ``read_current`` gives the latest one of each key,
+  whatever the order in which files were picked up.
+* ``start_total_check`` keeps the counts of every file; ``read_violations`` compares each
+  file's totals with the sum of their parts, also when its lines came in several batches.
+
+All three append through Spark's file sink, which commits each micro-batch exactly
+once. The sink recognises its batches by number, so every checkpoint writes to a
+folder of its own under the job's output folder, and ``read_appended`` reads them all.
 """
 
 from __future__ import annotations
@@ -32,8 +28,9 @@ from ledgerflow.operators.fields import add_fields
 from ledgerflow.operators.joins import any_null
 from ledgerflow.operators.keys import dedup_by_key
 from ledgerflow.plans.audit import total_violations
-from ledgerflow.sinks.tables import upsert_partitioned_table, upsert_table
+from ledgerflow.sinks.tables import child_folders, folder_id
 
+_COUNTS = {"fichero": "string", "yr": "int", "provincia": "string", "municipio": "string", "sexo": "string", "total": "string"}
 LINE_KEY = ("yr", "provincia", "municipio", "sexo")
 
 
@@ -63,6 +60,22 @@ def _start(writer, trigger: str, name: str | None) -> StreamingQuery:
     return writer.trigger(processingTime=trigger).start()
 
 
+def _append(rows: DataFrame, out_dir: str, checkpoint: str, trigger: str, name: str | None = None) -> StreamingQuery:
+    """Start appending a stream's rows to the folder of its checkpoint under ``out_dir``."""
+    folder = f"{out_dir.rstrip('/')}/stream-{folder_id(rows.sparkSession, checkpoint)}"
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", folder)
+    return _start(writer.outputMode("append"), trigger, name)
+
+
+def read_appended(spark: SparkSession, out_dir: str, schema: T.StructType | str) -> DataFrame:
+    """What all streams have appended under ``out_dir`` so far; no rows before the first batch."""
+    rows = spark.createDataFrame([], schema)
+    for name in child_folders(spark, out_dir):
+        if name.startswith("stream-"):
+            rows = rows.unionByName(spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/{name}"))
+    return rows
+
+
 def start_tag_filter(
     spark: SparkSession,
     landing: str,
@@ -73,20 +86,18 @@ def start_tag_filter(
     max_files: int | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Append the tagged per-sex lines of every landed file to ``out_dir`` (Parquet)."""
-    stream = tag_and_filter(read_landing(spark, landing, schema, max_files))
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out_dir)
-    return _start(writer.outputMode("append"), trigger, name)
+    """Append the tagged per-sex lines of every landed file under ``out_dir``."""
+    return _append(tag_and_filter(read_landing(spark, landing, schema, max_files)), out_dir, checkpoint, trigger, name)
 
 
-def file_batch_source(batch: DataFrame, keys: Sequence[str], order: str = "recibido") -> DataFrame:
-    """One micro-batch's upsert source: one line per key per file, then the latest file per key.
+def latest_lines(lines: DataFrame, keys: Sequence[str], order: str = "recibido") -> DataFrame:
+    """One line per key per file, then the latest file per key.
 
     Lines with a NULL key part never match a stored row, so they are kept once
     per file and key; the other keys keep the line of their latest file.
     """
     keys = list(keys)
-    per_file = dedup_by_key(batch, [*keys, "fichero"])
+    per_file = dedup_by_key(lines, [*keys, "fichero"])
     keyed = dedup_by_key(per_file.filter(~any_null(keys)), keys, order=[order])
     return keyed.unionByName(per_file.filter(any_null(keys)))
 
@@ -95,41 +106,25 @@ def start_upsert(
     spark: SparkSession,
     landing: str,
     schema: T.StructType | str,
-    table: str,
-    table_path: str,
+    out_dir: str,
     checkpoint: str,
-    keys: Sequence[str] = LINE_KEY,
-    order: str = "recibido",
     trigger: str = "available_now",
     max_files: int | None = None,
-    partition_by: str | None = None,
 ) -> StreamingQuery:
-    """Upsert every landed file into the keyed table ``table`` at ``table_path``.
+    """Append every landed line under ``out_dir``, from where ``read_current`` takes the latest."""
+    return _append(read_landing(spark, landing, schema, max_files), out_dir, checkpoint, trigger)
 
-    With ``partition_by`` (a key column such as the year) the table is versioned
-    per partition, and a micro-batch rewrites only the partitions its files
-    touch: a revision file rewrites one year, not the whole table.
-    """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        source = file_batch_source(batch, keys, order)
-        if partition_by:
-            upsert_partitioned_table(
-                spark, source, table, table_path, list(keys), partition_by,
-                run_id=f"b{batch_id}", newer=order, deduplicate=False,
-            )
-        else:
-            upsert_table(
-                spark, source, table, table_path, list(keys), run_id=f"b{batch_id}", newer=order, deduplicate=False
-            )
-
-    writer = read_landing(spark, landing, schema, max_files).writeStream.foreachBatch(apply)
-    return _start(writer.option("checkpointLocation", checkpoint), trigger, None)
-
-
-def file_violations(batch: DataFrame) -> DataFrame:
-    """Total-versus-parts violations of each file in a batch, checked file by file."""
-    found = total_violations(batch, keys=("fichero", "yr", "provincia", "municipio"))
+def read_current(
+    spark: SparkSession, out_dir: str, schema: T.StructType | str, keys: Sequence[str] = LINE_KEY, order: str = "recibido"
+) -> DataFrame:
+    """The keyed table as of now: the latest line of each key over all streams into ``out_dir``."""
+    return latest_lines(read_appended(spark, out_dir, schema), keys, order)
+
+
+def file_violations(lines: DataFrame) -> DataFrame:
+    """Total-versus-parts violations of each file, checked file by file."""
+    found = total_violations(lines, keys=("fichero", "yr", "provincia", "municipio"))
     return found.select("fichero", "yr", "provincia", "municipio", "Ambos_sexos", "Hombres", "Mujeres")
 
 
@@ -142,22 +137,10 @@ def start_total_check(
     trigger: str = "available_now",
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Append each landed file's total-versus-parts violations to ``out_dir``."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        (
-            file_violations(batch)
-            .withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(out_dir)
-        )
-
-    writer = read_landing(spark, landing, schema, max_files).writeStream.foreachBatch(apply)
-    return _start(writer.option("checkpointLocation", checkpoint), trigger, None)
+    """Append the counts of every landed file under ``out_dir``, from where ``read_violations`` checks them."""
+    return _append(read_landing(spark, landing, schema, max_files).select(*_COUNTS), out_dir, checkpoint, trigger)
 
 
 def read_violations(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The violations a total-check stream has appended so far."""
-    return spark.read.parquet(out_dir).drop("batch")
+    """The total-versus-parts violations of all files landed so far."""
+    return file_violations(read_appended(spark, out_dir, ", ".join(f"{c} {t}" for c, t in _COUNTS.items())))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.parsing import lenient_int
 from ledgerflow.plans import jobs
 from ledgerflow.plans.reports import approx_distinct_municipios, approx_total_quantiles
+from ledgerflow.plans import reports
 from ledgerflow.sources.tables import read_table, yearly_files
 
 
@@ -56,3 +57,8 @@ def test_quantiles_bracket_targets(spark, data_root, folder):
 def test_jobs_registered_columns(spark, data_root):
     df = jobs.approx_total_quantiles_job(spark, f"{data_root}/sf0.001")
     assert df.schema.simpleString() == "struct<yr:int,sexo:string,n:bigint,q50:int,q90:int,q99:int>"
+
+
+def test_empty_names_are_counted(spark):
+    rows = spark.createDataFrame([(2024, "P", ""), (2024, "P", "a"), (2024, "P", None)], "yr int, provincia string, municipio string")
+    assert reports.approx_distinct_municipios(rows).first().municipios_est == 2

@@ -3,9 +3,9 @@ import os
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
-from ledgerflow.sinks.tables import read_keyed_table
 from ledgerflow.streaming import jobs
 
+TAGGED = "yr int, provincia string, municipio string, sexo string, total string, fichero string, domain string"
 SCHEMA = "yr int, provincia string, municipio string, sexo string, total string, fichero string, recibido timestamp_ntz"
 
 
@@ -37,7 +37,7 @@ def test_tag_filter_stream_restarts_exactly_once(spark, tmp_path):
     _land(spark, landing, "b", FILE_B)
     q = jobs.start_tag_filter(spark, f"{landing}/*", schema, f"{base}/out", f"{base}/ck", max_files=1)
     q.awaitTermination()
-    out = spark.read.parquet(f"{base}/out")
+    out = jobs.read_appended(spark, f"{base}/out", TAGGED)
     assert out.count() == 4 + 2
     assert out.filter(F.col("sexo") == "Ambos sexos").count() == 0
 
@@ -48,13 +48,12 @@ def test_upsert_stream_is_order_independent(spark, tmp_path):
     schema = spark.createDataFrame([], SCHEMA).schema
     # The revision lands first; the older yearly file arrives later and must not win.
     _land(spark, landing, "b", FILE_B)
-    spark.sql("DROP TABLE IF EXISTS stream_table")
-    q = jobs.start_upsert(spark, f"{landing}/*", schema, "stream_table", f"{base}/t", f"{base}/ck", max_files=1)
+    q = jobs.start_upsert(spark, f"{landing}/*", schema, f"{base}/t", f"{base}/ck", max_files=1)
     q.awaitTermination()
     _land(spark, landing, "a", FILE_A)
-    q = jobs.start_upsert(spark, f"{landing}/*", schema, "stream_table", f"{base}/t", f"{base}/ck", max_files=1)
+    q = jobs.start_upsert(spark, f"{landing}/*", schema, f"{base}/t", f"{base}/ck", max_files=1)
     q.awaitTermination()
-    table = read_keyed_table(spark, f"{base}/t").select("provincia", "municipio", "sexo", "total", "fichero")
+    table = jobs.read_current(spark, f"{base}/t", SCHEMA).select("provincia", "municipio", "sexo", "total", "fichero")
     assert_same_rows(table, [
         ("P", "M", "Ambos sexos", "30", "poblacion2024.csv"), ("P", "M", "Hombres", "10", "poblacion2024.csv"),
         ("P", "M", "Mujeres", "20", "poblacion2024_r1.csv"),
@@ -74,26 +73,23 @@ def test_total_check_stream_per_file(spark, tmp_path):
     assert_same_rows(found, [("poblacion2024.csv", "M", 30, 10, 19)])
 
 
-def test_partitioned_upsert_stream(spark, tmp_path):
-    from ledgerflow.sinks.tables import inspect_partitioned, read_partitioned_table
+def test_second_checkpoint_adds_its_files(spark, tmp_path):
+    base = str(tmp_path)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for name, rows in (("a", FILE_A), ("b", FILE_B)):
+        _land(spark, f"{base}/{name}", "x", rows)
+        jobs.start_upsert(spark, f"{base}/{name}/*", schema, f"{base}/t", f"{base}/ck-{name}").awaitTermination()
+        jobs.start_tag_filter(spark, f"{base}/{name}/*", schema, f"{base}/out", f"{base}/ck2-{name}").awaitTermination()
+    current = jobs.read_current(spark, f"{base}/t", SCHEMA)
+    assert current.where("sexo = 'Mujeres'").first().total == "20" and current.count() == 5
+    assert jobs.read_appended(spark, f"{base}/out", TAGGED).count() == 4 + 2
+
 
+def test_total_check_of_a_file_in_two_batches(spark, tmp_path):
     base = str(tmp_path)
-    landing = f"{base}/landing"
     schema = spark.createDataFrame([], SCHEMA).schema
-    other_year = _rows("poblacion2023.csv", "2024-01-10 00:00:00", [(2023, "P", "M", "Hombres", "9")])
-    _land(spark, landing, "a", FILE_A + other_year)
-    spark.sql("DROP TABLE IF EXISTS stream_part")
-    q = jobs.start_upsert(spark, f"{landing}/*", schema, "stream_part", f"{base}/t", f"{base}/ck", partition_by="yr")
-    q.awaitTermination()
-    before = inspect_partitioned(spark, f"{base}/t").current
-    _land(spark, landing, "b", FILE_B)
-    q = jobs.start_upsert(spark, f"{landing}/*", schema, "stream_part", f"{base}/t", f"{base}/ck", partition_by="yr")
-    q.awaitTermination()
-    after = inspect_partitioned(spark, f"{base}/t").current
-    assert after["yr=2023"].number == before["yr=2023"].number
-    assert after["yr=2024"].number > before["yr=2024"].number
-    table = read_partitioned_table(spark, f"{base}/t").select("yr", "provincia", "municipio", "sexo", "total")
-    assert_same_rows(table, [
-        (2023, "P", "M", "Hombres", "9"), (2024, "P", "M", "Ambos sexos", "30"), (2024, "P", "M", "Hombres", "10"),
-        (2024, "P", "M", "Mujeres", "20"), (2024, None, "N", "Hombres", "1"), (2024, None, "N", "Hombres", "2"),
-    ])
+    assert jobs.read_violations(spark, f"{base}/out").collect() == []
+    _land(spark, f"{base}/landing", "part1", FILE_A[:1])
+    _land(spark, f"{base}/landing", "part2", FILE_A[1:])
+    jobs.start_total_check(spark, f"{base}/landing/*", schema, f"{base}/out", f"{base}/ck", max_files=1).awaitTermination()
+    assert [(r.municipio, r.Ambos_sexos) for r in jobs.read_violations(spark, f"{base}/out").collect()] == [("M", 30)]

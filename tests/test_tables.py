@@ -11,6 +11,7 @@ from ledgerflow.sinks.tables import (
     register_table,
     upsert_table,
 )
+from ledgerflow.sources.files import read_format
 
 SCHEMA = "k int, v string, seq int"
 
@@ -138,7 +139,7 @@ def test_staged_source_gives_same_result_and_is_removed(spark, tmp):
     first = spark.createDataFrame([(1, "a", 0), (1, "a", 0), (2, "b", 0), (None, "n", 0)], SCHEMA)
     second = spark.createDataFrame([(1, "x", 1), (3, "c", 1), (None, "m", 1)], SCHEMA)
     upsert_table(spark, first, "t_stage", path, ["k"])
-    out = upsert_table(spark, second, "t_stage", path, ["k"], stage_source_min_bytes=0)
+    out = upsert_table(spark, second, "t_stage", path, ["k"])
     assert_same_rows(out, [(1, "x", 1), (2, "b", 0), (3, "c", 1), (None, "n", 0), (None, "m", 1)])
     assert not [d for d in os.listdir(path) if d.startswith("_source_")]
 
@@ -154,3 +155,34 @@ def test_table_versions_listing(spark, tmp):
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/_v00000002")
     listed = sorted((r.version, r.run_id, r.committed) for r in table_versions(spark, path).collect())
     assert listed == [(0, None, True), (1, "one", True), (2, None, False)]
+
+
+def test_all_write_modes_follow_each_other(spark, tmp):
+    path = f"{tmp}/mixed"
+
+    def rows(*items):
+        return spark.createDataFrame([(k, v, 0) for k, v in items], SCHEMA)
+
+    def check(*items):
+        for found in (spark.table("default.T_Mixed"), read_keyed_table(spark, path), read_format(spark, path, "delta")):
+            assert_same_rows(found, [(k, v, 0) for k, v in items])
+
+    spark.sql("DROP TABLE IF EXISTS t_mixed")
+    upsert_table(spark, rows((1, "a")), "default.T_Mixed", path, ["k"])
+    append_table(spark, rows((2, "b")), "default.T_Mixed", path)
+    check((1, "a"), (2, "b"))
+    upsert_table(spark, rows((2, "c"), (3, "d")), "default.T_Mixed", path, ["k"])
+    check((1, "a"), (2, "c"), (3, "d"))
+    overwrite_table(spark, spark.table("t_mixed").where("k > 1"), path, "default.T_Mixed")
+    check((2, "c"), (3, "d"))
+    append_table(spark, rows((3, "e")), "default.T_Mixed", path)
+    check((2, "c"), (3, "d"), (3, "e"))
+
+
+def test_a_managed_table_is_never_replaced(spark, tmp):
+    spark.sql("DROP TABLE IF EXISTS t_managed")
+    spark.range(3).write.saveAsTable("t_managed")
+    with pytest.raises(ValueError):
+        overwrite_table(spark, spark.range(1), f"{tmp}/m", "t_managed")
+    assert spark.table("t_managed").count() == 3
+    spark.sql("DROP TABLE t_managed")
