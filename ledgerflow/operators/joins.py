@@ -1,15 +1,13 @@
 """Key joins that survive skewed and NULL keys.
 
 A plain ``full_outer`` sort-merge join sends every row of one key to one task,
-and Spark's adaptive skew handling cannot split a full outer join. Rows with a
-NULL key part also hash to a single task although they never match. Both joins
-here are therefore decomposed:
-
-* rows with a NULL key part bypass the join and are appended as unmatched;
-* matched pairs come from an inner (or left outer) join, which adaptive query
-  execution can split when one key is hot;
-* unmatched rows come from anti joins against the other side's distinct keys,
-  which are aggregated map-side before they shuffle.
+and Spark's adaptive skew handling cannot split a full outer join. Both joins
+here are therefore decomposed into joins that it can split:
+
+* matched pairs come from an inner (or left outer) join;
+* unmatched rows, those with a NULL key part among them, come from anti joins
+  against the other side's distinct keys, which are aggregated map-side before
+  they shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +25,13 @@ def any_null(keys: Sequence[str]) -> Column:
 
 
 def _distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.select(*keys).dropDuplicates(list(keys))
+    """The distinct keys, grouped together with their hash.
+
+    Rows grouped by the keys alone would enter a join on them without another
+    shuffle, and adaptive execution splits a hot key only where both inputs come
+    straight from one.
+    """
+    return df.select(*keys, F.xxhash64(*keys).alias("_hash")).dropDuplicates().select(*keys)
 
 
 def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,17 +54,10 @@ def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
         nulls = [F.lit(None).cast(source.schema[c].dataType).alias(c) for c in missing]
         return df.select(*df.columns, *nulls).select(*out_cols)
 
-    l_keyed, l_null = left.filter(~any_null(keys)), left.filter(any_null(keys))
-    r_keyed, r_null = right.filter(~any_null(keys)), right.filter(any_null(keys))
-    pairs = l_keyed.join(r_keyed, keys, "inner").select(*out_cols)
-    l_lone = l_keyed.join(_distinct_keys(r_keyed, keys), keys, "left_anti")
-    r_lone = r_keyed.join(_distinct_keys(l_keyed, keys), keys, "left_anti")
-    return (
-        pairs.unionByName(padded(l_lone, r_rest, right))
-        .unionByName(padded(l_null, r_rest, right))
-        .unionByName(padded(r_lone, l_rest, left))
-        .unionByName(padded(r_null, l_rest, left))
-    )
+    pairs = left.join(right, keys, "inner").select(*out_cols)
+    l_lone = left.join(_distinct_keys(right, keys), keys, "left_anti")
+    r_lone = right.join(_distinct_keys(left, keys), keys, "left_anti")
+    return pairs.unionByName(padded(l_lone, r_rest, right)).unionByName(padded(r_lone, l_rest, left))
 
 
 def conform(source: DataFrame, target_schema, what: str = "source") -> DataFrame:
@@ -99,15 +96,12 @@ def merge_by_key(
     src = conform(source, target.schema)
     rest = [c for c in cols if c not in keys]
 
-    t_keyed, t_null = target.filter(~any_null(keys)), target.filter(any_null(keys))
-    s_keyed, s_null = src.filter(~any_null(keys)), src.filter(any_null(keys))
-
-    incoming = s_keyed.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in rest], F.lit(True).alias("_hit"))
+    incoming = src.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in rest], F.lit(True).alias("_hit"))
     take = F.col("_hit").isNotNull()
     if newer is not None:
         take = take & (F.col(f"_new_{newer}") >= F.col(newer))
-    updated = t_keyed.join(incoming, keys, "left").select(
+    updated = target.join(incoming, keys, "left").select(
         *[F.col(c) if c in keys else F.when(take, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
     )
-    inserted = s_keyed.join(_distinct_keys(t_keyed, keys), keys, "left_anti").select(*cols)
-    return updated.unionByName(t_null).unionByName(inserted).unionByName(s_null)
+    inserted = src.join(_distinct_keys(target, keys), keys, "left_anti").select(*cols)
+    return updated.unionByName(inserted)

@@ -42,8 +42,8 @@ from ledgerflow.operators.keys import dedup_by_key
 
 log = logging.getLogger(__name__)
 
-_VERSION = re.compile(r"^_v(\d{8})(?:_([A-Za-z0-9-]+))?$")
-_RUN_ID = re.compile(r"^[A-Za-z0-9-]+$")
+_VERSION = re.compile(r"^_v(\d{8})(?:_([A-Za-z0-9_-]+))?$")
+_RUN_ID = re.compile(r"^[A-Za-z0-9_-]+$")
 
 
 def quote_name(name: str) -> str:
@@ -258,16 +258,31 @@ def publish(spark: SparkSession, name: str, location: str, schema: T.StructType)
     register_table(spark, name, location, schema=schema)
 
 
-def new_version_path(spark: SparkSession, path: str) -> str:
-    """The folder for the next version of the table at ``path``."""
-    return f"{path.rstrip('/')}/_v{inspect_table(spark, path).next_number:08d}"
+def new_version_path(spark: SparkSession, path: str, run_id: str | None = None) -> str:
+    """The folder for the next version of the table at ``path``, named after its run if that has an id."""
+    if run_id is not None and not _RUN_ID.match(run_id):
+        raise ValueError(f"run id {run_id!r} may only hold letters, digits, '_' and '-'")
+    return f"{path.rstrip('/')}/_v{inspect_table(spark, path).next_number:08d}" + (f"_{run_id}" if run_id else "")
+
+
+def _write_version(spark: SparkSession, df: DataFrame, location: str) -> None:
+    """Write a version's files, and fail unless Spark has marked them as complete.
+
+    Readers skip a version without the marker, so its rows would be lost silently, for
+    instance where ``mapreduce.fileoutputcommitter.marksuccessfuljobs`` is off.
+    """
+    df.write.mode("errorifexists").parquet(location)
+    if not path_exists(spark, f"{location}/_SUCCESS"):
+        raise RuntimeError(f"the write of {location} ended without its _SUCCESS marker; the table keeps its earlier version")
 
 
-def overwrite_table(spark: SparkSession, df: DataFrame, path: str, name: str | None = None) -> DataFrame:
+def overwrite_table(
+    spark: SparkSession, df: DataFrame, path: str, name: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Replace the table stored at ``path``, also with rows read from it, and publish it as ``name``."""
     check_not_nested(spark, name, path)
-    location = new_version_path(spark, path)
-    df.write.mode("errorifexists").parquet(location)
+    location = new_version_path(spark, path, run_id)
+    _write_version(spark, df, location)
     if name:
         publish(spark, name, location, df.schema)
     return spark.read.schema(df.schema).parquet(location)
@@ -319,15 +334,25 @@ def append_table(spark: SparkSession, df: DataFrame, name: str | None, path: str
 
 
 def table_versions(spark: SparkSession, path: str) -> DataFrame:
-    """The stored versions of a keyed table: number, run id, whether committed, folder.
+    """The stored versions of a table: number, run id, whether complete, and rows if so.
 
     Version 0 stands for plain Parquet data stored at ``path`` before the first
-    upsert. A small metadata listing, for audits and retention decisions.
+    version. Rows are counted from the files' footers. For audits and for choosing
+    which versions to retain.
     """
     state = inspect_table(spark, path)
-    rows = [(0, None, True, state.path)] if state.plain_data else []
-    rows += [(v.number, v.run_id, v.complete, v.path) for v in state.versions]
-    return spark.createDataFrame(rows, "version int, run_id string, committed boolean, path string")
+    plain = [Version(0, None, state.path, True)] if state.plain_data else []
+    listed = spark.createDataFrame([], "version int, run_id string, complete boolean, row_count bigint")
+    for v in plain + state.versions:
+        rows = F.count(F.lit(1)) if v.complete else F.lit(None).cast("bigint")
+        files = spark.read.parquet(v.path) if v.complete else spark.range(1)
+        listed = listed.unionByName(
+            files.select(F.lit(1)).agg(rows.alias("row_count")).select(
+                F.lit(v.number).alias("version"), F.lit(v.run_id).cast("string").alias("run_id"),
+                F.lit(v.complete).alias("complete"), "row_count",
+            )
+        )
+    return listed
 
 
 def read_keyed_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
@@ -403,9 +428,7 @@ def upsert_table(
     if not path:
         raise ValueError(f"upsert into {name} needs a path")
     keys = check_keys(source.columns, keys, f"upsert into {name}")
-    if run_id is not None and not _RUN_ID.match(run_id):
-        raise ValueError(f"run id {run_id!r} may only hold letters, digits and '-'")
-
+    new_path = new_version_path(spark, path, run_id)
     check_not_nested(spark, name, path)
     state = inspect_table(spark, path)
     for v in state.interrupted:
@@ -428,9 +451,7 @@ def upsert_table(
         incoming = _stage(spark, incoming, staged)
         merged = merge_by_key(target, incoming, keys, newer)
 
-    suffix = f"_{run_id}" if run_id else ""
-    new_path = f"{path.rstrip('/')}/_v{state.next_number:08d}{suffix}"
-    merged.write.mode("errorifexists").parquet(new_path)
+    _write_version(spark, merged, new_path)
     _point_name_at(spark, name, new_path, path, merged.schema)
     if staged is not None:
         _remove_own(spark, staged)

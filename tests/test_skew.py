@@ -1,9 +1,13 @@
 """A hot key holding a third of the rows: results stay whole and adaptive execution splits it."""
 
+import re
+
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import full_outer_join, merge_by_key
 from ledgerflow.operators.keys import dedup_by_key
+from ledgerflow.operators.ranking import _band, rank_desc
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -79,3 +83,21 @@ def test_full_outer_join_with_hot_key_on_both_sides(spark):
     assert sum(r.rv is None for r in rows) == 15000
     plan = _final_plan(joined)
     assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan
+    assert re.search(r"SortMergeJoin\(skew=true\).*LeftAnti", plan), "the unmatched side must be splittable too"
+
+
+def test_joins_read_each_input_few_times(spark):
+    left = spark.range(10).select(F.col("id").alias("k"), F.lit(1).alias("lv"))
+    right = spark.range(5, 15).select(F.col("id").alias("k"), F.lit(2).alias("rv"))
+    assert _final_plan(full_outer_join(left, right, ["k"])).count("Range (") <= 6
+    assert _final_plan(merge_by_key(left, right.withColumnRenamed("rv", "lv"), ["k"])).count("Range (") <= 4
+
+
+def test_a_large_partition_is_ranked_in_many_bands(spark):
+    # One province with 20,000 different counts: no task may have to order more than a few percent of them.
+    df = spark.range(20000).select(F.lit("p").alias("p"), F.pow("id", F.lit(1.5)).cast("long").alias("v"))
+    sizes = [r["count"] for r in df.groupBy(_band("v")).count().collect()]
+    assert max(sizes) < 0.05 * 20000
+    ranked = rank_desc(df, ["p"], "v", "r")
+    by_window = df.select("p", "v", F.rank().over(Window.partitionBy("p").orderBy(F.desc("v"))).alias("r"))
+    assert ranked.exceptAll(by_window).isEmpty() and ranked.count() == 20000

@@ -153,8 +153,23 @@ def test_table_versions_listing(spark, tmp):
     upsert_table(spark, spark.createDataFrame([(1, "b", 1)], SCHEMA), "t_list", path, ["k"], run_id="one")
     spark.createDataFrame([(9, "z", 9)], SCHEMA).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/_v00000002")
-    listed = sorted((r.version, r.run_id, r.committed) for r in table_versions(spark, path).collect())
-    assert listed == [(0, None, True), (1, "one", True), (2, None, False)]
+    assert_same_rows(table_versions(spark, path), [(0, None, True, 1), (1, "one", True, 1), (2, None, False, None)])
+
+
+def test_a_write_that_is_not_committed_is_an_error_and_keeps_the_old_rows(spark, tmp):
+    path, key = f"{tmp}/uncommitted", "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.sql("DROP TABLE IF EXISTS t_uncommitted")
+    upsert_table(spark, spark.createDataFrame([(1, "a", 0)], SCHEMA), "t_uncommitted", path, ["k"])
+    newer = spark.createDataFrame([(1, "b", 1)], SCHEMA)
+    spark.conf.set(key, "false")
+    try:
+        with pytest.raises(RuntimeError, match="_SUCCESS"):
+            upsert_table(spark, newer, "t_uncommitted", path, ["k"], run_id="again")
+    finally:
+        spark.conf.unset(key)
+    assert_same_rows(spark.table("t_uncommitted"), [(1, "a", 0)])
+    upsert_table(spark, newer, "t_uncommitted", path, ["k"], run_id="again")
+    assert_same_rows(spark.table("t_uncommitted"), [(1, "b", 1)])
 
 
 def test_all_write_modes_follow_each_other(spark, tmp):
