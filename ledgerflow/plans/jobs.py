@@ -352,3 +352,13 @@ def learned_total_anomalies_job(spark: SparkSession, data_dir: str, threshold: f
 def revision_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per revision file: lines revised, matched in the yearly file, changed, and total absolute change."""
     return reports.revision_impact(_padron(spark, data_dir))
+
+
+def provisional_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per point of the statistics feed, whether its provisional value was confirmed, changed or is pending."""
+    return reports.provisional_changes(read_table(spark, data_dir, "series_envios"))
+
+
+def population_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean row per municipality and year with its region and three counts."""
+    return reports.population_panel(_padron(spark, data_dir), read_table(spark, data_dir, "provincias"))

@@ -490,3 +490,112 @@ def revision_impact(padron: DataFrame) -> DataFrame:
         F.sum(F.when(changed, F.col("_n")).otherwise(0)).cast("bigint").alias("changed"),
         F.sum(F.when(matched, diff)).cast("bigint").alias("abs_change"),
     )
+
+
+def provisional_changes(deliveries: DataFrame) -> DataFrame:
+    """What became of each provisional point of the statistics feed.
+
+    One row per (cod, anyo) with a provisional point in a dated delivery: the latest
+    provisional value, the first definitive value delivered after it, and whether that
+    is still ``pending``, ``confirmed`` the value or ``changed`` it. Of several values
+    delivered at the same moment the largest counts. Repeated deliveries are reduced
+    before they shuffle, so a series delivered very often costs no task more than others.
+    """
+    points = (
+        deliveries.filter(F.col("actualizado").isNotNull())
+        .select("cod", "actualizado", F.explode("datos").alias("p"))
+        .select("cod", "actualizado", "p.anyo", "p.valor", "p.estado")
+        .filter(F.col("anyo").isNotNull())
+    )
+    provisional = (
+        points.filter(F.col("estado") == "Provisional")
+        .groupBy("cod", "anyo")
+        .agg(F.max(F.struct("actualizado", "valor")).alias("_last"))
+    )
+    definitive = (
+        points.filter(F.col("estado") == "Definitivo")
+        .groupBy(F.col("cod").alias("_cod"), F.col("anyo").alias("_anyo"), "actualizado")
+        .agg(F.max("valor").alias("valor"))
+    )
+    later = (
+        F.col("cod").eqNullSafe(F.col("_cod"))
+        & (F.col("anyo") == F.col("_anyo"))
+        & (F.col("actualizado") > F.col("_last.actualizado"))
+    )
+    settled = (
+        provisional.join(definitive, later, "left")
+        .groupBy("cod", "anyo", "_last")
+        .agg(F.min(F.when(F.col("actualizado").isNotNull(), F.struct("actualizado", "valor"))).alias("_first"))
+    )
+    same = F.col("_last.valor").eqNullSafe(F.col("_first.valor"))
+    status = F.when(F.col("_first").isNull(), "pending").when(same, "confirmed").otherwise("changed")
+    return settled.select(
+        "cod",
+        "anyo",
+        F.col("_last.actualizado").alias("provisional_at"),
+        F.col("_last.valor").alias("provisional"),
+        F.col("_first.actualizado").alias("definitive_at"),
+        F.col("_first.valor").alias("definitive"),
+        status.alias("status"),
+    )
+
+
+def _grouped_count(c: str) -> Column:
+    """A head count of plain digits or of digits grouped by thousands ('1.234'), else NULL."""
+    text = F.trim(F.col(c))
+    return F.when(text.rlike(r"^([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)\z"), F.replace(text, F.lit("."), F.lit("")).try_cast("int"))
+
+
+def population_panel(lines: DataFrame, provinces: DataFrame) -> DataFrame:
+    """One clean row per municipality and year, from all files and their revisions.
+
+    Municipalities are told apart by the code in front of their name, so spelling does
+    not matter, and their province follows from its first two digits. Each count is the
+    readable one that arrived last (the largest, if several did together). Lines
+    without a code or with another label are left out. One aggregation over the lines;
+    only its result meets the province list.
+    """
+    codigo, label = F.regexp_extract("municipio", "^([0-9]+) ", 1), F.lower(F.trim("sexo"))
+    counts = (
+        lines.select("yr", codigo.alias("codigo"), label.alias("label"), "recibido", _grouped_count("total").alias("n"))
+        .filter((F.col("codigo") != "") & F.col("n").isNotNull() & F.col("label").isin([c.lower() for c in CATEGORIES]))
+        .groupBy("yr", "codigo")
+        .agg(*[
+            F.max(F.when(F.col("label") == c.lower(), F.struct("recibido", "n"))).alias(c.lower().replace(" ", "_"))
+            for c in CATEGORIES
+        ])
+    )
+    names = [c.lower().replace(" ", "_") for c in CATEGORIES]
+    return counts.join(
+        provinces, F.substring("codigo", 1, 2).cast("int") == F.col("prov_id"), "left"
+    ).select("yr", "codigo", "provincia", "comunidad", *[F.col(f"{n}.n").alias(n) for n in names])
+
+
+def revised_violations(lines: DataFrame) -> DataFrame:
+    """Total-versus-parts violations that a year's revision closed, raised or left open.
+
+    The first counts are those of the yearly file. A revised count is the revision's,
+    even if unreadable, where that has a line for it, else the first one. Rows carry the
+    revised counts. One aggregation, so the order in which lines arrive does not matter.
+    """
+    revision = F.col("fichero") == F.concat(F.lit("poblacion"), F.col("yr").cast("string"), F.lit("_r1.csv"))
+    value, cells = lenient_int("total"), []
+    for c, name in TOTAL_COLUMNS.items():
+        cells += [
+            F.max(F.when(is_yearly_file() & (F.col("sexo") == c), value)).alias(f"_first_{name}"),
+            F.max(F.when(revision & (F.col("sexo") == c), value)).alias(f"_new_{name}"),
+            F.count_if(revision & (F.col("sexo") == c)).alias(f"_lines_{name}"),
+        ]
+    names = list(TOTAL_COLUMNS.values())
+    groups = lines.filter(is_yearly_file() | revision).groupBy("yr", "provincia", "municipio").agg(*cells)
+    revised = groups.select(
+        "*", *[F.when(F.col(f"_lines_{n}") > 0, F.col(f"_new_{n}")).otherwise(F.col(f"_first_{n}")).alias(n) for n in names]
+    )
+
+    def wrong(prefix: str) -> Column:
+        total, *parts = [F.col(prefix + n).cast("bigint") for n in names]
+        return F.coalesce(total != parts[0] + parts[1], F.lit(False))
+
+    before, after = wrong("_first_"), wrong("")
+    status = F.when(before & after, "open").when(before, "closed").when(after, "raised")
+    return revised.select("yr", "provincia", "municipio", *names, status.alias("status")).filter("status IS NOT NULL")

@@ -395,3 +395,63 @@ SELECT fichero, yr, CAST(sum(n) AS BIGINT) AS lines,
        CAST(sum(CASE WHEN in_main THEN abs(CAST(rev_v AS BIGINT) - CAST(main_v AS BIGINT)) END) AS BIGINT) AS abs_change
 FROM paired GROUP BY fichero, yr
 """
+
+PROVISIONAL_CHANGES_SQL = """
+WITH points AS (
+  SELECT cod, actualizado, p.anyo AS anyo, p.estado AS estado, max(p.valor) AS valor
+  FROM (SELECT cod, actualizado, unnest(datos) AS p FROM series_envios WHERE actualizado IS NOT NULL)
+  WHERE p.anyo IS NOT NULL GROUP BY ALL),
+last AS (
+  SELECT * FROM points WHERE estado = 'Provisional'
+  QUALIFY row_number() OVER (PARTITION BY cod, anyo ORDER BY actualizado DESC) = 1),
+next AS (
+  SELECT l.cod, l.anyo, d.actualizado, d.valor
+  FROM last l JOIN points d ON d.cod IS NOT DISTINCT FROM l.cod AND d.anyo = l.anyo
+    AND d.estado = 'Definitivo' AND d.actualizado > l.actualizado
+  QUALIFY row_number() OVER (PARTITION BY l.cod, l.anyo ORDER BY d.actualizado) = 1)
+SELECT l.cod, l.anyo, l.actualizado AS provisional_at, l.valor AS provisional, n.actualizado AS definitive_at,
+       n.valor AS definitive,
+       CASE WHEN n.actualizado IS NULL THEN 'pending' WHEN l.valor IS DISTINCT FROM n.valor THEN 'changed'
+            ELSE 'confirmed' END AS status
+FROM last l LEFT JOIN next n ON n.cod IS NOT DISTINCT FROM l.cod AND n.anyo = l.anyo
+"""
+
+POPULATION_PANEL_SQL = r"""
+WITH counts AS (
+  SELECT yr, regexp_extract(municipio, '^([0-9]+) ', 1) AS codigo, lower(trim(sexo)) AS label, recibido,
+         CASE WHEN regexp_full_match(trim(total), '[0-9]+|[0-9]{1,3}(\.[0-9]{3})+')
+              THEN TRY_CAST(replace(trim(total), '.', '') AS INTEGER) END AS n
+  FROM padron),
+latest AS (
+  SELECT * FROM counts
+  WHERE codigo <> '' AND n IS NOT NULL AND label IN ('ambos sexos', 'hombres', 'mujeres')
+  QUALIFY row_number() OVER (PARTITION BY yr, codigo, label ORDER BY recibido DESC NULLS LAST, n DESC) = 1),
+wide AS (
+  SELECT yr, codigo, max(n) FILTER (label = 'ambos sexos') AS ambos_sexos, max(n) FILTER (label = 'hombres') AS hombres,
+         max(n) FILTER (label = 'mujeres') AS mujeres
+  FROM latest GROUP BY yr, codigo)
+SELECT yr, codigo, provincia, comunidad, ambos_sexos, hombres, mujeres
+FROM wide LEFT JOIN provincias ON prov_id = CAST(substr(codigo, 1, 2) AS INTEGER)
+"""
+
+_FIRST = "fichero = 'poblacion' || yr || '.csv'"
+_REVISED = "fichero = 'poblacion' || yr || '_r1.csv'"
+
+REVISED_VIOLATIONS_SQL = f"""
+WITH cells AS (
+  SELECT yr, provincia, municipio, sexo, max({L}) FILTER ({_FIRST}) AS a,
+         CASE WHEN count(*) FILTER ({_REVISED}) > 0 THEN max({L}) FILTER ({_REVISED}) ELSE max({L}) FILTER ({_FIRST}) END AS b
+  FROM padron WHERE {_FIRST} OR {_REVISED} GROUP BY yr, provincia, municipio, sexo),
+groups AS (
+  SELECT yr, provincia, municipio,
+         max(b) FILTER (sexo = 'Ambos sexos') AS Ambos_sexos, max(b) FILTER (sexo = 'Hombres') AS Hombres,
+         max(b) FILTER (sexo = 'Mujeres') AS Mujeres,
+         coalesce(max(a) FILTER (sexo = 'Ambos sexos')
+           <> max(a) FILTER (sexo = 'Hombres')::BIGINT + max(a) FILTER (sexo = 'Mujeres'), false) AS before,
+         coalesce(max(b) FILTER (sexo = 'Ambos sexos')
+           <> max(b) FILTER (sexo = 'Hombres')::BIGINT + max(b) FILTER (sexo = 'Mujeres'), false) AS after
+  FROM cells GROUP BY yr, provincia, municipio)
+SELECT yr, provincia, municipio, Ambos_sexos, Hombres, Mujeres,
+       CASE WHEN before AND after THEN 'open' WHEN before THEN 'closed' ELSE 'raised' END AS status
+FROM groups WHERE before OR after
+"""

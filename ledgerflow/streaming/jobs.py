@@ -28,6 +28,7 @@ from ledgerflow.operators.fields import add_fields
 from ledgerflow.operators.joins import any_null
 from ledgerflow.operators.keys import dedup_by_key
 from ledgerflow.plans.audit import total_violations
+from ledgerflow.plans.reports import revised_violations
 from ledgerflow.sinks.tables import child_folders, folder_id
 
 _COUNTS = {"fichero": "string", "yr": "int", "provincia": "string", "municipio": "string", "sexo": "string", "total": "string"}
@@ -141,6 +142,15 @@ def start_total_check(
     return _append(read_landing(spark, landing, schema, max_files).select(*_COUNTS), out_dir, checkpoint, trigger)
 
 
+def _read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_appended(spark, out_dir, ", ".join(f"{c} {t}" for c, t in _COUNTS.items()))
+
+
 def read_violations(spark: SparkSession, out_dir: str) -> DataFrame:
     """The total-versus-parts violations of all files landed so far."""
-    return file_violations(read_appended(spark, out_dir, ", ".join(f"{c} {t}" for c, t in _COUNTS.items())))
+    return file_violations(_read_counts(spark, out_dir))
+
+
+def read_revised_violations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Which violations the revisions landed so far have closed, raised or left open."""
+    return revised_violations(_read_counts(spark, out_dir))

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("padron", "padron_tabla", "provincias", "series")
+TABLES = ("padron", "padron_tabla", "provincias", "series", "series_envios")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -49,6 +49,8 @@ CASES = {
     "series_reconcile_job": "SERIES_RECONCILE_SQL",
     "flow_chain_job": "FLOW_CHAIN_SQL",
     "revision_impact_job": "REVISION_IMPACT_SQL",
+    "provisional_changes_job": "PROVISIONAL_CHANGES_SQL",
+    "population_panel_job": "POPULATION_PANEL_SQL",
 }
 
 
@@ -64,6 +66,13 @@ def test_job_matches_sql(spark, tables, job):
     assert_matches_sql(getattr(jobs, job)(spark, folder), con, getattr(reports_sql, CASES[job]))
 
 
+def test_revised_violations_match_sql(spark, tables):
+    from ledgerflow.plans.reports import revised_violations
+
+    folder, con = tables
+    assert_matches_sql(revised_violations(spark.read.parquet(f"{folder}/padron.parquet")), con, reports_sql.REVISED_VIOLATIONS_SQL)
+
+
 def test_revision_impact_small(spark):
     from helpers import assert_same_rows
     from ledgerflow.plans.reports import revision_impact
