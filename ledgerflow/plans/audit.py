@@ -9,16 +9,18 @@ preview, once for a count and once for the write.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.parsing import lenient_int
+from ledgerflow.operators.fields import add_fields
 from ledgerflow.operators.joins import full_outer_join
 from ledgerflow.operators.pivot import pivot_columns
-from ledgerflow.sinks.tables import new_version_path, overwrite_table, publish
+from ledgerflow.sinks.tables import new_version_path, overwrite_table, publish, upsert_table
 from ledgerflow.sources.tables import PADRON_KEY, is_yearly_file
 
 log = logging.getLogger(__name__)
@@ -156,3 +158,46 @@ def findings_sample(findings: DataFrame, n: int = 20) -> DataFrame:
     and only those meet for the final pick.
     """
     return findings.orderBy(*[F.col(c).asc_nulls_first() for c in findings.columns]).limit(n)
+
+
+def load_checked(
+    spark: SparkSession,
+    lines: DataFrame,
+    name: str,
+    path: str,
+    quarantine: str,
+    keys: Sequence[str] = PADRON_KEY,
+    groups: Sequence[str] = ("provincia", "municipio"),
+    fields: Sequence[tuple[str, str]] = (),
+) -> int:
+    """Upsert the groups whose totals add up into table ``name`` and hold back the others.
+
+    All lines of a group in violation (see ``total_violations``) replace the table stored
+    at ``quarantine``, unchanged, and leave the keyed table as it was. The other lines get
+    ``fields`` and are upserted. A group that lacks a count can't be judged and passes.
+    Returns the number of groups held back.
+    """
+    wrong = total_violations(lines, keys=groups).select(*[F.col(c).alias(f"_bad_{c}") for c in groups])
+    wrong, held = store_findings(spark, wrong, f"{quarantine.rstrip('/')}_groups", None)
+    same = [F.col(c).eqNullSafe(F.col(f"_bad_{c}")) for c in groups]
+    overwrite_table(spark, lines.join(wrong, same, "left_semi"), quarantine)
+    upsert_table(spark, add_fields(lines.join(wrong, same, "left_anti"), fields), name, path, keys)
+    log.info("%s: %d groups held back at %s", name, held, quarantine)
+    return held
+
+
+def compare_line_counts(stored: Mapping[str, DataFrame], expected: Mapping[str, DataFrame], by: str) -> DataFrame:
+    """The lines that each named output holds and should hold, per value of the column ``by``.
+
+    ``ok`` tells whether the two agree. Values found on one side only are listed too, and
+    NULL is a value. All outputs are counted in one aggregation.
+    """
+    sides = [
+        df.select(F.lit(name).alias("output"), by, F.lit(is_stored).alias("_stored"))
+        for is_stored, outputs in ((True, stored), (False, expected))
+        for name, df in outputs.items()
+    ]
+    counts = reduce(DataFrame.unionByName, sides).groupBy("output", by).agg(
+        F.count_if("_stored").alias("lines"), F.count_if(~F.col("_stored")).alias("expected")
+    )
+    return counts.withColumn("ok", F.col("lines") == F.col("expected"))

@@ -189,22 +189,28 @@ WHERE rn = 1
 """
 
 
-def merge_sql(source_date: str) -> str:
-    """The 2025 file, tagged and reduced to one line per key, merged into ``padron_tabla``."""
-    return f"""
-WITH s AS (
-  SELECT provincia, municipio, sexo, total, 'demography' AS domain, {source_date} AS load_date FROM (
-    SELECT *, row_number() OVER (PARTITION BY provincia, municipio, sexo ORDER BY total DESC NULLS LAST) AS rn
-    FROM padron WHERE {F2025}) WHERE rn = 1)
-SELECT t.provincia, t.municipio, t.sexo,
+def one_per_key_sql(lines: str, load_date: str) -> str:
+    """The ``padron`` lines that meet a condition, tagged and reduced to one per key."""
+    return f"""SELECT provincia, municipio, sexo, total, 'demography' AS domain, {load_date} AS load_date FROM padron
+WHERE {lines}
+QUALIFY row_number() OVER (PARTITION BY provincia, municipio, sexo ORDER BY total DESC NULLS LAST) = 1"""
+
+
+def merged_sql(target: str, source: str) -> str:
+    """``source``, with one row per key, merged into ``target``; both are names."""
+    return f"""SELECT t.provincia, t.municipio, t.sexo,
        CASE WHEN s.provincia IS NULL THEN t.total ELSE s.total END AS total,
        CASE WHEN s.provincia IS NULL THEN t.domain ELSE s.domain END AS domain,
        CASE WHEN s.provincia IS NULL THEN t.load_date ELSE s.load_date END AS load_date
-FROM padron_tabla t LEFT JOIN s ON t.provincia = s.provincia AND t.municipio = s.municipio AND t.sexo = s.sexo
+FROM {target} t LEFT JOIN {source} s ON t.provincia = s.provincia AND t.municipio = s.municipio AND t.sexo = s.sexo
 UNION ALL
-SELECT * FROM s WHERE NOT EXISTS (
-  SELECT 1 FROM padron_tabla t WHERE t.provincia = s.provincia AND t.municipio = s.municipio AND t.sexo = s.sexo)
-"""
+SELECT * FROM {source} s WHERE NOT EXISTS (
+  SELECT 1 FROM {target} t WHERE t.provincia = s.provincia AND t.municipio = s.municipio AND t.sexo = s.sexo)"""
+
+
+def merge_sql(source_date: str, lines: str = F2025) -> str:
+    """The 2025 file, tagged and reduced to one line per key, merged into ``padron_tabla``."""
+    return f"WITH s AS ({one_per_key_sql(lines, source_date)}) {merged_sql('padron_tabla', 's')}"
 
 
 MERGE_BY_KEY_SQL = merge_sql("DATE '2026-02-01'")

@@ -63,3 +63,36 @@ def test_total_violations_sum_without_overflow(spark):
     rows = [("P", "M", "Ambos sexos", "2147483647"), ("P", "M", "Hombres", "2147483647"), ("P", "M", "Mujeres", "2")]
     out = total_violations(spark.createDataFrame(rows, COLS))
     assert out.count() == 1
+
+
+def test_load_checked_holds_back_groups_in_violation(spark, tmp):
+    from ledgerflow.plans.audit import load_checked
+    from ledgerflow.sinks.tables import read_keyed_table, upsert_table
+
+    cols = "provincia string, municipio string, sexo string, total string"
+    spark.sql("DROP TABLE IF EXISTS t_checked")
+    stored = [("P", "bad", "Hombres", "1"), ("P", "good", "Hombres", "1")]
+    upsert_table(spark, spark.createDataFrame(stored, cols), "t_checked", f"{tmp}/t", ["provincia", "municipio", "sexo"])
+    lines = [
+        ("P", "good", "Ambos sexos", "5"), ("P", "good", "Hombres", "2"), ("P", "good", "Mujeres", "3"),
+        ("P", "bad", "Ambos sexos", "9"), ("P", "bad", "Hombres", "2"), ("P", "bad", "Mujeres", "3"), ("P", "bad", "otro", "x"),
+        (None, "bad", "Ambos sexos", "9"), (None, "bad", "Hombres", "2"), (None, "bad", "Mujeres", "3"),
+        ("P", "gap", "Ambos sexos", "9"), ("P", "gap", "Hombres", None),
+    ]
+    assert load_checked(spark, spark.createDataFrame(lines, cols), "t_checked", f"{tmp}/t", f"{tmp}/held") == 2
+    assert_same_rows(read_keyed_table(spark, f"{tmp}/held"), lines[3:10])
+    assert_same_rows(spark.table("t_checked"), [stored[0], *lines[:3], *lines[10:]])
+
+
+def test_compare_line_counts_finds_lost_and_doubled_rows(spark):
+    from ledgerflow.plans.audit import compare_line_counts
+
+    def lines(*labels):
+        return spark.createDataFrame([(x,) for x in labels], "sexo string")
+
+    found = compare_line_counts(
+        {"a": lines("h", "h", None), "b": lines("m")}, {"a": lines("h", None), "b": lines("m", "h")}, "sexo"
+    )
+    assert_same_rows(
+        found, [("a", "h", 2, 1, False), ("a", None, 1, 1, True), ("b", "m", 1, 1, True), ("b", "h", 0, 1, False)]
+    )
