@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.staging import stage
 
 
+def _per_id(links: DataFrame, least: Column) -> DataFrame:
+    """``least`` for each id ``a``, not yet dealt by it.
+
+    Grouping by the id's hash too makes the join that follows shuffle both inputs, and only
+    then can adaptive execution split the links of a well-linked id over several tasks.
+    """
+    return links.groupBy("a", F.xxhash64("a").alias("_hash")).agg(least.alias("least")).drop("_hash")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id: ``id, component``.
 
@@ -21,11 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = stage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         both = stars.unionAll(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+        least = _per_id(both, F.least(F.col("a"), F.min("b")))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         # An id that is its own smallest neighbour keeps its links through the larger ones.
         large = stage(large.where("a <> b"))
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        least = _per_id(large, F.min("b"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "least"), F.struct(F.col("b").alias("a"), "least"))).alias("link"))
         small = stage(small.select(F.col("link.a").alias("a"), F.col("link.least").alias("b")).where("a <> b").distinct())
         centres = small.select(F.col("b").alias("a")).distinct()
