@@ -5,9 +5,13 @@ the disguises in a text: look-alike letters and full-width forms become ASCII,
 runs of spelled digits become digits, and "(at)", "[dot]" or "name at site dot
 org" become the signs they stand for. Each rewritten piece remembers where it
 came from, so what the same patterns find in the rewritten text is mapped back
-to the characters of the source. A disguised span is added unless a plain one of
+to the characters of the source. A disguised span is added unless another of
 its kind covers it; plain spans always stay.
 
+IP addresses, cards and phones are also searched for with every single digit word
+as a digit, so they may mix words and numerals. A digit word right after a phone
+number counts as part of it.
+
 Spans are (start, end) in code points, end exclusive. A NULL or empty text has
 none. A pattern's match that fails its check is passed over whole.
 """
@@ -44,6 +48,14 @@ _SPELLED = "|".join(_DIGIT_WORDS)
 _SPELLED_RUN = re.compile(rf"(?:plus[\s-]+)?(?:{_SPELLED})(?:[\s-]+(?:{_SPELLED})){{6,}}(?![A-Za-z])", re.IGNORECASE)
 _SPELLED_LOWER = re.compile(rf"(?:{_SPELLED})(?:[\s-]+(?:{_SPELLED})){{6}}")
 _SPELLED_PART = re.compile(rf"({_SPELLED}|plus)[\s-]*", re.IGNORECASE)
+_WORD = rf"(?:{_SPELLED})(?![^\W\d_])"
+_NUMBER_WORD = re.compile(
+    rf"(?<![^\W\d_])(?:({_SPELLED})(?![^\W\d_])(?:[\s-]+(?={_WORD}))?"
+    # Sums like "plus 10 000 000" have fewer numerals than phone numbers.
+    rf"|(plus)[\s-]+(?=[ ().0-9-]*{_WORD}|(?:[ ().-]*[0-9]){{10}}))",
+    re.IGNORECASE,
+)
+_NUMBER_WORD_NEAR = re.compile(rf"(?:{_SPELLED})\W{{1,4}}(?:{_SPELLED}|dot|[0-9])|(?:[0-9]|dot|plus)\W{{0,4}}(?:{_SPELLED})|plus\W{{1,4}}[0-9]")
 _SIGN = re.compile(
     r"\s*[\[({<]\s*(at|@|dot|\.)\s*[\])}>]\s*"
     r"|(?<=[A-Za-z0-9])\s+(at)\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>]\s*)[A-Za-z0-9])"
@@ -124,37 +136,62 @@ def _spelled_digits(text: str) -> Iterator[tuple[int, int, str]]:
                 yield part.start(), end, _DIGIT_WORDS.get(part[1].lower(), "+")
 
 
+def _number_words(text: str) -> Iterator[tuple[int, int, str]]:
+    if _NUMBER_WORD_NEAR.search(text.lower()):
+        yield from ((m.start(), m.end(), _DIGIT_WORDS[m[1].lower()] if m[1] else "+") for m in _NUMBER_WORD.finditer(text))
+
+
 def _signs(text: str) -> Iterator[tuple[int, int, str]]:
     if " dot" in text.lower() or _BRACKETED.search(text):
         yield from ((m.start(), m.end(), _SIGNS[m[m.lastindex].lower()]) for m in _SIGN.finditer(text))
 
 
-TRANSDUCERS: tuple[Callable[[str], Iterator[tuple[int, int, str]]], ...] = (_plain_letters, _spelled_digits, _signs)
+Transducer = Callable[[str], Iterator[tuple[int, int, str]]]
+TRANSDUCERS: tuple[Transducer, ...] = (_plain_letters, _spelled_digits, _signs)
+
+
+def _rewrite(text: str, transducers: tuple[Transducer, ...]) -> list[Rewritten]:
+    """The text after each transducer that changes it."""
+    layers = []
+    for transducer in transducers:
+        if transducer is _plain_letters and text.isascii():
+            continue
+        if pieces := list(transducer(text)):
+            layers.append(Rewritten(text, pieces))
+            text = layers[-1].text
+    return layers
 
 
 def find_spans(text: str | None) -> tuple[Spans, Spans]:
     """The plain spans, and all spans with the disguised ones, of a text."""
     text = text or ""
     plain = plain_spans(text)
-    layers, now = [], text
-    for transducer in TRANSDUCERS:
-        if transducer is _plain_letters and now.isascii():
-            continue
-        if pieces := list(transducer(now)):
-            layers.append(Rewritten(now, pieces))
-            now = layers[-1].text
-    if not layers:
+    searches = [(_rewrite(text, TRANSDUCERS), KINDS)]
+    letters = _rewrite(text, (_plain_letters,))
+    # Joined digit words could lengthen an e-mail address, so only numbers are searched for here.
+    if numbers := _rewrite(letters[-1].text if letters else text, (_number_words,)):
+        searches.append((letters + numbers + _rewrite(numbers[-1].text, (_signs,)), ("ip", "card", "phone")))
+    extra = {kind: set() for kind in KINDS}
+    for layers, kinds in searches:
+        if layers:
+            spans = plain_spans(layers[-1].text)
+            for kind in kinds:
+                for span in spans[kind]:
+                    for layer in reversed(layers):
+                        span = layer.source_span(*span)
+                    extra[kind].add(span)
+    if not any(extra.values()):
         return plain, plain
-    found = {}
-    for kind, spans in plain_spans(now).items():
-        extra = set()
-        for span in spans:
-            for layer in reversed(layers):
-                span = layer.source_span(*span)
-            if not any(a <= span[0] and span[1] <= b for a, b in plain[kind]):
-                extra.add(span)
-        found[kind] = sorted(extra.union(plain[kind]))
-    return plain, found
+    return plain, {kind: sorted({*plain[kind], *_uncovered(extra[kind], plain[kind])}) for kind in KINDS}
+
+
+def _uncovered(spans: set[tuple[int, int]], plain: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The spans that lie in no other and in no plain one."""
+    end = -1
+    for span in sorted(spans.union(plain), key=lambda s: (s[0], -s[1])):
+        if span[1] > end:
+            end = span[1]
+            yield span
 
 
 def span_list(spans: Spans) -> str:

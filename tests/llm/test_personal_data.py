@@ -48,6 +48,12 @@ def test_plain_spans_follow_the_patterns(parts):
         ("host １0.0.0.7!", "ip", "１0.0.0.7"),
         ("call plus three four nine one five five five zero one, please", "phone", "plus three four nine one five five five zero one"),
         ("pay four one one one one one one one one one one one one one one one.", "card", "four one one one one one one one one one one one one one one one"),
+        ("host one nine two dot one six eight dot one dot one is up", "ip", "one nine two dot one six eight dot one dot one"),
+        ("host 10.Zero.zero [dot] seven is up", "ip", "10.Zero.zero [dot] seven"),
+        ("call +34 six one two 555 010, please", "phone", "+34 six one two 555 010"),
+        ("call plus 34 612 555 010, please", "phone", "plus 34 612 555 010"),
+        ("pay 4111 one one one one 1111 one-one-one-one.", "card", "4111 one one one one 1111 one-one-one-one"),
+        ("pay ４111 1111 1111 1111 one day", "card", "４111 1111 1111 1111"),
     ],
 )
 def test_disguises_map_back_to_the_source(text, kind, hidden):
@@ -56,7 +62,7 @@ def test_disguises_map_back_to_the_source(text, kind, hidden):
     assert set(plain[kind]) <= set(found[kind])
 
 
-@pytest.mark.parametrize("text", ["we met at noon. Dot com firms fell", "one two three four five", "look at this. dot", "at [at] dot", "привет at дом"])
+@pytest.mark.parametrize("text", ["we met at noon. Dot com firms fell", "one two three four five", "one of 12 or two dot three", "sales plus 10 000 000 in all", "ten plus 2000-3000", "someone 1.2.3 phone 4", "look at this. dot", "at [at] dot", "привет at дом"])
 def test_ordinary_words_are_left_alone(text):
     assert not any(pd.find_spans(text)[1].values())
     assert pd.mask_text(text) == text
