@@ -14,13 +14,15 @@ each shared hash, the edits of up to 64 characters of the item are counted for
 many candidates at once. What has no more of them than a copy would is decided by
 the exact edit distance of the whole item to the text.
 
-Defined results: case is ignored; NULL texts and items shorter than ``LEAST``
-characters match nothing; repeated rows and items are reported separately.
+Defined results: case is ignored; items shorter than ``LEAST`` characters match
+only unedited, as whole words; NULL and blank texts match nothing; repeated rows
+and items are reported separately.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -47,6 +49,7 @@ _FILTER_BITS = 22
 _WINDOWS = 1 << 12
 _PIECE = 64
 _SLACK = 8
+_WORD = re.compile(r"\w+")
 
 
 class Plan(NamedTuple):
@@ -127,11 +130,11 @@ def search_plan(length: int, share: float) -> Plan:
 
 def search_plans(items: list[str], share: float) -> dict[int, Plan]:
     """The plan of each band of lengths, by its shortest length."""
-    return {least: search_plan(least, share) for least in {_band(len(t)) for t in items}}
+    return {least: search_plan(least, share) for least in {_band(len(t)) for t in items if len(t) >= LEAST}}
 
 
 def _band(length: int) -> int:
-    return min(_LONGEST, LEAST << max(0, (length // LEAST).bit_length() - 1))
+    return min(_LONGEST, LEAST << (length // LEAST).bit_length() - 1) if length >= LEAST else 0
 
 
 def edit_distance_within(item: str, text: str, most: int) -> int | None:
@@ -191,6 +194,11 @@ class ItemIndex:
         texts = _Texts(self.items)
         bands = np.array([_band(len(t)) for t in self.items])
         self.walked = [_Walked(texts, np.flatnonzero(bands == least), plan) for least, plan in plans.items()]
+        # Short items by their longest word; those without one by "".
+        self.short = defaultdict(list)
+        for i, item in enumerate(self.items):
+            if len(item) < LEAST and (own := item.strip()):
+                self.short[max(_WORD.findall(own), key=len, default="")].append((i, re.compile(rf"(?<!\w){re.escape(own)}(?!\w)")))
         # Pieces start every half piece; ``masks`` has the bits of the places that hold each character.
         counts = np.maximum(1, -(-texts.lengths // (_PIECE // 2)) - 1)
         self.first_piece = np.cumsum(counts) - counts
@@ -253,6 +261,10 @@ class ItemIndex:
     def leaks(self, texts: list[str | None]) -> Iterator[tuple[int, int, int]]:
         """(text, item, edits) of each item found in each text."""
         texts = [(t or "").lower() for t in texts]
+        if self.short:
+            for t, text in enumerate(texts):
+                for word in self.short.keys() & {"", *_WORD.findall(text)}:
+                    yield from ((t, i, 0) for i, whole in self.short[word] if whole.search(text))
         read = _Texts(texts)
         candidates = defaultdict(set)
         for walked in self.walked:
@@ -276,8 +288,8 @@ class ItemIndex:
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
-    """Ids and texts of the items that are long enough, about ``ITEMS`` at a time."""
-    items = benchmark.select("item_id", "text").where(F.length("text") >= LEAST)
+    """Ids and texts of the items, about ``ITEMS`` at a time."""
+    items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     blocks = -(-items.count() // ITEMS)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
