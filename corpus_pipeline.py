@@ -23,10 +23,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies. Rows without an id all stay."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+    """The document with the smallest id of each group of near copies. Rows without an id all stay.
+
+    Rows are told apart by their place in the order of ids, so different texts that share an id both stay.
+    """
+    ordered = docs.where("doc_id IS NOT NULL").orderBy("doc_id", F.xxhash64("text"))
+    placed = stage(ordered.withColumn("place", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(placed.select(F.col("place").alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("place"))
+    return placed.join(kept, "place", "left_semi").select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
