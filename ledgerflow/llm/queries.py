@@ -6,12 +6,16 @@ and its companion tables, and returns one DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
+    byte_pairs,
     decontamination,
     language_id,
     mixing,
@@ -20,6 +24,7 @@ from ledgerflow.llm import (
     quality_resampling,
     token_counts,
     toxicity,
+    vector_codes,
     vector_search,
     warc,
 )
@@ -117,3 +122,35 @@ def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     model = mixing.fit_domains(documents, labelled)
     classified = stage(mixing.classify_domains(documents, model).drop("text"))
     return mixing.with_rates(classified, mixing.fit_rates(classified, model, {"sound": 0.9, "poor": 0.08, "toxic": 0.02}))
+
+
+@F.arrow_udf("string")
+def _ids_digest(ids: pa.Array) -> pa.Array:
+    """SHA-256 of each list of ids as little-endian 32-bit numbers."""
+    return pa.array([hashlib.sha256(np.asarray(i.values, "<u4").tobytes()).hexdigest() for i in ids], pa.string())
+
+
+def document_byte_pairs(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """How many byte-pair tokens every document has, with digests of their ids and of the text decoded from them.
+
+    ``vocabulary`` is a file of the ``tokenizers`` library, by default ``word_bpe_49k.json`` of TOKENIZER_DIR.
+    """
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        pairs = file.read()
+    encoded = byte_pairs.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), pairs)
+    return byte_pairs.decode_ids(encoded, pairs).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_digest("ids").alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as sixteen one-byte codes, with its error, that of its label and a digest of the codebooks."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", vector_search.whole_numbers("embedding").alias("vector"))
+    codebooks = vector_codes.fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = stage(vector_codes.encode_vectors(vectors, codebooks))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.array_join(F.transform("code", lambda entry: F.lpad(F.hex(entry), 2, "0")), ""))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
