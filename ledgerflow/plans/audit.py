@@ -9,7 +9,8 @@ preview, once for a count and once for the write.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,7 +21,9 @@ from ledgerflow.functions.parsing import lenient_int
 from ledgerflow.operators.fields import add_fields
 from ledgerflow.operators.joins import full_outer_join
 from ledgerflow.operators.pivot import pivot_columns
-from ledgerflow.sinks.tables import new_version_path, overwrite_table, publish, upsert_table
+from ledgerflow.session import work_path
+from ledgerflow.sinks.tables import child_folders, inspect_table, overwrite_table, publish, remove_own, upsert_table
+from ledgerflow.sources.files import read_delimited
 from ledgerflow.sources.tables import PADRON_KEY, is_yearly_file
 
 log = logging.getLogger(__name__)
@@ -136,18 +139,20 @@ def store_findings(spark: SparkSession, findings: DataFrame, path: str, name: st
     return stored, n
 
 
-def store_by_year(spark: SparkSession, findings: DataFrame, root: str, prefix: str) -> DataFrame:
-    """Store findings with a ``yr`` column as one table per year, ``<prefix><yr>``.
+def store_by_year(spark: SparkSession, findings: DataFrame, years: Iterable[int], root: str, prefix: str) -> DataFrame:
+    """Store findings with a ``yr`` column and publish those of each year as ``<prefix><yr>``.
 
-    One write of a new version, partitioned by year, with each year's rows
-    gathered before it. Each year's folder is published under its own name.
+    ``years`` are the years that were checked. One without findings is published empty, so
+    a corrected year doesn't keep its old ones. One write of a new version, partitioned by
+    year, with each year's rows gathered before it.
     """
-    location = new_version_path(spark, root)
-    findings.hint("rebalance", "yr").write.partitionBy("yr").parquet(location)
-    stored = spark.read.schema(findings.schema).parquet(location)
+    stored = overwrite_table(spark, findings.hint("rebalance", "yr"), root, partition="yr")
+    location = inspect_table(spark, root).current_path
+    found = child_folders(spark, location)
     per_year = T.StructType([f for f in findings.schema.fields if f.name != "yr"])
-    for row in stored.select("yr").distinct().collect():
-        publish(spark, f"{prefix}{row.yr}", f"{location}/yr={row.yr}", per_year)
+    for year in years:
+        folder = f"yr={year}" if f"yr={year}" in found else "_schema"
+        publish(spark, f"{prefix}{year}", f"{location}/{folder}", per_year)
     return stored
 
 
@@ -186,6 +191,34 @@ def load_checked(
     return held
 
 
+def load_reviewed(
+    spark: SparkSession,
+    file: str,
+    delimiter: str,
+    name: str,
+    path: str,
+    review: str,
+    keys: Sequence[str] = PADRON_KEY,
+) -> DataFrame:
+    """Upsert a delivered file's sound lines into table ``name`` and keep the broken ones for review.
+
+    A line is broken if it has fewer or more fields than the header. Broken lines replace
+    the table stored at ``review``, with their whole text as ``linea`` and their number of
+    fields as ``campos``. Returns them.
+    """
+    lines = read_delimited(spark, file, delimiter=delimiter, broken_lines="linea")
+    # Parsed once for both outputs.
+    copy = work_path(spark, "parsed")
+    lines.write.parquet(copy)
+    lines = spark.read.schema(lines.schema).parquet(copy)
+    upsert_table(spark, lines.where("linea IS NULL").drop("linea"), name, path, keys)
+    # A delimiter within quotes separates nothing.
+    fields = F.size(F.split(F.regexp_replace("linea", '"[^"]*"', ""), re.escape(delimiter), -1))
+    broken = overwrite_table(spark, lines.where("linea IS NOT NULL").select("linea", fields.alias("campos")), review)
+    remove_own(spark, copy)
+    return broken
+
+
 def compare_line_counts(stored: Mapping[str, DataFrame], expected: Mapping[str, DataFrame], by: str) -> DataFrame:
     """The lines that each named output holds and should hold, per value of the column ``by``.
 

@@ -203,8 +203,9 @@ def check_totals_job(spark: SparkSession, data_dir: str, year: int = 2024) -> Da
 
 def check_totals_all_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total-versus-parts violations of every yearly file, stored as one table per year."""
-    violations = audit.yearly_violations(_padron(spark, data_dir))
-    stored = audit.store_by_year(spark, violations, result_path(spark, "errores_calidad_por_anyo"), "errores_calidad_")
+    padron = _padron(spark, data_dir)
+    violations = audit.yearly_violations(padron)
+    stored = audit.store_by_year(spark, violations, padron_years(padron), result_path(spark, "errores_calidad_por_anyo"), "errores_calidad_")
     return stored.select("yr", "provincia", "municipio", "Ambos_sexos", "Hombres", "Mujeres")
 
 
@@ -362,3 +363,8 @@ def provisional_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row per municipality and year with its region and three counts."""
     return reports.population_panel(_padron(spark, data_dir), read_table(spark, data_dir, "provincias"))
+
+
+def row_origins_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the stored keyed table with the year it came from and whether newer lines supersede it."""
+    return reports.row_origins(read_table(spark, data_dir, "padron_tabla"), _padron(spark, data_dir))

@@ -317,6 +317,10 @@ def series_points(series: DataFrame) -> DataFrame:
     )
 
 
+def _is_provisional(estado: str) -> Column:
+    return F.coalesce(F.col(estado) == "Provisional", F.lit(False))
+
+
 def series_flatten(series: DataFrame) -> DataFrame:
     """The feed as yearly rows per (municipio, sexo, yr), labels mapped to the files' labels."""
     sexo = F.when(F.col("sexo") == "Total", F.lit(BOTH)).otherwise(F.col("sexo"))
@@ -324,7 +328,7 @@ def series_flatten(series: DataFrame) -> DataFrame:
         series_points(series)
         .withColumn("sexo", sexo)
         .groupBy("municipio", "sexo", F.col("anyo").alias("yr"))
-        .agg(F.max("valor").alias("valor"), F.max(F.col("estado") == "Provisional").alias("provisional"))
+        .agg(F.max("valor").alias("valor"), F.max(_is_provisional("estado")).alias("provisional"))
     )
 
 
@@ -599,3 +603,48 @@ def revised_violations(lines: DataFrame) -> DataFrame:
     before, after = wrong("_first_"), wrong("")
     status = F.when(before & after, "open").when(before, "closed").when(after, "raised")
     return revised.select("yr", "provincia", "municipio", *names, status.alias("status")).filter("status IS NOT NULL")
+
+
+def current_points(deliveries: DataFrame) -> DataFrame:
+    """The latest value of every point of a series: ``cod, anyo, valor, provisional, actualizado``.
+
+    Takes deliveries of ``cod, datos, actualizado`` in any order. Of points that a series
+    delivers for one year at the same latest time the largest value counts, and
+    ``provisional`` if any of them is.
+    """
+    points = deliveries.select("cod", "actualizado", F.explode("datos").alias("p")).select(
+        "cod", "p.anyo", "p.valor", _is_provisional("p.estado").alias("provisional"), "actualizado"
+    )
+    return merge_points(points.where("anyo IS NOT NULL AND actualizado IS NOT NULL"))
+
+
+def merge_points(points: DataFrame) -> DataFrame:
+    """One row per ``cod, anyo`` from points or from earlier results of this function."""
+    latest = F.max(F.struct("actualizado", "valor")).alias("latest")
+    provisional = F.max(F.struct("actualizado", "provisional")).getField("provisional").alias("provisional")
+    found = points.groupBy("cod", "anyo").agg(latest, provisional)
+    return found.select("cod", "anyo", "latest.valor", "provisional", "latest.actualizado")
+
+
+def row_origins(table: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every row of a keyed table with the year its total came from and that of the newest lines of its key.
+
+    Lines of a later ``yr`` are newer, and within a year those received later. ``status``
+    is ``unknown`` if the key has no lines, ``untraced`` if none has the row's total,
+    ``current`` if one of the newest has it, else ``superseded``. Repeated rows all stay.
+    """
+    keys = list(PADRON_KEY)
+    # Grouped by a hash too, so that both sides of the joins are shuffled and a hot key can be split.
+    per_total = lines.groupBy(*keys, "total", F.xxhash64(*keys).alias("_hash")).agg(F.max(F.struct("yr", "recibido")).alias("_with_total"))
+    newest = per_total.groupBy(*keys, "_hash").agg(F.max("_with_total").alias("_newest")).drop("_hash")
+    per_total = per_total.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("total").alias("_total"), "_with_total")
+    same = [F.col(k) == F.col(f"_{k}") for k in keys] + [F.col("total").eqNullSafe(F.col("_total"))]
+    status = (
+        F.when(F.col("_newest").isNull(), "unknown")
+        .when(F.col("_with_total").isNull(), "untraced")
+        .when(F.col("_with_total") == F.col("_newest"), "current")
+        .otherwise("superseded")
+    )
+    return table.join(newest, keys, "left").join(per_total, same, "left").select(
+        *keys, "total", "load_date", F.col("_with_total.yr").alias("origin_yr"), F.col("_newest.yr").alias("newest_yr"), status.alias("status")
+    )

@@ -461,3 +461,28 @@ SELECT yr, provincia, municipio, Ambos_sexos, Hombres, Mujeres,
        CASE WHEN before AND after THEN 'open' WHEN before THEN 'closed' ELSE 'raised' END AS status
 FROM groups WHERE before OR after
 """
+
+CURRENT_POINTS_SQL = """
+WITH p AS (
+  SELECT cod, actualizado, unnest(datos) AS d FROM series_envios WHERE actualizado IS NOT NULL),
+latest AS (
+  SELECT cod, d.anyo AS anyo, d.valor AS valor, coalesce(d.estado = 'Provisional', false) AS provisional, actualizado
+  FROM p WHERE d.anyo IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY cod, d.anyo ORDER BY actualizado DESC) = 1)
+SELECT cod, anyo, max(valor) AS valor, bool_or(provisional) AS provisional, actualizado
+FROM latest GROUP BY cod, anyo, actualizado
+"""
+
+ROW_ORIGINS_SQL = """
+WITH t AS (SELECT row_number() OVER () AS id, * FROM padron_tabla),
+found AS (
+  SELECT t.id, l.yr, l.total IS NOT DISTINCT FROM t.total AS same,
+         rank() OVER (PARTITION BY t.id ORDER BY l.yr DESC, l.recibido DESC) = 1 AS newest
+  FROM t JOIN padron l USING (provincia, municipio, sexo)),
+per_row AS (
+  SELECT id, max(yr) FILTER (same) AS origin_yr, max(yr) AS newest_yr, bool_or(same AND newest) AS is_current FROM found GROUP BY id)
+SELECT provincia, municipio, sexo, total, load_date, origin_yr, newest_yr,
+       CASE WHEN newest_yr IS NULL THEN 'unknown' WHEN origin_yr IS NULL THEN 'untraced'
+            WHEN is_current THEN 'current' ELSE 'superseded' END AS status
+FROM t LEFT JOIN per_row USING (id)
+"""

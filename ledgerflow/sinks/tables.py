@@ -5,14 +5,16 @@ A table can be written in three ways.
 * ``overwrite_table`` replaces all rows, as the audit jobs store their findings.
 * ``append_table`` adds rows. They are checked against the stored schema first: an
   extra column or a different type is rejected before anything is written, a
-  missing column is filled with NULL.
+  missing column is filled with NULL. With a run id they get a partition of their
+  own, so an append that is repeated after a stop replaces its rows.
 * ``upsert_table`` merges rows by key.
 
 All three work on one layout, so they can follow each other on the same table.
 Without a transactional table format, a merge or a replacement cannot rewrite the
 files it may be reading. It writes a complete new *version* folder
 ``<path>/_vNNNNNNNN[_<run id>]`` and then points the SQL name at it; an append adds
-files to the newest version. A version is complete once Spark's job commit has
+files to the newest version. The SQL name is a view, so one catalog command replaces
+it and it resolves at every moment. A version is complete once Spark's job commit has
 written its ``_SUCCESS`` marker; readers by name see the old or the new version,
 never a mix. A stopped write leaves at most an incomplete version, which later runs
 skip. Nothing is ever deleted: older versions stay until an operator removes them.
@@ -44,6 +46,10 @@ log = logging.getLogger(__name__)
 
 _VERSION = re.compile(r"^_v(\d{8})(?:_([A-Za-z0-9_-]+))?$")
 _RUN_ID = re.compile(r"^[A-Za-z0-9_-]+$")
+_RUN = "_run"
+_SCHEMA = "_schema"
+_STORED_AT = "Rows stored at "
+_BUCKETED = "__bucketed_"
 
 
 def quote_name(name: str) -> str:
@@ -97,7 +103,33 @@ def folder_id(spark: SparkSession, folder: str) -> str:
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds visible data files or partition folders."""
-    return any(not name.startswith(("_", ".")) for name, _ in _children(spark, path))
+    return any("=" in name or not name.startswith(("_", ".")) for name, _ in _children(spark, path))
+
+
+def _rows(spark: SparkSession, location: str) -> DataFrame:
+    """The rows stored in a version's folder, without the partitions of their runs."""
+    kept = f"{location.rstrip('/')}/{_SCHEMA}"
+    if path_exists(spark, kept):
+        schema = spark.read.parquet(kept).schema
+        return spark.read.schema(schema).parquet(location).select([F.col(f"`{c}`") for c in schema.names if c != _RUN])
+    rows = spark.read.parquet(location)
+    return rows.drop(_RUN) if _has_runs(spark, location) else rows
+
+
+def _partition(spark: SparkSession, location: str) -> str | None:
+    """The column whose values have a folder each at ``location``."""
+    return next((name.partition("=")[0] for name in child_folders(spark, location) if "=" in name), None)
+
+
+def _has_runs(spark: SparkSession, location: str) -> bool:
+    return _partition(spark, location) == _RUN
+
+
+def _write_partitioned(spark: SparkSession, df: DataFrame, location: str, partition: str) -> None:
+    """Write one folder per value of a column, and beside them the schema, which folder names can't tell."""
+    if not path_exists(spark, f"{location}/{_SCHEMA}"):
+        df.limit(0).write.mode("errorifexists").parquet(f"{location}/{_SCHEMA}")
+    df.write.mode("append").partitionBy(partition).parquet(location)
 
 
 @dataclass
@@ -153,10 +185,20 @@ def inspect_table(spark: SparkSession, path: str) -> TableState:
     return TableState(path, plain, sorted(versions, key=lambda v: v.number))
 
 
+def _described(spark: SparkSession, name: str) -> dict[str, str]:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").where("col_name IN ('Type', 'Location', 'Comment')")
+    return {r.col_name: r.data_type for r in rows.collect()}
+
+
+def _location(described: dict[str, str]) -> str | None:
+    if described.get("Comment", "").startswith(_STORED_AT):
+        return described["Comment"].removeprefix(_STORED_AT)
+    return described.get("Location")
+
+
 def table_location(spark: SparkSession, name: str) -> str | None:
-    """The storage location a registered table points at."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").filter(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"] if rows else None
+    """The storage location that a registered table, or a name published here, reads."""
+    return _location(_described(spark, name))
 
 
 def _is_partitioned(spark: SparkSession, name: str) -> bool:
@@ -195,25 +237,27 @@ def _local_form(path: str) -> str:
     return re.sub(r"^file:(//)?", "", path).rstrip("/")
 
 
-def _point_name_at(
-    spark: SparkSession, name: str, location: str, root: str, schema: T.StructType | None = None
-) -> None:
-    if not spark.catalog.tableExists(name):
-        register_table(spark, name, location, schema=schema)
-        return
-    current, base = _local_form(table_location(spark, name) or ""), _local_form(root)
-    if current == base or current.startswith(base + "/"):
-        spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {_sql_string(location)}")
-        refresh_table(spark, name)
-    else:
-        log.warning("table %s points at %s, outside %s; name left unchanged", name, current, root)
+def _point_name_at(spark: SparkSession, name: str, location: str, root: str, schema: T.StructType, grown: bool = False) -> None:
+    """Publish a version under the table's name, unless that reads something outside the table's folder.
+
+    ``grown`` tells that rows were added to a version that had some. A view on it finds them by itself.
+    """
+    if spark.catalog.tableExists(name):
+        found = _described(spark, name)
+        if grown and found.get("Comment") == _STORED_AT + location:
+            return
+        current, base = _local_form(_location(found) or ""), _local_form(root)
+        if current != base and not current.startswith(base + "/"):
+            log.warning("table %s points at %s, outside %s; name left unchanged", name, current, root)
+            return
+    publish(spark, name, location, schema)
 
 
-def _table_root(location: str) -> str:
-    """A registered location's table folder (a keyed table's name points at a version inside it)."""
-    loc = _local_form(location)
-    head, _, last = loc.rpartition("/")
-    return head if _VERSION.match(last) else loc
+def _table_root(location: str) -> tuple[str, bool]:
+    """The folder of the table that a name's location belongs to, and whether the name reads only a part of it."""
+    location = _local_form(location)
+    found = re.fullmatch(r"(.*?)/_v\d{8}[^/]*(/.+)?", location)
+    return (found[1], found[2] is not None) if found else (location, False)
 
 
 def check_not_nested(spark: SparkSession, name: str | None, path: str) -> None:
@@ -226,9 +270,11 @@ def check_not_nested(spark: SparkSession, name: str | None, path: str) -> None:
     if database and database[-1] != spark.catalog.currentDatabase().lower():
         own = ""
     for table, location in table_locations(spark).items():
-        if table.lower() == own:
+        if own and (table.lower() == own or table.lower().startswith(f"{own}{_BUCKETED}")):
+            continue
+        other, is_part = _table_root(location)
+        if target == other and is_part:
             continue
-        other = _table_root(location)
         if target == other or target.startswith(other + "/") or other.startswith(target + "/"):
             raise ValueError(f"table path {path} would nest with table {table} at {other}")
 
@@ -239,23 +285,33 @@ def table_locations(spark: SparkSession) -> dict[str, str]:
     for row in spark.sql("SHOW TABLE EXTENDED LIKE '*'").collect():
         if row["isTemporary"]:
             continue
-        m = re.search(r"^Location: (.+)$", row["information"] or "", re.M)
+        m = re.search(rf"^(?:Location: |Comment: {_STORED_AT})(.+)$", row["information"] or "", re.M)
         if m:
             found[row["tableName"]] = m.group(1).strip()
     return found
 
 
 def publish(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
-    """Make ``name`` read the data at ``location`` with ``schema``, whatever it read before.
+    """Make ``name`` read the columns of ``schema`` from the data at ``location``, whatever it read before.
 
-    Only names of external tables are replaced, so no data is dropped.
+    The name is a view, replaced in one catalog command. A name registered as an external
+    table stays one if its columns do. If they change, it is dropped to become a view, and
+    only then is the name briefly absent. Managed tables and other views are never replaced.
     """
     if spark.catalog.tableExists(name):
-        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").filter("col_name = 'Type'").first()
-        if kind is None or kind["data_type"] != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, so its name can't be pointed elsewhere")
-        spark.sql(f"DROP TABLE {quote_name(name)}")
-    register_table(spark, name, location, schema=schema)
+        found = _described(spark, name)
+        if found["Type"] == "EXTERNAL":
+            if spark.table(name).schema.simpleString() == schema.simpleString():
+                spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {_sql_string(location)}")
+                refresh_table(spark, name)
+                return
+            spark.sql(f"DROP TABLE {quote_name(name)}")
+        elif not found.get("Comment", "").startswith(_STORED_AT):
+            raise ValueError(f"{name} is neither an external table nor published here, so it can't be pointed elsewhere")
+    columns = ", ".join(quote_name(f.name) if "." not in f.name else f"`{f.name}`" for f in schema.fields)
+    # Where no partition has rows yet, the stored schema serves as an empty table.
+    files = "parquet.`" + (location if has_data(spark, location) else f"{location}/{_SCHEMA}").replace("`", "``") + "`"
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} COMMENT {_sql_string(_STORED_AT + location)} AS SELECT {columns} FROM {files}")
 
 
 def new_version_path(spark: SparkSession, path: str, run_id: str | None = None) -> str:
@@ -265,27 +321,43 @@ def new_version_path(spark: SparkSession, path: str, run_id: str | None = None)
     return f"{path.rstrip('/')}/_v{inspect_table(spark, path).next_number:08d}" + (f"_{run_id}" if run_id else "")
 
 
-def _write_version(spark: SparkSession, df: DataFrame, location: str) -> None:
-    """Write a version's files, and fail unless Spark has marked them as complete.
+def _check_committed(spark: SparkSession, location: str) -> None:
+    """Fail unless Spark has marked a version's files as complete.
 
     Readers skip a version without the marker, so its rows would be lost silently, for
     instance where ``mapreduce.fileoutputcommitter.marksuccessfuljobs`` is off.
     """
-    df.write.mode("errorifexists").parquet(location)
     if not path_exists(spark, f"{location}/_SUCCESS"):
         raise RuntimeError(f"the write of {location} ended without its _SUCCESS marker; the table keeps its earlier version")
 
 
 def overwrite_table(
-    spark: SparkSession, df: DataFrame, path: str, name: str | None = None, run_id: str | None = None
+    spark: SparkSession, df: DataFrame, path: str, name: str | None = None, run_id: str | None = None, partition: str | None = None
 ) -> DataFrame:
-    """Replace the table stored at ``path``, also with rows read from it, and publish it as ``name``."""
+    """Replace the table stored at ``path``, also with rows read from it, and publish it as ``name``.
+
+    With ``partition``, a column, each of its values gets a folder. Tables with a name can't have one.
+    """
+    if name and partition:
+        raise ValueError(f"table {name} can't be partitioned by {partition}")
     check_not_nested(spark, name, path)
     location = new_version_path(spark, path, run_id)
-    _write_version(spark, df, location)
+    if partition:
+        _write_partitioned(spark, df, location, partition)
+    else:
+        df.write.mode("errorifexists").parquet(location)
+    _check_committed(spark, location)
     if name:
         publish(spark, name, location, df.schema)
-    return spark.read.schema(df.schema).parquet(location)
+    return _rows(spark, location)
+
+
+def restore_table(spark: SparkSession, path: str, version: int, name: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Undo all that was written after ``version``: its rows become the table's newest version.
+
+    Later versions stay listed. A restore that is stopped leaves the table as it was.
+    """
+    return overwrite_table(spark, read_keyed_table(spark, path, version), path, name, run_id)
 
 
 def _types_differ(a: T.DataType, b: T.DataType) -> bool:
@@ -315,22 +387,53 @@ def conform_append(df: DataFrame, schema: T.StructType, name: str = "table") ->
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """Schema of the table's current data at ``path``, or None when nothing is stored there."""
     current = inspect_table(spark, path).current_path
-    return None if current is None else spark.read.parquet(current).schema
+    return None if current is None else _rows(spark, current).schema
 
 
-def append_table(spark: SparkSession, df: DataFrame, name: str | None, path: str) -> DataFrame:
+def append_table(
+    spark: SparkSession, df: DataFrame, name: str | None, path: str, run_id: str | None = None, partition: str | None = None
+) -> DataFrame:
     """Append rows to the table at ``path``, creating it if absent; register ``name``.
 
-    The schema is checked before anything is written; a rerun appends the rows again.
+    The schema is checked before anything is written. A rerun appends the rows again, unless
+    it has a ``run_id``: the rows of a run are one partition, which a rerun replaces. For
+    that, rows stored before the first run with an id are copied once. ``partition`` is as in
+    ``overwrite_table`` and excludes a run id.
     """
+    if run_id is not None and not _RUN_ID.match(run_id):
+        raise ValueError(f"run id {run_id!r} may only hold letters, digits, '_' and '-'")
+    if partition and (name or run_id):
+        raise ValueError(f"an append partitioned by {partition} can have neither a table name nor a run id")
     check_not_nested(spark, name, path)
-    schema = stored_schema(spark, path)
+    location, schema = inspect_table(spark, path).current_path, stored_schema(spark, path)
     rows = df if schema is None else conform_append(df, schema, name or path)
-    location = inspect_table(spark, path).current_path or path
-    rows.write.mode("append").parquet(location)
-    if name and not register_table(spark, name, location, schema=rows.schema):
-        refresh_table(spark, name)
-    return spark.read.schema(rows.schema).parquet(location)
+    grown = location is not None and has_data(spark, location)
+    held = _partition(spark, location) if location else partition
+    if held != partition and (partition or held != _RUN):
+        raise ValueError(f"the table at {path} is partitioned by {held}, so rows can't be appended by {partition}")
+    if partition:
+        location = location or new_version_path(spark, path)
+        _write_partitioned(spark, rows, location, partition)
+        _check_committed(spark, location)
+    elif run_id is None and (location is None or not _has_runs(spark, location)):
+        location = location or path
+        rows.write.mode("append").parquet(location)
+    else:
+        if _RUN in rows.columns:
+            raise ValueError(f"append to {name or path}: the column name {_RUN} is reserved")
+        # "run-" keeps ids from being read as numbers.
+        rows = rows.withColumn(_RUN, F.lit(f"run-{run_id or uuid.uuid4().hex}"))
+        if location is not None and _has_runs(spark, location):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_RUN).parquet(location)
+        else:
+            if location is not None:
+                rows = _rows(spark, location).withColumn(_RUN, F.lit("earlier")).unionByName(rows)
+            location, grown = new_version_path(spark, path), False
+            _write_partitioned(spark, rows, location, _RUN)
+            _check_committed(spark, location)
+    if name:
+        _point_name_at(spark, name, location, path, rows.drop(_RUN).schema, grown)
+    return _rows(spark, location)
 
 
 def table_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -370,7 +473,7 @@ def read_keyed_table(spark: SparkSession, path: str, version: int | None = None)
         current = found[0] if found else None
     if current is None:
         raise FileNotFoundError(f"no complete table data at {path}" + (f" for version {version}" if version else ""))
-    return spark.read.parquet(current)
+    return _rows(spark, current)
 
 
 def check_keys(columns: Sequence[str], keys: Sequence[str] | None, what: str) -> list[str]:
@@ -394,8 +497,8 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same call."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the caller itself has made in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 
@@ -409,6 +512,7 @@ def upsert_table(
     run_id: str | None = None,
     newer: str | None = None,
     deduplicate: bool = True,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge ``source`` into the keyed table at ``path`` and publish it as ``name``.
 
@@ -422,6 +526,10 @@ def upsert_table(
     source row not being older than the stored one. The
     deduplicated source is staged as files first, so that a hot key in the table can
     be split (see ``_stage``). ``run_id`` must be unique to the run: see ``folder_id``.
+
+    ``buckets`` stores the table in that many buckets by key. Later upserts with the same
+    number then shuffle only their source, not the table. It should be no less than
+    ``spark.sql.shuffle.partitions``, below which Spark shuffles both sides.
     """
     if not name:
         raise ValueError("upsert needs a table name")
@@ -435,8 +543,9 @@ def upsert_table(
         log.warning("table %s: skipping version %s left by an interrupted write", name, v.path)
     if run_id is not None and state.latest is not None and state.latest.run_id == run_id:
         log.info("table %s: run %s already committed as %s", name, run_id, state.latest.path)
-        _point_name_at(spark, name, state.latest.path, path)
-        return spark.read.parquet(state.latest.path)
+        found = _rows(spark, state.latest.path)
+        _point_name_at(spark, name, state.latest.path, path, found.schema)
+        return found
 
     incoming = dedup_by_key(source, keys) if deduplicate else source
     current = state.current_path
@@ -444,15 +553,43 @@ def upsert_table(
     if current is None:
         merged = incoming
     else:
-        target = spark.read.parquet(current)
+        target = _bucketed_rows(spark, name, state) if buckets else _rows(spark, current)
         check_keys(target.columns, keys, f"table {name}")
         incoming = conform(incoming, target.schema, f"source for {name}")
         staged = f"{path.rstrip('/')}/_source_{state.next_number:08d}_{uuid.uuid4().hex[:8]}"
         incoming = _stage(spark, incoming, staged)
         merged = merge_by_key(target, incoming, keys, newer)
 
-    _write_version(spark, merged, new_path)
+    if buckets:
+        _write_buckets(spark, merged, name, state, new_path, buckets, keys)
+    else:
+        merged.write.mode("errorifexists").parquet(new_path)
+    _check_committed(spark, new_path)
     _point_name_at(spark, name, new_path, path, merged.schema)
     if staged is not None:
-        _remove_own(spark, staged)
+        remove_own(spark, staged)
     return spark.read.schema(merged.schema).parquet(new_path)
+
+
+def _bucketed_name(name: str, number: int) -> str:
+    return f"{name}{_BUCKETED}{number}"
+
+
+def _bucketed_rows(spark: SparkSession, name: str, state: TableState) -> DataFrame:
+    """The table's current rows, read by bucket if the catalog knows their buckets."""
+    held = _bucketed_name(name, state.latest.number) if state.latest else None
+    if held and spark.catalog.tableExists(held) and _local_form(table_location(spark, held) or "") == _local_form(state.latest.path):
+        return spark.table(held)
+    return _rows(spark, state.current_path)
+
+
+def _write_buckets(
+    spark: SparkSession, rows: DataFrame, name: str, state: TableState, location: str, buckets: int, keys: Sequence[str]
+) -> None:
+    """Write a version in buckets. Only a catalog table knows of them, so each version has one, named after its number."""
+    held = _bucketed_name(name, state.next_number)
+    # Left by a table of the same name elsewhere, or by an upsert that stopped; its files stay.
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(held)}")
+    rows.write.bucketBy(buckets, *keys).option("path", location).format("parquet").saveAsTable(quote_name(held))
+    if state.latest:
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(_bucketed_name(name, state.latest.number))}")

@@ -9,8 +9,10 @@ checkpoint folder, so a restart neither loses nor repeats files:
   whatever the order in which files were picked up.
 * ``start_total_check`` keeps the counts of every file; ``read_violations`` compares each
   file's totals with the sum of their parts, also when its lines came in several batches.
+* ``start_current_points`` keeps the latest value of every series point in Spark's state
+  store and appends what each batch changes; ``read_current_points`` reads the values.
 
-All three append through Spark's file sink, which commits each micro-batch exactly
+The first three append through Spark's file sink, which commits each micro-batch exactly
 once. The sink recognises its batches by number, so every checkpoint writes to a
 folder of its own under the job's output folder, and ``read_appended`` reads them all.
 """
@@ -28,8 +30,8 @@ from ledgerflow.operators.fields import add_fields
 from ledgerflow.operators.joins import any_null
 from ledgerflow.operators.keys import dedup_by_key
 from ledgerflow.plans.audit import total_violations
-from ledgerflow.plans.reports import revised_violations
-from ledgerflow.sinks.tables import child_folders, folder_id
+from ledgerflow.plans.reports import current_points, merge_points, revised_violations
+from ledgerflow.sinks.tables import append_table, child_folders, folder_id, read_keyed_table
 
 _COUNTS = {"fichero": "string", "yr": "int", "provincia": "string", "municipio": "string", "sexo": "string", "total": "string"}
 LINE_KEY = ("yr", "provincia", "municipio", "sexo")
@@ -154,3 +156,32 @@ def read_violations(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_revised_violations(spark: SparkSession, out_dir: str) -> DataFrame:
     """Which violations the revisions landed so far have closed, raised or left open."""
     return revised_violations(_read_counts(spark, out_dir))
+
+
+def start_current_points(
+    spark: SparkSession,
+    landing: str,
+    schema: T.StructType | str,
+    out_dir: str,
+    checkpoint: str,
+    trigger: str = "available_now",
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Keep the latest value of every series point current under ``out_dir`` as deliveries land.
+
+    The state store holds one row per point, so a batch costs what it brings, and a
+    delivery that adds nothing new changes nothing. A batch is appended as a run of its
+    own, which replaces itself when a restart repeats it.
+    """
+    owner = folder_id(spark, checkpoint)
+
+    def keep(changed: DataFrame, batch: int) -> None:
+        append_table(changed.sparkSession, changed, None, out_dir, run_id=f"{owner}-{batch}")
+
+    points = current_points(read_landing(spark, landing, schema, max_files))
+    return _start(points.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(keep), trigger, None)
+
+
+def read_current_points(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest value of every series point, as of the last finished batch."""
+    return merge_points(read_keyed_table(spark, out_dir))

@@ -46,3 +46,10 @@ def assert_matches_sql(df, con, sql):
     cols = [d[0] for d in rel.description]
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     assert_same_rows(df, rel.fetchall())
+
+
+def forget(spark, *names):
+    """Drop the names of tables or views; their rows stay stored."""
+    for name in names:
+        is_view = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {name}")

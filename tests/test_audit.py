@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, bag
+from helpers import assert_same_rows, bag, forget
 from ledgerflow.plans.audit import snapshot_changes, snapshot_diff, total_violations
 
 COLS = "provincia string, municipio string, sexo string, total string"
@@ -70,7 +70,7 @@ def test_load_checked_holds_back_groups_in_violation(spark, tmp):
     from ledgerflow.sinks.tables import read_keyed_table, upsert_table
 
     cols = "provincia string, municipio string, sexo string, total string"
-    spark.sql("DROP TABLE IF EXISTS t_checked")
+    forget(spark, "t_checked")
     stored = [("P", "bad", "Hombres", "1"), ("P", "good", "Hombres", "1")]
     upsert_table(spark, spark.createDataFrame(stored, cols), "t_checked", f"{tmp}/t", ["provincia", "municipio", "sexo"])
     lines = [
@@ -96,3 +96,27 @@ def test_compare_line_counts_finds_lost_and_doubled_rows(spark):
     assert_same_rows(
         found, [("a", "h", 2, 1, False), ("a", None, 1, 1, True), ("b", "m", 1, 1, True), ("b", "h", 0, 1, False)]
     )
+
+
+def test_a_corrected_year_is_published_empty(spark, tmp):
+    from ledgerflow.plans.audit import store_by_year
+
+    schema = "yr int, provincia string, n int"
+    found = spark.createDataFrame([(2024, "P", 1), (2025, "Q", 2)], schema)
+    for rows in (found, found.where("yr = 2025"), found.limit(0)):
+        store_by_year(spark, rows, [2023, 2024, 2025], f"{tmp}/years", "t_faults_")
+        for year in (2023, 2024, 2025):
+            assert_same_rows(spark.table(f"t_faults_{year}"), [r[1:] for r in rows.where(f"yr = {year}").collect()], ["provincia", "n"])
+
+
+def test_broken_lines_are_kept_for_review(spark, tmp):
+    from ledgerflow.plans.audit import load_reviewed
+
+    forget(spark, "t_reviewed")
+    # Made-up lines, broken on purpose.
+    lines = ["k;v", "1;a", '2;"b;c"', "3", " 4;x;y ", ";", "5;", '6;"d;e";f']
+    with open(f"{tmp}/in.csv", "w", encoding="utf-8") as file:
+        file.write("\n".join(lines))
+    broken = load_reviewed(spark, f"{tmp}/in.csv", ";", "t_reviewed", f"{tmp}/t", f"{tmp}/r", keys=["k"])
+    assert_same_rows(broken, [("3", 1), (" 4;x;y ", 3), ('6;"d;e";f', 3)], ["linea", "campos"])
+    assert_same_rows(spark.table("t_reviewed"), [("1", "a"), ("2", "b;c"), (None, None), ("5", None)])

@@ -51,6 +51,7 @@ CASES = {
     "revision_impact_job": "REVISION_IMPACT_SQL",
     "provisional_changes_job": "PROVISIONAL_CHANGES_SQL",
     "population_panel_job": "POPULATION_PANEL_SQL",
+    "row_origins_job": "ROW_ORIGINS_SQL",
 }
 
 

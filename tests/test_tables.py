@@ -1,7 +1,11 @@
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows
+from helpers import assert_same_rows, forget
+from ledgerflow.operators.joins import merge_by_key
+from ledgerflow.sinks import tables
 from ledgerflow.sinks.files import parse_save_mode, write_file
 from ledgerflow.sinks.tables import (
     append_table,
@@ -9,6 +13,7 @@ from ledgerflow.sinks.tables import (
     overwrite_table,
     read_keyed_table,
     register_table,
+    restore_table,
     upsert_table,
 )
 from ledgerflow.sources.files import read_format
@@ -17,7 +22,7 @@ SCHEMA = "k int, v string, seq int"
 
 
 def test_upsert_versions_and_restart(spark, tmp):
-    spark.sql("DROP TABLE IF EXISTS kv_table")
+    forget(spark, "kv_table")
     path = f"{tmp}/kv"
     first = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (None, "n", 0)], SCHEMA)
     upsert_table(spark, first, "kv_table", path, ["k"])
@@ -50,7 +55,7 @@ def test_upsert_rejects_bad_requests(spark, tmp):
 
 
 def test_upsert_casts_to_table_types(spark, tmp):
-    spark.sql("DROP TABLE IF EXISTS t_cast")
+    forget(spark, "t_cast")
     upsert_table(spark, spark.createDataFrame([(1, "a", 0)], SCHEMA), "t_cast", f"{tmp}/c", ["k"])
     src = spark.createDataFrame([(1, "b", "5", "extra")], "k long, v string, seq string, other string")
     out = upsert_table(spark, src, "t_cast", f"{tmp}/c", ["k"])
@@ -59,7 +64,7 @@ def test_upsert_casts_to_table_types(spark, tmp):
 
 
 def test_append_checks_schema(spark, tmp):
-    spark.sql("DROP TABLE IF EXISTS t_append")
+    forget(spark, "t_append")
     path = f"{tmp}/app"
     df = spark.createDataFrame([(1, "a", 0)], SCHEMA)
     append_table(spark, df, "t_append", path)
@@ -73,7 +78,7 @@ def test_append_checks_schema(spark, tmp):
 
 
 def test_register_keeps_existing_name_and_reads_partitions(spark, tmp):
-    spark.sql("DROP TABLE IF EXISTS t_reg")
+    forget(spark, "t_reg")
     df = spark.createDataFrame([(1, "a", 0), (2, "b", 1)], SCHEMA)
     df.write.partitionBy("seq").parquet(f"{tmp}/a")
     df.limit(1).write.parquet(f"{tmp}/b")
@@ -83,7 +88,7 @@ def test_register_keeps_existing_name_and_reads_partitions(spark, tmp):
 
 
 def test_overwrite_table_refreshes_name(spark, tmp):
-    spark.sql("DROP TABLE IF EXISTS t_over")
+    forget(spark, "t_over")
     overwrite_table(spark, spark.createDataFrame([(1, "a", 0)], SCHEMA), f"{tmp}/o", "t_over")
     assert spark.table("t_over").count() == 1
     overwrite_table(spark, spark.createDataFrame([(2, "b", 0), (3, "c", 0)], SCHEMA), f"{tmp}/o", "t_over")
@@ -107,8 +112,8 @@ def test_save_modes(spark, tmp):
 
 
 def test_tables_never_nest(spark, tmp):
-    spark.sql("DROP TABLE IF EXISTS t_outer")
-    spark.sql("DROP TABLE IF EXISTS t_inner")
+    forget(spark, "t_outer")
+    forget(spark, "t_inner")
     df = spark.createDataFrame([(1, "a", 0)], SCHEMA)
     upsert_table(spark, df, "t_outer", f"{tmp}/outer", ["k"])
     with pytest.raises(ValueError):
@@ -119,7 +124,7 @@ def test_tables_never_nest(spark, tmp):
 
 
 def test_read_older_versions(spark, tmp):
-    spark.sql("DROP TABLE IF EXISTS t_hist")
+    forget(spark, "t_hist")
     path = f"{tmp}/hist"
     spark.createDataFrame([(1, "a", 0)], SCHEMA).write.parquet(path)
     upsert_table(spark, spark.createDataFrame([(1, "b", 1)], SCHEMA), "t_hist", path, ["k"])
@@ -134,7 +139,7 @@ def test_read_older_versions(spark, tmp):
 def test_staged_source_gives_same_result_and_is_removed(spark, tmp):
     import os
 
-    spark.sql("DROP TABLE IF EXISTS t_stage")
+    forget(spark, "t_stage")
     path = f"{tmp}/stage"
     first = spark.createDataFrame([(1, "a", 0), (1, "a", 0), (2, "b", 0), (None, "n", 0)], SCHEMA)
     second = spark.createDataFrame([(1, "x", 1), (3, "c", 1), (None, "m", 1)], SCHEMA)
@@ -147,7 +152,7 @@ def test_staged_source_gives_same_result_and_is_removed(spark, tmp):
 def test_table_versions_listing(spark, tmp):
     from ledgerflow.sinks.tables import table_versions
 
-    spark.sql("DROP TABLE IF EXISTS t_list")
+    forget(spark, "t_list")
     path = f"{tmp}/list"
     spark.createDataFrame([(1, "a", 0)], SCHEMA).write.parquet(path)
     upsert_table(spark, spark.createDataFrame([(1, "b", 1)], SCHEMA), "t_list", path, ["k"], run_id="one")
@@ -158,7 +163,7 @@ def test_table_versions_listing(spark, tmp):
 
 def test_a_write_that_is_not_committed_is_an_error_and_keeps_the_old_rows(spark, tmp):
     path, key = f"{tmp}/uncommitted", "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    spark.sql("DROP TABLE IF EXISTS t_uncommitted")
+    forget(spark, "t_uncommitted")
     upsert_table(spark, spark.createDataFrame([(1, "a", 0)], SCHEMA), "t_uncommitted", path, ["k"])
     newer = spark.createDataFrame([(1, "b", 1)], SCHEMA)
     spark.conf.set(key, "false")
@@ -182,7 +187,7 @@ def test_all_write_modes_follow_each_other(spark, tmp):
         for found in (spark.table("default.T_Mixed"), read_keyed_table(spark, path), read_format(spark, path, "delta")):
             assert_same_rows(found, [(k, v, 0) for k, v in items])
 
-    spark.sql("DROP TABLE IF EXISTS t_mixed")
+    forget(spark, "t_mixed")
     upsert_table(spark, rows((1, "a")), "default.T_Mixed", path, ["k"])
     append_table(spark, rows((2, "b")), "default.T_Mixed", path)
     check((1, "a"), (2, "b"))
@@ -195,9 +200,95 @@ def test_all_write_modes_follow_each_other(spark, tmp):
 
 
 def test_a_managed_table_is_never_replaced(spark, tmp):
-    spark.sql("DROP TABLE IF EXISTS t_managed")
+    forget(spark, "t_managed")
     spark.range(3).write.saveAsTable("t_managed")
     with pytest.raises(ValueError):
         overwrite_table(spark, spark.range(1), f"{tmp}/m", "t_managed")
     assert spark.table("t_managed").count() == 3
     spark.sql("DROP TABLE t_managed")
+
+
+def test_an_append_that_is_repeated_replaces_its_own_rows(spark, tmp):
+    forget(spark, "t_runs")
+    path = f"{tmp}/runs"
+
+    def rows(*keys):
+        return spark.createDataFrame([(k, "a", 0) for k in keys], SCHEMA)
+
+    append_table(spark, rows(1), "t_runs", path)
+    for run, keys in (("007", (2, 2)), ("8", (3,)), ("007", (2, 2)), ("8", (4,))):
+        append_table(spark, rows(*keys), "t_runs", path, run_id=run)
+    expected = [(k, "a", 0) for k in (1, 2, 2, 4)]
+    assert_same_rows(spark.table("t_runs"), expected, ["k", "v", "seq"])
+    append_table(spark, rows(5), "t_runs", path)
+    upsert_table(spark, spark.createDataFrame([(2, "z", 1)], SCHEMA), "t_runs", path, ["k"])
+    expected = [(1, "a", 0), (2, "z", 1), (2, "z", 1), (4, "a", 0), (5, "a", 0)]
+    assert_same_rows(spark.table("t_runs"), expected, ["k", "v", "seq"])
+    assert_same_rows(read_keyed_table(spark, path), expected)
+
+
+def test_a_merge_shuffles_only_the_source_of_a_bucketed_table(spark, tmp):
+    forget(spark, "t_buckets")
+    path = f"{tmp}/buckets"
+    source = [spark.range(500).select(F.col("id").alias("k"), F.lit(i).alias("v")) for i in range(3)]
+    for i, rows in enumerate(source):
+        upsert_table(spark, rows.where(F.col("k") % (i + 1) == 0), "t_buckets", path, ["k"], buckets=8)
+    assert_same_rows(spark.table("t_buckets"), [(k, 2 if k % 3 == 0 else 1 if k % 2 == 0 else 0) for k in range(500)])
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = tables._bucketed_rows(spark, "t_buckets", inspect_table(spark, path))
+        merged = merge_by_key(stored, spark.read.parquet(inspect_table(spark, path).versions[0].path), ["k"])
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Bucketed: true") == 2 and plan.count("Exchange hashpartitioning") == 2
+    assert len([t for t in spark.catalog.listTables() if t.name.startswith("t_buckets__")]) == 1
+
+
+def test_restore_after_a_wrong_load(spark, tmp):
+    forget(spark, "t_undo")
+    path = f"{tmp}/undo"
+    first = spark.createDataFrame([(1, "a", 0), (1, "a", 0), (2, "b", 0)], SCHEMA)
+    overwrite_table(spark, first, path, "t_undo")
+    upsert_table(spark, spark.createDataFrame([(1, "wrong", 9), (3, "wrong", 9)], SCHEMA), "t_undo", path, ["k"])
+    with pytest.raises(FileNotFoundError):
+        restore_table(spark, path, 7, "t_undo")
+    restore_table(spark, path, 1, "t_undo")
+    for found in (spark.table("t_undo"), read_keyed_table(spark, path)):
+        assert_same_rows(found, first.collect())
+
+
+def test_partitioned_tables_keep_types_and_text(spark, tmp):
+    path = f"{tmp}/parts"
+    rows = spark.createDataFrame([(1, "007", 0), (2, None, 1), (3, " a/b", 2)], SCHEMA)
+    for found in (overwrite_table(spark, rows, path, partition="v"), append_table(spark, rows, None, path, partition="v")):
+        assert found.schema == rows.schema
+    assert_same_rows(read_keyed_table(spark, path), rows.collect() * 2)
+    with pytest.raises(ValueError, match="partitioned by v"):
+        append_table(spark, rows, None, path)
+    with pytest.raises(ValueError, match="can't be partitioned"):
+        overwrite_table(spark, rows, path, "t_parts", partition="v")
+
+
+def test_a_name_is_replaced_in_one_command(spark, tmp):
+    """Reads by name while the table is overwritten with other columns."""
+    forget(spark, "t_always")
+    overwrite_table(spark, spark.range(5), f"{tmp}/always", "t_always")
+    stop, faults = threading.Event(), []
+
+    def read():
+        while not stop.is_set():
+            try:
+                assert spark.catalog.tableExists("t_always")
+                spark.table("t_always").schema
+            except Exception as err:
+                faults.append(err)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for i in range(8):
+        overwrite_table(spark, spark.range(5).withColumn(f"c{i}", F.lit(i)), f"{tmp}/always", "t_always")
+    stop.set()
+    reader.join()
+    assert faults == [] and spark.table("t_always").columns == ["id", "c7"]
