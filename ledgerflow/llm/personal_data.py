@@ -50,16 +50,17 @@ _SPELLED_LOWER = re.compile(rf"(?:{_SPELLED})(?:[\s-]+(?:{_SPELLED})){{6}}")
 _SPELLED_PART = re.compile(rf"({_SPELLED}|plus)[\s-]*", re.IGNORECASE)
 _WORD = rf"(?:{_SPELLED})(?![^\W\d_])"
 _NUMBER_WORD = re.compile(
-    rf"(?<![^\W\d_])(?:({_SPELLED})(?![^\W\d_])(?:[\s-]+(?={_WORD}))?"
+    rf"(?<![^\W\d_])(?:({_SPELLED})(?![^\W\d_])(?:[\s-]++(?={_WORD}))?"
     # Sums like "plus 10 000 000" have fewer numerals than phone numbers.
-    rf"|(plus)[\s-]+(?=[ ().0-9-]*{_WORD}|(?:[ ().-]*[0-9]){{10}}))",
+    rf"|(plus)[\s-]++(?=[ ().0-9-]*+{_WORD}|(?:[ ().-]*+[0-9]){{10}}))",
     re.IGNORECASE,
 )
 _NUMBER_WORD_NEAR = re.compile(rf"(?:{_SPELLED})\W{{1,4}}(?:{_SPELLED}|dot|[0-9])|(?:[0-9]|dot|plus)\W{{0,4}}(?:{_SPELLED})|plus\W{{1,4}}[0-9]")
+# White space is taken from its start and never given back, so long runs of it cost no more than other text.
 _SIGN = re.compile(
-    r"\s*[\[({<]\s*(at|@|dot|\.)\s*[\])}>]\s*"
-    r"|(?<=[A-Za-z0-9])\s+(at)\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>]\s*)[A-Za-z0-9])"
-    r"|(?<=[A-Za-z0-9])\s+(dot)\s+(?=[A-Za-z0-9])",
+    r"(?:(?<!\s)\s++)?[\[({<]\s*+(at|@|dot|\.)\s*+[\])}>]\s*+"
+    r"|(?<=[A-Za-z0-9])\s++(at)\s++(?=[A-Za-z0-9-]++(?:\s++dot\s++|\s*+[\[({<]\s*+dot\s*+[\])}>]\s*+)[A-Za-z0-9])"
+    r"|(?<=[A-Za-z0-9])\s++(dot)\s++(?=[A-Za-z0-9])",
     re.IGNORECASE,
 )
 _BRACKETED = re.compile(r"[\[({<]\s*(?:[Aa][Tt]|@|[Dd][Oo][Tt]|\.)\s*[\])}>]")

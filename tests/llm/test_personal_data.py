@@ -4,6 +4,7 @@ All addresses and numbers are made up for the test.
 """
 
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -78,3 +79,11 @@ def test_masking_and_odd_rows(spark):
     assert masked.columns == frame.columns
     assert sorted(r.text or "" for r in masked.collect())[-2:] == ["é [EMAIL], [CARD]"] * 2
     assert pd.find_personal_data(frame.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("text", ["plus{} plus 7", " dot{}", "a [{}at", "one{}two", "+1{}+1"])
+@pytest.mark.parametrize("filler", ["-", " "])
+def test_long_runs_of_signs_take_no_longer_than_other_text(text, filler):
+    start = time.perf_counter()
+    pd.find_spans(text.format(filler * 200_000))
+    assert time.perf_counter() - start < 1
