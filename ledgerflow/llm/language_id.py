@@ -28,6 +28,7 @@ from ledgerflow.llm.staging import text_groups
 DIMENSIONS = 1024
 SEED = 17
 PIECE = 1_000_000
+CELLS = 1 << 24
 UNKNOWN = "und"
 _SPACE = 32
 
@@ -68,12 +69,23 @@ def bundle(texts: list[str], owners: np.ndarray, count: int, dimensions: int) ->
     grams, gram = _distinct(((code[:-2].astype(np.int64) * n + code[1:-1]) * n + code[2:])[whole])
     if not len(grams):
         return np.zeros((count, dimensions), np.float32)
-    counts = np.bincount(np.asarray(owners)[text[:-2][whole]] * len(grams) + gram, minlength=count * len(grams))
+    if count * len(grams) > CELLS and len(texts) > 1:
+        # Short texts with many different letters share few trigrams: a table of all of them would be nearly empty.
+        total, half = np.zeros((count, dimensions), np.float32), len(texts) // 2
+        for part in (slice(half), slice(half, None)):
+            own, place = np.unique(owners[part], return_inverse=True)
+            total[own] += bundle(texts[part], place, len(own), dimensions)
+        return total
+    counts = np.bincount(np.asarray(owners)[text[:-2][whole]] * len(grams) + gram, minlength=count * len(grams)).reshape(count, -1)
     vectors = np.stack([_character_vector(int(c), dimensions) for c in characters])
-    bound = np.roll(vectors, 2, 1)[grams // (n * n)]
-    bound *= np.roll(vectors, 1, 1)[grams // n % n]
-    bound *= vectors[grams % n]
-    return counts.reshape(count, -1).astype(np.float32) @ bound.astype(np.float32)
+    total = np.zeros((count, dimensions), np.float32)
+    for start in range(0, len(grams), CELLS // dimensions):
+        part = slice(start, start + CELLS // dimensions)
+        bound = np.roll(vectors, 2, 1)[grams[part] // (n * n)]
+        bound *= np.roll(vectors, 1, 1)[grams[part] // n % n]
+        bound *= vectors[grams[part] % n]
+        total += counts[:, part].astype(np.float32) @ bound.astype(np.float32)
+    return total
 
 
 def _profiles(texts: list[str | None], owners: np.ndarray, count: int, dimensions: int) -> np.ndarray:
