@@ -5,10 +5,8 @@ candidates sorted by that component. A query reads each list from its better
 end, a few more entries each round, and scores every candidate it meets. What
 no list has shown yet can score at most the sum of the query's components times
 the values last read, so a query stops as soon as that bound is below its kth
-best score. Where the lists have given an eighth as many entries as there are rows
-and the bound still stands, reading on saves nothing: such queries score the block
-together, in one matrix product. Each block returns its own k best and the best
-of those win.
+best score, or at the latest when the lists have shown every row. Each block returns
+its own k best and the best of those win.
 """
 
 from __future__ import annotations
@@ -23,8 +21,6 @@ from ledgerflow.llm.staging import stage
 BLOCK = 16384
 CHUNK = 2048
 FIRST_DEPTH = 8
-READ_SHARE = 8
-TILE = 128
 _EXACT = 2**53
 
 
@@ -42,27 +38,35 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))
 
 
-def threshold_search(ids: np.ndarray, rows: np.ndarray, query: np.ndarray, own: int, k: int, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
-    """Places and scores of a query's k best rows, best first; None if the lists don't settle it.
+def threshold_search(ids: np.ndarray, rows: np.ndarray, query: np.ndarray, own: int, k: int, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and scores of a query's k best rows, best first.
 
     ``lists[d]`` holds the places of all rows by rising component ``d``.
     """
     used = np.flatnonzero(query)
     weights = query[used]
+    lists = lists[used]
     # Each list is read from the end that scores higher for the query's sign.
-    ends = np.where(weights > 0, len(rows) - 1, 0)
-    steps = np.where(weights > 0, -1, 1)
-    depth = FIRST_DEPTH
-    while 0 < depth * len(used) <= len(rows) // READ_SHARE:
-        met = np.unique(lists[used[:, None], ends[:, None] + steps[:, None] * np.arange(depth)])
-        met = met[ids[met] != own]
-        scores = rows[met] @ query
-        best = _best(ids[met], scores, k)
-        last = rows[lists[used, ends + steps * (depth - 1)], used]
-        if len(best) == k and last @ weights < scores[best[-1]]:
-            return met[best], scores[best]
-        depth *= 4
-    return None
+    falling = weights > 0
+    open_rows = ids != own
+    places, scores = np.empty(0, np.int64), np.empty(0, rows.dtype)
+    read, depth = 0, FIRST_DEPTH
+    while True:
+        depth = min(depth, len(rows))
+        shown = np.zeros(len(rows), bool)
+        shown[lists[falling, len(rows) - depth : len(rows) - read]] = True
+        shown[lists[~falling, read:depth]] = True
+        if depth == len(rows):
+            shown[:] = True
+        new = np.flatnonzero(shown & open_rows)
+        open_rows[new] = False
+        places, scores = np.concatenate([places, new]), np.concatenate([scores, rows[new] @ query])
+        best = _best(ids[places], scores, k)
+        places, scores = places[best], scores[best]
+        last = rows[np.where(falling, lists[:, len(rows) - depth], lists[:, depth - 1]), used]
+        if depth == len(rows) or len(places) == k and last @ weights < scores[-1]:
+            return places, scores
+        read, depth = depth, depth * 2
 
 
 def _search_cell(cell: pa.Table, k: int) -> pa.Table:
@@ -75,19 +79,9 @@ def _search_cell(cell: pa.Table, k: int) -> pa.Table:
     held, held_ids = rows[~asks], ids[~asks]
     lists = np.argsort(held, axis=0, kind="stable").T.copy()
     found = []
-    if len(held):
-        open_queries = []
-        for own, query in zip(ids[asks], rows[asks], strict=True):
-            if settled := threshold_search(held_ids, held, query, own, k, lists):
-                found.append((np.full(len(settled[0]), own), held_ids[settled[0]], settled[1].astype(np.int64)))
-            else:
-                open_queries.append((own, query))
-        for start in range(0, len(open_queries), TILE):
-            owners, queries = zip(*open_queries[start : start + TILE], strict=True)
-            for own, scores in zip(owners, np.stack(queries) @ held.T, strict=True):
-                best = _best(held_ids, scores, k + 1)
-                best = best[held_ids[best] != own][:k]
-                found.append((np.full(len(best), own), held_ids[best], scores[best].astype(np.int64)))
+    for own, query in zip(ids[asks], rows[asks], strict=True) if len(held) else ():
+        places, scores = threshold_search(held_ids, held, query, own, k, lists)
+        found.append((np.full(len(places), own), held_ids[places], scores.astype(np.int64)))
     columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.empty(0, np.int64)] * 3
     return pa.table(dict(zip(("query_id", "id", "score"), map(pa.array, columns), strict=True)))
 

@@ -51,3 +51,22 @@ def test_odd_rows(spark):
     found = {tuple(r) for r in vs.top_k(frame, F.col("id") % 3 == 0).collect()}
     assert found == {(0, 1, 15, -128), (15, 1, 0, -128)}
     assert vs.top_k(frame.limit(0), F.col("id") % 3 == 0).collect() == []
+
+
+def test_the_bound_ends_every_search():
+    """In tables large enough for it, no query needs to be scored against all rows."""
+    rng = np.random.default_rng(5)
+    rows = rng.normal(0, 60, (4000, 8)).round()
+    lists, scored = np.argsort(rows, axis=0).T, []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            scored.append(len(self))
+            return np.asarray(self) @ other
+
+    for own in range(0, 4000, 200):
+        scored.clear()
+        places, scores = vs.threshold_search(np.arange(4000), rows.view(Counted), rows[own], own, 5, lists)
+        every = rows @ rows[own]
+        every[own] = -np.inf
+        assert scores.tolist() == np.sort(every)[:-6:-1].tolist() and sum(scored) < 3999
