@@ -22,17 +22,17 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType
 
 from ledgerflow.llm.staging import text_groups
 
-KEPT_LETTERS = 20_000_000
+KEPT_LETTERS = 2_000_000
+ID = "<u4"
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -47,10 +47,10 @@ class BytePairs:
         if model["type"] != "BPE" or not self.end:
             raise ValueError("the vocabulary must be of byte pairs and mark the ends of words")
         tokenizer = Tokenizer.from_str(vocabulary)
-        self.normalizer, self.pre_tokenizer, self.decoder = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.decoder
+        self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         ids = model["vocab"]
         added = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-        self.special = {text: np.int32(i).tobytes() for text, i in added.items()}
+        self.special = {text: np.array(i, ID).tobytes() for text, i in added.items()}
         self.special_pattern = re.compile("(" + ("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)") + ")")
         self.names = {i: text for text, i in (ids | added).items()}
 
@@ -163,12 +163,12 @@ class BytePairs:
         new = [c for c in chunks if c not in self.kept]
         cut = [[w for w, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(c))] for c in new]
         words = list({w for found in cut for w in found}.difference(self.kept_words))
-        self.kept_words |= {w: np.array(t, np.int32).tobytes() for w, t in zip(words, self.encode_words(words), strict=True)}
+        self.kept_words |= {w: np.array(t, ID).tobytes() for w, t in zip(words, self.encode_words(words), strict=True)}
         self.kept |= {chunk: b"".join([self.kept_words[w] for w in found]) for chunk, found in zip(new, cut, strict=True)}
         self.kept_letters += sum(map(len, new))
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The token ids of each text."""
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The token ids of each text, as little-endian 32-bit numbers."""
         cut: list[list[str | bytes]] = []
         for text in texts:
             chunks: list[str | bytes] = []
@@ -177,12 +177,7 @@ class BytePairs:
                 chunks += [self.special[piece]] if i % 2 else piece.split(" ")
             cut.append(chunks)
         self._learn({c for chunks in cut for c in chunks if isinstance(c, str)})
-        return [np.frombuffer(b"".join([self.kept[c] if isinstance(c, str) else c for c in chunks]), np.int32) for chunks in cut]
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids, special ones included, by the file's decoder, or else joined by spaces."""
-        tokens = [self.names[i] for i in ids]
-        return self.decoder.decode(tokens) if self.decoder else " ".join(tokens)
+        return [b"".join([self.kept[c] if isinstance(c, str) else c for c in chunks]) for chunks in cut]
 
 
 @lru_cache(2)
@@ -191,34 +186,49 @@ def _vocabulary(text: str) -> BytePairs:
 
 
 def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Replace ``text`` by its token ``ids``. ``vocabulary`` is the text of a vocabulary file.
+    """Replace ``text`` by its token ``ids``, packed as little-endian 32-bit numbers.
 
-    Other columns stay, but for one named ``ids``.
+    ``vocabulary`` is the text of a vocabulary file. Other columns stay, but for one named ``ids``.
     """
     kept = documents.drop("ids")
-    schema = kept.drop("text").schema.add("ids", ArrayType(IntegerType()))
+    schema = kept.drop("text").schema.add("ids", "binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _vocabulary(vocabulary)
         for batch in batches:
             for part, texts in text_groups(batch, "text"):
-                found = pairs.encode(texts)
-                starts = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 columns = [part.column(c) for c in part.schema.names if c != "text"]
-                yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(starts, np.concatenate(found))], schema.names)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(pairs.encode(texts), pa.binary())], schema.names)
 
     return kept.mapInArrow(encode, schema)
 
 
+@lru_cache(2)
+def _decoder(vocabulary: str) -> Callable[[bytes | None], str]:
+    """Turns packed ids into text by the file's decoder, or else joins the tokens by spaces."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+    names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+    join = tokenizer.decoder.decode if tokenizer.decoder else " ".join
+    return lambda ids: join([names[i] for i in np.frombuffer(ids or b"", ID).tolist()])
+
+
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """Add the ``text`` that the token ``ids`` stand for; a column of that name is replaced. NULL ids give an empty text."""
+    """Add the ``text`` that packed token ``ids`` stand for, special tokens included.
+
+    A column of that name is replaced. NULL ids give an empty text.
+    """
     kept = encoded.drop("text")
     schema = encoded.drop("text").schema.add("text", "string")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _vocabulary(vocabulary)
+        text = _decoder(vocabulary)
         for batch in batches:
-            texts = [pairs.decode(ids.as_py() or []) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema.names)
+            # Cut into pieces, as texts take more room than their ids.
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                texts = pa.array([text(ids.as_py()) for ids in part.column("ids")], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], schema.names)
 
     return kept.mapInArrow(decode, schema)

@@ -9,8 +9,6 @@ from __future__ import annotations
 import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,12 +122,6 @@ def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.with_rates(classified, mixing.fit_rates(classified, model, {"sound": 0.9, "poor": 0.08, "toxic": 0.02}))
 
 
-@F.arrow_udf("string")
-def _ids_digest(ids: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids as little-endian 32-bit numbers."""
-    return pa.array([hashlib.sha256(np.asarray(i.values, "<u4").tobytes()).hexdigest() for i in ids], pa.string())
-
-
 def document_byte_pairs(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """How many byte-pair tokens every document has, with digests of their ids and of the text decoded from them.
 
@@ -139,7 +131,7 @@ def document_byte_pairs(spark: SparkSession, folder: str, vocabulary: str | None
         pairs = file.read()
     encoded = byte_pairs.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), pairs)
     return byte_pairs.decode_ids(encoded, pairs).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_digest("ids").alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
 
 

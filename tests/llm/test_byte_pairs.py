@@ -31,7 +31,7 @@ def test_same_ids_and_text_as_the_library(spark, vocabulary):
     library = Tokenizer.from_str(vocabulary)
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
-        assert (found[i].ids, found[i].text) == (ids, library.decode(ids, skip_special_tokens=False))
+        assert (np.frombuffer(found[i].ids, "<u4").tolist(), found[i].text) == (ids, library.decode(ids, skip_special_tokens=False))
     assert encode_texts(frame.limit(0), vocabulary).collect() == []
 
 
@@ -50,5 +50,5 @@ def test_the_check_fails_exactly_where_the_guess_differs_from_merging(vocabulary
 def test_forgets_older_words_without_changing_results(vocabulary, monkeypatch):
     monkeypatch.setattr("ledgerflow.llm.byte_pairs.KEPT_LETTERS", 50)
     pairs, texts = BytePairs(vocabulary), random_texts(60)
-    alone = [BytePairs.encode(pairs, [t])[0].tolist() for t in texts]
-    assert [e.tolist() for e in pairs.encode(texts)] == alone and len(pairs.kept) < 300
+    alone = [BytePairs.encode(pairs, [t])[0] for t in texts]
+    assert pairs.encode(texts) == alone and len(pairs.kept) < 300
