@@ -3,10 +3,16 @@
 Each stage takes (session, documents, folder of the companion tables) and returns
 the documents that stay. ``run`` writes every stage's result to shared storage
 and reads it again, so a lost executor never costs more than one stage.
+
+Further columns of the documents stay as they are, whatever their names. Only one
+named ``rate`` is called ``given_rate`` in the mix. NULL and empty texts stay, and an
+empty table gives an empty mix.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +22,17 @@ from ledgerflow.llm.staging import stage
 TARGETS = {"sound": 0.95, "poor": 0.05}
 
 
+def _beside(docs: DataFrame, names: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A step's result, with the documents' own columns of these names set aside while it uses them."""
+    aside = {name: f"_own_{name}" for name in names if name in docs.columns}
+    found = step(docs.withColumnsRenamed(aside)).drop(*aside)
+    return found.withColumnsRenamed({own: name for name, own in aside.items()})
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are likelier harmless than toxic."""
     model = queries.severity_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.grade_severity(docs, model).where("NOT toxic").select(docs.columns)
+    return _beside(docs, ["severity", "toxic"], lambda d: toxicity.grade_severity(d, model).where("NOT toxic")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,11 +40,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Rows are told apart by their place in the order of ids, so different texts that share an id both stay.
     """
+
+    def one_of_each(ordered: DataFrame) -> DataFrame:
+        placed = stage(ordered.withColumn("place", F.monotonically_increasing_id()))
+        groups = near_duplicates.near_duplicates(placed.select(F.col("place").alias("doc_id"), "text"))
+        return placed.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias("place")), "place", "left_semi")
+
     ordered = docs.where("doc_id IS NOT NULL").orderBy("doc_id", F.xxhash64("text"))
-    placed = stage(ordered.withColumn("place", F.monotonically_increasing_id()))
-    groups = near_duplicates.near_duplicates(placed.select(F.col("place").alias("doc_id"), "text"))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("place"))
-    return placed.join(kept, "place", "left_semi").select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    return _beside(ordered, ["place"], one_of_each).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,9 +64,13 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Documents with the ``rate`` to read them at, so that 95% of tokens are sound text; those at rate 0 go."""
     domain = F.when(F.col("quality") == 1, "sound").when(F.col("quality") == 0, "poor")
     model = mixing.fit_domains(docs, spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", domain.alias("domain")))
-    classified = stage(mixing.classify_domains(docs, model))
-    steps = mixing.fit_rates(classified, model, {d: w for d, w in TARGETS.items() if d in model.domains})
-    return mixing.with_rates(classified, steps).where("rate > 0").drop("posteriors")
+
+    def mixed(plain: DataFrame) -> DataFrame:
+        classified = stage(mixing.classify_domains(plain, model))
+        steps = mixing.fit_rates(classified, model, {d: w for d, w in TARGETS.items() if d in model.domains})
+        return mixing.with_rates(classified, steps).where("rate > 0").drop("posteriors")
+
+    return _beside(docs.withColumnRenamed("rate", "given_rate"), ["posteriors", "tokens"], mixed)
 
 
 STAGES = [
