@@ -295,10 +295,13 @@ def with_revisits(payloads: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """
     payloads = payloads.select("id", "target_uri", F.coalesce("payload", F.lit(b"")).alias("payload"))
     payloads = payloads.withColumns({"payload_digest": F.sha1("payload"), "payload_bytes": F.octet_length("payload").cast("long")})
+    small, large = payloads.where(F.col("payload_bytes") < least_bytes), payloads.where(F.col("payload_bytes") >= least_bytes)
+    # Grouping by the digest's hash too makes the join shuffle both inputs, and only then can
+    # adaptive execution split a payload that many rows share over several tasks.
+    kept = large.groupBy("payload_digest", F.xxhash64("payload_digest").alias("_hash")).agg(F.max("id").alias("kept"), F.count("*").alias("rows"))
     # Only payloads that repeat need a partner; the rest go through the join unmatched.
-    kept = payloads.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest").agg(F.max("id").alias("kept"), F.count("*").alias("rows"))
-    joined = payloads.join(kept.where("rows > 1").drop("rows"), "payload_digest", "left")
-    revisit = F.col("kept").isNotNull() & ~F.col("id").eqNullSafe(F.col("kept")) & (F.col("payload_bytes") >= least_bytes)
+    joined = large.join(kept.where("rows > 1").select("payload_digest", "kept"), "payload_digest", "left").unionByName(small, allowMissingColumns=True)
+    revisit = F.col("kept").isNotNull() & ~F.col("id").eqNullSafe(F.col("kept"))
     return joined.select(
         F.concat(F.lit("urn:record:"), "id").alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),

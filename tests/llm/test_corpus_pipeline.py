@@ -15,7 +15,7 @@ def test_different_texts_under_one_id_both_stay(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, first), (1, first), (2, second)]
 
 
-OWN = {"place": "here", "toxic": "mine", "severity": 7, "tokens": "few", "rate": "daily", "posteriors": 1}
+OWN = {"place": "here", "text_hash": "none", "toxic": "mine", "severity": 7, "tokens": "few", "rate": "daily", "posteriors": 1}
 
 
 def _corpus(spark, folder):

@@ -31,6 +31,28 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp):
     assert spark.read.format("warc").load(f"{tmp}/none").collect() == []
 
 
+def test_a_payload_of_many_pages_is_split(spark):
+    session = spark.newSession()
+    for key, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.autoBroadcastJoinThreshold": "-1",
+        "adaptive.skewJoin.skewedPartitionFactor": "2",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "adaptive.advisoryPartitionSizeInBytes": "1k",
+        "adaptive.coalescePartitions.enabled": "false",
+        "shuffle.partitions": "16",
+    }.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    shared = F.when(F.col("id") % 3 == 0, "same").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
+    pages = session.range(0, 9000, 1, 8).select("id", F.lit("u").alias("target_uri"), F.repeat(shared, 300).cast("binary").alias("payload"))
+    records = warc.with_revisits(pages)
+    found = records.collect()
+    assert len(found) == 9000
+    assert {r.refers_to for r in found if r.record_type == "revisit"} == {"urn:record:8997"}
+    assert sum(r.record_type == "revisit" for r in found) == 2999
+    assert "SortMergeJoin(skew=true)" in records._jdf.queryExecution().executedPlan().toString()
+
+
 def record(kind, payload, number=1):
     return warc.encode_record({"record_id": f"urn:x:{number}", "record_type": kind, "payload": payload, "target_uri": "u"})
 
