@@ -38,16 +38,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies. Rows without an id all stay.
 
-    Rows are told apart by their place in the order of ids, so different texts that share an id both stay.
+    Rows are told apart by their place in the staged table, so different texts that share an
+    id both stay. Only places, ids and hashes are grouped; the texts move once, to the last join.
     """
 
-    def one_of_each(ordered: DataFrame) -> DataFrame:
-        placed = stage(ordered.withColumn("place", F.monotonically_increasing_id()))
+    def one_of_each(plain: DataFrame) -> DataFrame:
+        placed = stage(plain.withColumns({"place": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")}))
         groups = near_duplicates.near_duplicates(placed.select(F.col("place").alias("doc_id"), "text"))
-        return placed.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias("place")), "place", "left_semi")
+        ranked = placed.select("place", F.struct("doc_id", "text_hash", "place").alias("rank"))
+        members = groups.select(F.col("doc_id").alias("place"), "component_id").join(ranked, "place")
+        first = members.groupBy("component_id").agg(F.min("rank").alias("rank")).select("rank.place")
+        return placed.join(first, "place", "left_semi")
 
-    ordered = docs.where("doc_id IS NOT NULL").orderBy("doc_id", F.xxhash64("text"))
-    return _beside(ordered, ["place"], one_of_each).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    known = docs.where("doc_id IS NOT NULL")
+    return _beside(known, ["place", "text_hash"], one_of_each).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
