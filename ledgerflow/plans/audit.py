@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,12 +114,12 @@ def total_violations(
     labels = [total_label, *part_labels]
     names = {lab: TOTAL_COLUMNS.get(lab, lab.replace(" ", "_")) for lab in labels}
     cells = lines.groupBy(*keys).agg(*pivot_columns(category, lenient_int(value), names))
-    parts = [F.col(names[p]).cast("bigint") for p in part_labels]
-    total = F.col(names[total_label]).cast("bigint")
-    summed = parts[0]
-    for p in parts[1:]:
-        summed = summed + p
-    return cells.filter(total != summed)
+    return cells.filter(differs_from_parts(*map(F.col, names.values())))
+
+
+def differs_from_parts(total: Column, *parts: Column) -> Column:
+    """Whether a total differs from its parts, summed as 64-bit integers; NULL if any of them is."""
+    return total.cast("bigint") != reduce(Column.__add__, [part.cast("bigint") for part in parts])
 
 
 def yearly_violations(padron: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from ledgerflow.functions.text import normalized_label, normalized_name
 from ledgerflow.operators.history import validity_intervals
 from ledgerflow.operators.keys import pick_per_key
 from ledgerflow.operators.ranking import rank_desc, top_k
-from ledgerflow.plans.audit import TOTAL_COLUMNS
+from ledgerflow.plans.audit import TOTAL_COLUMNS, differs_from_parts
 from ledgerflow.sources.tables import CATEGORIES, PADRON_KEY, is_yearly_file, yearly_file_name
 
 LINE_KEY = ("yr", "provincia", "municipio", "sexo")
@@ -582,27 +582,37 @@ def revised_violations(lines: DataFrame) -> DataFrame:
     even if unreadable, where that has a line for it, else the first one. Rows carry the
     revised counts. One aggregation, so the order in which lines arrive does not matter.
     """
+    return judge_revisions(lines.groupBy("yr", "provincia", "municipio").agg(*revision_cells()))
+
+
+def revision_cells() -> list[Column]:
+    """A group's first and new counts and whether it has new ones. All are maxima, so they only grow with more lines."""
     revision = F.col("fichero") == F.concat(F.lit("poblacion"), F.col("yr").cast("string"), F.lit("_r1.csv"))
     value, cells = lenient_int("total"), []
     for c, name in TOTAL_COLUMNS.items():
         cells += [
             F.max(F.when(is_yearly_file() & (F.col("sexo") == c), value)).alias(f"_first_{name}"),
             F.max(F.when(revision & (F.col("sexo") == c), value)).alias(f"_new_{name}"),
-            F.count_if(revision & (F.col("sexo") == c)).alias(f"_lines_{name}"),
+            F.max(F.coalesce(revision & (F.col("sexo") == c), F.lit(False))).alias(f"_given_{name}"),
         ]
-    names = list(TOTAL_COLUMNS.values())
-    groups = lines.filter(is_yearly_file() | revision).groupBy("yr", "provincia", "municipio").agg(*cells)
-    revised = groups.select(
-        "*", *[F.when(F.col(f"_lines_{n}") > 0, F.col(f"_new_{n}")).otherwise(F.col(f"_first_{n}")).alias(n) for n in names]
-    )
+    return cells
+
+
+def _revised_counts() -> dict[str, Column]:
+    return {n: F.when(F.col(f"_given_{n}"), F.col(f"_new_{n}")).otherwise(F.col(f"_first_{n}")) for n in TOTAL_COLUMNS.values()}
+
+
+def revision_status() -> Column:
+    """What the revision did to a group with ``revision_cells``; NULL if neither its first nor its revised counts are in violation."""
+    before = F.coalesce(differs_from_parts(*[F.col(f"_first_{n}") for n in TOTAL_COLUMNS.values()]), F.lit(False))
+    after = F.coalesce(differs_from_parts(*_revised_counts().values()), F.lit(False))
+    return F.when(before & after, "open").when(before, "closed").when(after, "raised")
 
-    def wrong(prefix: str) -> Column:
-        total, *parts = [F.col(prefix + n).cast("bigint") for n in names]
-        return F.coalesce(total != parts[0] + parts[1], F.lit(False))
 
-    before, after = wrong("_first_"), wrong("")
-    status = F.when(before & after, "open").when(before, "closed").when(after, "raised")
-    return revised.select("yr", "provincia", "municipio", *names, status.alias("status")).filter("status IS NOT NULL")
+def judge_revisions(groups: DataFrame) -> DataFrame:
+    """The groups with ``revision_cells`` that have a ``revision_status``, with their revised counts."""
+    counts = [count.alias(name) for name, count in _revised_counts().items()]
+    return groups.select("yr", "provincia", "municipio", *counts, revision_status().alias("status")).filter("status IS NOT NULL")
 
 
 def current_points(deliveries: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ checkpoint folder, so a restart neither loses nor repeats files:
 * ``start_tag_filter`` keeps the tagged per-sex lines.
 * ``start_upsert`` keeps every line; ``read_current`` gives the latest one of each key,
   whatever the order in which files were picked up.
-* ``start_total_check`` keeps the counts of every file; ``read_violations`` compares each
-  file's totals with the sum of their parts, also when its lines came in several batches.
+* ``start_total_check`` compares each file's totals with the sum of their parts, also when its
+  lines come in several batches, and ``start_revised_check`` does so before and after a year's
+  revision. Counts stay in Spark's state store and only what is wrong is written, so
+  ``read_violations`` and ``read_revised_violations`` read little.
 * ``start_current_points`` keeps the latest value of every series point in Spark's state
   store and appends what each batch changes; ``read_current_points`` reads the values.
 
-The first three append through Spark's file sink, which commits each micro-batch exactly
+The first two append through Spark's file sink, which commits each micro-batch exactly
 once. The sink recognises its batches by number, so every checkpoint writes to a
 folder of its own under the job's output folder, and ``read_appended`` reads them all.
 """
@@ -21,20 +23,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.functions.parsing import lenient_int
 from ledgerflow.operators.fields import add_fields
 from ledgerflow.operators.joins import any_null
 from ledgerflow.operators.keys import dedup_by_key
-from ledgerflow.plans.audit import total_violations
-from ledgerflow.plans.reports import current_points, merge_points, revised_violations
-from ledgerflow.sinks.tables import append_table, child_folders, folder_id, read_keyed_table
+from ledgerflow.operators.pivot import pivot_columns
+from ledgerflow.plans.audit import TOTAL_COLUMNS, differs_from_parts
+from ledgerflow.plans.reports import current_points, judge_revisions, merge_points, revision_cells, revision_status
+from ledgerflow.sinks.tables import append_table, child_folders, folder_id, inspect_table, read_keyed_table
 
 _COUNTS = {"fichero": "string", "yr": "int", "provincia": "string", "municipio": "string", "sexo": "string", "total": "string"}
 LINE_KEY = ("yr", "provincia", "municipio", "sexo")
+YEAR_GROUP = ("yr", "provincia", "municipio")
+FILE_GROUP = ("fichero", *YEAR_GROUP)
 
 
 def read_landing(
@@ -125,10 +131,39 @@ def read_current(
     return latest_lines(read_appended(spark, out_dir, schema), keys, order)
 
 
-def file_violations(lines: DataFrame) -> DataFrame:
-    """Total-versus-parts violations of each file, checked file by file."""
-    found = total_violations(lines, keys=("fichero", "yr", "provincia", "municipio"))
-    return found.select("fichero", "yr", "provincia", "municipio", "Ambos_sexos", "Hombres", "Mujeres")
+def _start_check(
+    lines: DataFrame, keys: Sequence[str], cells: Sequence[Column], wrong: Column, out_dir: str, checkpoint: str, trigger: str
+) -> StreamingQuery:
+    """Keep the ``cells`` of every group in the state store, and append those of ``wrong`` groups under ``out_dir``.
+
+    Cells are maxima, so the largest ones stored of a group are its latest. A group that gets
+    lines in a later batch too is appended even if nothing is wrong, since it may have been before.
+    """
+    owner = folder_id(lines.sparkSession, checkpoint)
+    lines = lines.withColumn("_batch_time", F.current_timestamp())  # the same throughout a batch
+    groups = lines.groupBy(*keys).agg(*cells, (F.min("_batch_time") < F.max("_batch_time")).alias("_again"))
+
+    def keep(changed: DataFrame, batch: int) -> None:
+        found = changed.where(F.col("_again") | F.coalesce(wrong, F.lit(False))).drop("_again")
+        append_table(changed.sparkSession, found, None, out_dir, run_id=f"{owner}-{batch}")
+
+    return _start(groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(keep), trigger, None)
+
+
+def _read_check(spark: SparkSession, out_dir: str, keys: Sequence[str], cells: Sequence[Column]) -> DataFrame:
+    """The latest cells of every group stored by ``_start_check``; no rows before the first batch."""
+    if inspect_table(spark, out_dir).current_path is None:
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _COUNTS.items())).groupBy(*keys).agg(*cells)
+    stored = read_keyed_table(spark, out_dir)
+    return stored.groupBy(*keys).agg(*[F.max(c).alias(c) for c in stored.columns if c not in keys])
+
+
+def _file_cells() -> list[Column]:
+    return pivot_columns("sexo", lenient_int("total"), TOTAL_COLUMNS)
+
+
+def _file_is_wrong() -> Column:
+    return differs_from_parts(*map(F.col, TOTAL_COLUMNS.values()))
 
 
 def start_total_check(
@@ -140,22 +175,39 @@ def start_total_check(
     trigger: str = "available_now",
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Append the counts of every landed file under ``out_dir``, from where ``read_violations`` checks them."""
-    return _append(read_landing(spark, landing, schema, max_files).select(*_COUNTS), out_dir, checkpoint, trigger)
-
+    """Check the totals of every landed file against their parts; ``read_violations`` reads what is found.
 
-def _read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, out_dir, ", ".join(f"{c} {t}" for c, t in _COUNTS.items()))
+    All lines of a file must land in the same stream, in any number of parts.
+    """
+    lines = read_landing(spark, landing, schema, max_files).select(*_COUNTS)
+    return _start_check(lines, FILE_GROUP, _file_cells(), _file_is_wrong(), out_dir, checkpoint, trigger)
 
 
 def read_violations(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The total-versus-parts violations of all files landed so far."""
-    return file_violations(_read_counts(spark, out_dir))
+    """The total-versus-parts violations of all files landed so far, each file checked on its own lines."""
+    return _read_check(spark, out_dir, FILE_GROUP, _file_cells()).filter(_file_is_wrong())
+
+
+def start_revised_check(
+    spark: SparkSession,
+    landing: str,
+    schema: T.StructType | str,
+    out_dir: str,
+    checkpoint: str,
+    trigger: str = "available_now",
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Check every year's totals before and after its revision; ``read_revised_violations`` reads what is found.
+
+    A year's file and its revision must land in the same stream, in any order.
+    """
+    lines = read_landing(spark, landing, schema, max_files).select(*_COUNTS)
+    return _start_check(lines, YEAR_GROUP, revision_cells(), revision_status().isNotNull(), out_dir, checkpoint, trigger)
 
 
 def read_revised_violations(spark: SparkSession, out_dir: str) -> DataFrame:
     """Which violations the revisions landed so far have closed, raised or left open."""
-    return revised_violations(_read_counts(spark, out_dir))
+    return judge_revisions(_read_check(spark, out_dir, YEAR_GROUP, revision_cells()))
 
 
 def start_current_points(

@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
+from ledgerflow.sinks.tables import read_keyed_table
 from ledgerflow.streaming import jobs
 
 TAGGED = "yr int, provincia string, municipio string, sexo string, total string, fichero string, domain string"
@@ -93,3 +94,22 @@ def test_total_check_of_a_file_in_two_batches(spark, tmp_path):
     _land(spark, f"{base}/landing", "part2", FILE_A[1:])
     jobs.start_total_check(spark, f"{base}/landing/*", schema, f"{base}/out", f"{base}/ck", max_files=1).awaitTermination()
     assert [(r.municipio, r.Ambos_sexos) for r in jobs.read_violations(spark, f"{base}/out").collect()] == [("M", 30)]
+
+
+def test_checks_store_only_what_is_or_was_wrong(spark, tmp_path):
+    base = str(tmp_path)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    # Made-up counts: 500 municipalities add up, and M does not until its revision lands.
+    sound = [(2024, "P", f"M{i}", sex, total) for i in range(500) for sex, total in (("Ambos sexos", "3"), ("Hombres", "1"), ("Mujeres", "2"))]
+    _land(spark, f"{base}/landing", "a", FILE_A + _rows("poblacion2024.csv", "2025-01-10 00:00:00", sound))
+    found = []
+    for name, rows in (("b", FILE_B), ("c", []), ("d", _rows("poblacion2024_r1.csv", "2025-06-01 00:00:00", [(2024, "P", "M7", "Hombres", "5")]))):
+        for start, out in ((jobs.start_total_check, "files"), (jobs.start_revised_check, "years")):
+            start(spark, f"{base}/landing/*", schema, f"{base}/{out}", f"{base}/ck-{out}").awaitTermination()
+        found.append({(r.municipio, r.Mujeres, r.status) for r in jobs.read_revised_violations(spark, f"{base}/years").collect()})
+        _land(spark, f"{base}/landing", name, rows)
+    jobs.start_revised_check(spark, f"{base}/landing/*", schema, f"{base}/years", f"{base}/ck-years").awaitTermination()
+    found.append({(r.municipio, r.Mujeres, r.status) for r in jobs.read_revised_violations(spark, f"{base}/years").collect()})
+    assert found == [{("M", 19, "open")}, {("M", 20, "closed")}, {("M", 20, "closed")}, {("M", 20, "closed"), ("M7", 2, "raised")}]
+    assert [r.municipio for r in jobs.read_violations(spark, f"{base}/files").collect()] == ["M"]
+    assert read_keyed_table(spark, f"{base}/files").count() == 1 and read_keyed_table(spark, f"{base}/years").count() <= 5
