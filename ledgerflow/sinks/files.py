@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SAVE_MODES = {
     "append": "append",
@@ -23,6 +24,19 @@ def parse_save_mode(mode: str) -> str:
     return SAVE_MODES[key]
 
 
+def cluster_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Gather rows with near values of ``columns``, in their order, so files and row groups hold narrow ranges.
+
+    A value that many rows share is spread over several tasks by the rows' other columns.
+    """
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"cluster columns {missing} not in {df.columns}")
+    # Maps can't be hashed.
+    rest = [c for c, kind in df.dtypes if "map<" not in kind]
+    return df.repartitionByRange(*columns, F.xxhash64(*rest)).sortWithinPartitions(*columns)
+
+
 def write_file(
     df: DataFrame,
     path: str,
@@ -30,6 +44,7 @@ def write_file(
     mode: str = "errorifexists",
     partition: str | None = None,
     options: Mapping[str, str] | None = None,
+    cluster: Sequence[str] = (),
 ) -> None:
     """Write ``df`` to ``path`` in ``fmt`` (JSON when not named).
 
@@ -38,11 +53,14 @@ def write_file(
     when the folder exists; ``errorifexists`` fails when it does. The folder is
     never created beforehand, so ``ignore`` writes on the first run. No other
     options are implied: CSV is written with commas and no header unless options
-    say otherwise.
+    say otherwise. With ``cluster``, rows are ordered by these columns inside each
+    partition, so a filter on them skips most row groups of Parquet or ORC files.
     """
+    if partition and partition not in df.columns:
+        raise ValueError(f"partition column {partition!r} not in {df.columns}")
+    if cluster:
+        df = cluster_rows(df, [*([partition] if partition else []), *cluster])
     writer = df.write.format(fmt or "json").mode(parse_save_mode(mode)).options(**dict(options or {}))
     if partition:
-        if partition not in df.columns:
-            raise ValueError(f"partition column {partition!r} not in {df.columns}")
         writer = writer.partitionBy(partition)
     writer.save(path)
