@@ -73,12 +73,17 @@ def pick_per_key(
     return picked.select(*cols, *extra_names)
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), before_join: bool = False) -> DataFrame:
     """Keep one row per key, as an upsert does to its source.
 
     Without ``order`` any row of the key may be kept (here: the largest, so runs
-    repeat); with ``order`` a row that is latest by it.
+    repeat); with ``order`` a row that is latest by it. ``before_join`` groups by the
+    keys' hash too. A join on the keys then shuffles both sides, and only so can
+    adaptive execution split a key that many rows of the other side share.
     """
+    if before_join:
+        hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
+        return pick_per_key(hashed, [*keys, "_key_hash"], order).drop("_key_hash")
     return pick_per_key(df, keys, order)
 
 

@@ -177,7 +177,7 @@ def merge_by_key_job(spark: SparkSession, data_dir: str, year: int = 2025, load_
         _file_lines(spark, data_dir, year),
         [("domain", "'demography'"), ("load_date", f"DATE '{dt.date.fromisoformat(load_date)}'")],
     )
-    return merge_by_key(target, dedup_by_key(source, list(PADRON_KEY)), list(PADRON_KEY))
+    return merge_by_key(target, dedup_by_key(source, list(PADRON_KEY), before_join=True), list(PADRON_KEY))
 
 
 # --- audit jobs ---------------------------------------------------------------------------

@@ -69,6 +69,20 @@ def test_merge_with_staged_source_splits_hot_target_key(spark, tmp):
     assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan
 
 
+def test_merge_with_a_source_deduplicated_for_it_splits_hot_target_key(spark):
+    s = _session(spark)
+    n = 60000
+    target = s.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).cast("int").alias("k"),
+        F.concat(F.lit("old"), F.col("id").cast("string")).alias("v"),
+    )
+    source = s.range(0, n, 7).select(F.col("id").cast("int").alias("k"), F.lit("new").alias("v"))
+    merged = merge_by_key(target, dedup_by_key(source.union(source), ["k"], before_join=True), ["k"])
+    rows = merged.collect()
+    assert len(rows) == n + len([i for i in range(0, n, 7) if i != 0 and i % 3 == 0])
+    assert "SortMergeJoin(skew=true)" in _final_plan(merged)
+
+
 def test_full_outer_join_with_hot_key_on_both_sides(spark):
     s = _session(spark)
     left = s.range(30000).select((F.col("id") % 2 * F.col("id")).cast("int").alias("k"), F.col("id").alias("lv"))
