@@ -13,13 +13,13 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.parsing import lenient_int
 from ledgerflow.operators.fields import add_fields
-from ledgerflow.operators.joins import full_outer_join
+from ledgerflow.operators.joins import any_null, full_outer_join
 from ledgerflow.operators.pivot import pivot_columns
 from ledgerflow.session import work_path
 from ledgerflow.sinks.tables import child_folders, inspect_table, overwrite_table, publish, remove_own, upsert_table
@@ -78,22 +78,55 @@ def consecutive_diffs(lines: DataFrame, years: Sequence[int], keys: Sequence[str
     """Snapshot diffs of every pair of consecutive years, stacked, in one plan.
 
     ``years`` lists the periods present; each year except the last is compared
-    with the following calendar year. Columns: year_from, year_to, keys,
-    total_from, total_to.
+    with the following calendar year, as ``snapshot_changes`` does. Columns: year_from,
+    year_to, keys, total_from, total_to.
+
+    Nearly every year is on both sides of a comparison. So lines are shuffled once, by key,
+    and a key's years are compared where they meet. Equal lines are only counted there.
     """
     years = sorted(set(years))
     if not years:
         return lines.sparkSession.createDataFrame(
             [], "year_from int, year_to int, provincia string, municipio string, sexo string, total_from string, total_to string"
         )
+    keys = list(keys)
     starts = years[:-1]
-    ends = [y + 1 for y in starts]
-    old = lines.filter(F.col("yr").isin(starts)).select(*keys, "total", F.col("yr").alias("year_from"))
-    new = lines.filter(F.col("yr").isin(ends)).select(*keys, "total", (F.col("yr") - 1).alias("year_from"))
-    changes = snapshot_changes(old, new, ["year_from", *keys], "total", "total_from", "total_to")
-    return changes.select(
-        "year_from", (F.col("year_from") + 1).alias("year_to"), *keys, "total_from", "total_to"
+    is_old, is_new = F.col("yr").isin(starts), F.col("yr").isin([y + 1 for y in starts])
+    lines = lines.filter(is_old | is_new).select("yr", *keys, "total")
+    nothing = F.lit(None).cast("string")
+
+    # Lines with a NULL key part have no partner.
+    lone = lines.filter(any_null(keys))
+    removed = lone.filter(is_old).select(F.col("yr").alias("year_from"), *keys, F.col("total").alias("total_from"), nothing.alias("total_to"))
+    added = lone.filter(is_new).select((F.col("yr") - 1).alias("year_from"), *keys, nothing.alias("total_from"), F.col("total").alias("total_to"))
+
+    by_year = (
+        lines.filter(~any_null(keys)).repartition(*keys)
+        .groupBy(*keys, "yr", "total").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*keys, "yr").agg(F.collect_list(F.struct("total", "n")).alias("held"))
+    )
+    of_key = Window.partitionBy(*keys).orderBy("yr")
+    none = F.array(F.struct(nothing.alias("total"), F.lit(1).cast("bigint").alias("n")))
+    following = F.when(F.col("next_yr") == F.col("yr") + 1, F.col("next_held"))
+    after = F.struct(F.col("yr").alias("year_from"), F.col("held").alias("old"), F.coalesce(following, none).alias("new"))
+    before = F.struct((F.col("yr") - 1).alias("year_from"), none.alias("old"), F.col("held").alias("new"))
+    has_previous = F.coalesce(F.col("previous_yr") == F.col("yr") - 1, F.lit(False))
+    pairs = (
+        by_year.select(
+            "*", F.lag("yr").over(of_key).alias("previous_yr"), F.lead("yr").over(of_key).alias("next_yr"), F.lead("held").over(of_key).alias("next_held")
+        )
+        .select(*keys, F.explode(F.array_compact(F.array(F.when(is_old, after), F.when(is_new & ~has_previous, before)))).alias("p"))
+        .select(*keys, "p.year_from", F.explode("p.old").alias("a"), F.col("p.new").alias("new"))
+        .select(*keys, "year_from", "a", F.explode("new").alias("b"))
+        .filter(F.col("a.total").isNull() | F.col("b.total").isNull() | (F.col("a.total") != F.col("b.total")))
+        .select("year_from", *keys, F.col("a.total").alias("total_from"), F.col("b.total").alias("total_to"), (F.col("a.n") * F.col("b.n")).alias("n"))
     )
+    # Repeated lines multiply; in two steps, so that no list gets long.
+    thousands = F.sequence(F.lit(0).cast("bigint"), F.expr("(n - 1) div 1000"))
+    rest = F.sequence(F.lit(1).cast("bigint"), F.least(F.lit(1000), F.col("n") - F.col("k") * 1000))
+    repeated = pairs.withColumn("k", F.explode(thousands)).withColumn("k", F.explode(rest)).drop("n", "k")
+    changes = repeated.unionByName(removed).unionByName(added)
+    return changes.select("year_from", (F.col("year_from") + 1).alias("year_to"), *keys, "total_from", "total_to")
 
 
 def total_violations(

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, bag, forget
-from ledgerflow.plans.audit import snapshot_changes, snapshot_diff, total_violations
+from ledgerflow.plans.audit import consecutive_diffs, snapshot_changes, snapshot_diff, total_violations
 
 COLS = "provincia string, municipio string, sexo string, total string"
 Y2024 = [
@@ -120,3 +120,22 @@ def test_broken_lines_are_kept_for_review(spark, tmp):
     broken = load_reviewed(spark, f"{tmp}/in.csv", ";", "t_reviewed", f"{tmp}/t", f"{tmp}/r", keys=["k"])
     assert_same_rows(broken, [("3", 1), (" 4;x;y ", 3), ('6;"d;e";f', 3)], ["linea", "campos"])
     assert_same_rows(spark.table("t_reviewed"), [("1", "a"), ("2", "b;c"), (None, None), ("5", None)])
+
+
+def test_consecutive_diffs_shuffle_the_lines_once(spark):
+    # Made-up lines: 2003 is missing, "Twice" repeats with other totals, and 2,500 copies meet one line.
+    years = {
+        2001: [*Y2024, ("P1", "Twice", "Hombres", "1"), ("P1", "Twice", "Hombres", "2"), ("P1", "Many", "Hombres", "1")],
+        2002: [*Y2025, ("P1", "Twice", "Hombres", "1"), ("P1", "Twice", "Hombres", "3"), *[("P1", "Many", "Hombres", "2")] * 2500],
+        2004: Y2024,
+        2005: Y2025,
+    }
+    of_year = {y: spark.createDataFrame(rows, COLS) for y, rows in years.items()}
+    lines = spark.createDataFrame([(y, *row) for y, rows in years.items() for row in rows], f"yr int, {COLS}")
+    expected = []
+    for y in (2001, 2002, 2004):
+        following = of_year.get(y + 1, of_year[2001].limit(0))
+        expected += [(y, y + 1, *row) for row in snapshot_diff(of_year[y], following, KEYS).collect()]
+    found = consecutive_diffs(lines, list(years))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert_same_rows(found, expected, ["year_from", "year_to", *KEYS, "total_from", "total_to"])
