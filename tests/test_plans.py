@@ -2,7 +2,11 @@
 
 import pytest
 
-from ledgerflow.plans import jobs
+from ledgerflow.operators.keys import dedup_by_key
+from ledgerflow.plans import jobs, reports
+from ledgerflow.streaming.jobs import latest_lines
+
+LINES = "yr int, provincia string, municipio string, sexo string, total string, fichero string, recibido timestamp_ntz"
 
 
 def _plan(df) -> str:
@@ -52,3 +56,18 @@ def test_top_k_limits_before_the_shuffle(spark, small):
 def test_pruned_columns(spark, small):
     plan = _plan(jobs.province_totals_job(spark, small))
     assert "recibido" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def _shuffles(df) -> int:
+    return _plan(df).count("Exchange hashpartitioning")
+
+
+def _before_shuffle(df) -> str:
+    return _plan(df).rpartition("Exchange hashpartitioning")[2]
+
+
+def test_picks_gather_rows_before_they_sort_them(spark):
+    # Sorted where they are read, rows fill the memory of a few large tasks.
+    picked = dedup_by_key(spark.createDataFrame([], LINES), ["yr", "provincia", "municipio", "sexo"], order=["recibido"])
+    assert _shuffles(picked) == 1
+    assert "Sort" not in _before_shuffle(picked) and "Aggregate" not in _before_shuffle(picked)
