@@ -71,3 +71,9 @@ def test_picks_gather_rows_before_they_sort_them(spark):
     picked = dedup_by_key(spark.createDataFrame([], LINES), ["yr", "provincia", "municipio", "sexo"], order=["recibido"])
     assert _shuffles(picked) == 1
     assert "Sort" not in _before_shuffle(picked) and "Aggregate" not in _before_shuffle(picked)
+
+
+def test_latest_revisions_gather_rows_before_they_sort_them(spark):
+    latest = reports.latest_per_key(spark.createDataFrame([], LINES))
+    assert _shuffles(latest) == 1
+    assert "Sort" not in _before_shuffle(latest) and "Aggregate" not in _before_shuffle(latest)
