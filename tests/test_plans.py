@@ -77,3 +77,8 @@ def test_latest_revisions_gather_rows_before_they_sort_them(spark):
     latest = reports.latest_per_key(spark.createDataFrame([], LINES))
     assert _shuffles(latest) == 1
     assert "Sort" not in _before_shuffle(latest) and "Aggregate" not in _before_shuffle(latest)
+
+
+def test_latest_lines_of_files_are_shuffled_once(spark):
+    # One shuffle for lines with a whole key and one for the others.
+    assert _shuffles(latest_lines(spark.createDataFrame([], LINES), ["yr", "provincia", "municipio", "sexo"])) == 2
