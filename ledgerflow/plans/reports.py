@@ -644,10 +644,16 @@ def row_origins(table: DataFrame, lines: DataFrame) -> DataFrame:
     ``current`` if one of the newest has it, else ``superseded``. Repeated rows all stay.
     """
     keys = list(PADRON_KEY)
-    # Grouped by a hash too, so that both sides of the joins are shuffled and a hot key can be split.
-    per_total = lines.groupBy(*keys, "total", F.xxhash64(*keys).alias("_hash")).agg(F.max(F.struct("yr", "recibido")).alias("_with_total"))
-    newest = per_total.groupBy(*keys, "_hash").agg(F.max("_with_total").alias("_newest")).drop("_hash")
-    per_total = per_total.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("total").alias("_total"), "_with_total")
+    wanted = table.select(*keys, F.col("total").alias("_total")).dropDuplicates().withColumn("_hash", F.xxhash64(*keys))
+    age = F.struct("yr", "recibido")
+    # Grouped by a hash too, so that the result is shuffled once more, though it is small. Only
+    # then can adaptive execution split a key that many lines share.
+    found = (
+        lines.select(*keys, "total", "yr", "recibido").join(wanted, keys)
+        .groupBy(*keys, "_total", "_hash")
+        .agg(F.max(age).alias("_newest"), F.max(F.when(F.col("total").eqNullSafe(F.col("_total")), age)).alias("_with_total"))
+        .select(*[F.col(k).alias(f"_{k}") for k in keys], "_total", "_newest", "_with_total")
+    )
     same = [F.col(k) == F.col(f"_{k}") for k in keys] + [F.col("total").eqNullSafe(F.col("_total"))]
     status = (
         F.when(F.col("_newest").isNull(), "unknown")
@@ -655,6 +661,6 @@ def row_origins(table: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.col("_with_total") == F.col("_newest"), "current")
         .otherwise("superseded")
     )
-    return table.join(newest, keys, "left").join(per_total, same, "left").select(
+    return table.join(found, same, "left").select(
         *keys, "total", "load_date", F.col("_with_total.yr").alias("origin_yr"), F.col("_newest.yr").alias("newest_yr"), status.alias("status")
     )

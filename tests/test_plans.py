@@ -82,3 +82,14 @@ def test_latest_revisions_gather_rows_before_they_sort_them(spark):
 def test_latest_lines_of_files_are_shuffled_once(spark):
     # One shuffle for lines with a whole key and one for the others.
     assert _shuffles(latest_lines(spark.createDataFrame([], LINES), ["yr", "provincia", "municipio", "sexo"])) == 2
+
+
+def test_row_origins_read_the_lines_once(spark):
+    lines = spark.range(3).selectExpr(
+        "2020 + CAST(id AS INT) AS yr", "'P' AS provincia", "'M' AS municipio", "'Hombres' AS sexo", "CAST(id AS STRING) AS total",
+        "'f' AS fichero", "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS recibido",
+    )
+    table = spark.createDataFrame([("P", "M", "Hombres", "1")] * 2, "provincia string, municipio string, sexo string, total string")
+    found = reports.row_origins(table.selectExpr("*", "DATE '2025-02-01' AS load_date"), lines)
+    assert [(r.origin_yr, r.newest_yr, r.status) for r in found.collect()] == [(2021, 2022, "superseded")] * 2
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
