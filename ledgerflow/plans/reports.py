@@ -369,8 +369,11 @@ def series_reconcile(series: DataFrame, yearly: DataFrame) -> DataFrame:
 
 
 def duplicate_keys_report(padron: DataFrame, keys: Sequence[str] = PADRON_KEY) -> DataFrame:
-    """Keys repeated within one file, with their line count and distinct total texts."""
-    per_value = padron.groupBy("fichero", *keys, "total").agg(
+    """Keys repeated within one file, with their line count and distinct total texts.
+
+    Few keys repeat, so lines are gathered by key once, before both aggregations.
+    """
+    per_value = padron.select("fichero", "yr", *keys, "total").repartition("fichero", *keys).groupBy("fichero", *keys, "total").agg(
         F.count(F.lit(1)).alias("_n"), F.max("yr").alias("_yr")
     )
     return (

@@ -84,6 +84,10 @@ def test_latest_lines_of_files_are_shuffled_once(spark):
     assert _shuffles(latest_lines(spark.createDataFrame([], LINES), ["yr", "provincia", "municipio", "sexo"])) == 2
 
 
+def test_duplicate_keys_are_found_in_one_shuffle(spark):
+    assert _shuffles(reports.duplicate_keys_report(spark.createDataFrame([], LINES))) == 1
+
+
 def test_row_origins_read_the_lines_once(spark):
     lines = spark.range(3).selectExpr(
         "2020 + CAST(id AS INT) AS yr", "'P' AS provincia", "'M' AS municipio", "'Hombres' AS sexo", "CAST(id AS STRING) AS total",
