@@ -470,25 +470,24 @@ def revision_impact(padron: DataFrame) -> DataFrame:
     revision file: ``lines`` revised, ``matched`` (present in the main file),
     ``changed`` (matched, with values that are distinct, NULL differing from a
     number), and ``abs_change``, the 64-bit sum of absolute differences where
-    both values parse. Both sides are reduced to one row per key before the
-    join.
+    both values parse. Lines are gathered by key once; there each file is reduced to one
+    row per key, next to the main file's.
     """
     key = ["yr", *PADRON_KEY]
-    v = lenient_int("total")
-    main = (
-        padron.filter(is_yearly_file())
-        .groupBy(*key)
-        .agg(F.max(v).alias("_main_v"))
-        .select(*[F.col(c).alias(f"_m_{c}") for c in key], "_main_v", F.lit(True).alias("_in_main"))
-    )
-    revised = (
-        padron.filter(~is_yearly_file())
-        .groupBy("fichero", *key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.max(v).alias("_rev_v"))
-    )
-    cond = [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in key]
-    paired = revised.join(main, cond, "left")
-    matched = F.col("_in_main").isNotNull()
+    revision = F.when(~is_yearly_file(), F.col("fichero"))
+    per_file = (
+        padron.filter(is_yearly_file().isNotNull())
+        .select(*key, revision.alias("fichero"), lenient_int("total").alias("_v"))
+        .repartition(*key)
+        .groupBy(*key, "fichero")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("_v").alias("_v"))
+    )
+    of_key, is_main = Window.partitionBy(*key), F.col("fichero").isNull()
+    paired = per_file.select(
+        "fichero", "yr", "_n", F.col("_v").alias("_rev_v"),
+        F.max(F.when(is_main, F.col("_v"))).over(of_key).alias("_main_v"), F.max(is_main).over(of_key).alias("_in_main"),
+    ).filter(~is_main)
+    matched = F.col("_in_main")
     changed = matched & ~F.col("_rev_v").eqNullSafe(F.col("_main_v"))
     diff = F.abs(F.col("_rev_v").cast("bigint") - F.col("_main_v").cast("bigint"))
     return paired.groupBy("fichero", "yr").agg(

@@ -88,6 +88,11 @@ def test_duplicate_keys_are_found_in_one_shuffle(spark):
     assert _shuffles(reports.duplicate_keys_report(spark.createDataFrame([], LINES))) == 1
 
 
+def test_revisions_meet_their_yearly_file_in_one_shuffle(spark):
+    # The second one takes a row per task and revision file.
+    assert _shuffles(reports.revision_impact(spark.createDataFrame([], LINES))) == 2
+
+
 def test_row_origins_read_the_lines_once(spark):
     lines = spark.range(3).selectExpr(
         "2020 + CAST(id AS INT) AS yr", "'P' AS provincia", "'M' AS municipio", "'Hombres' AS sexo", "CAST(id AS STRING) AS total",
