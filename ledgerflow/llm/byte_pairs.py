@@ -6,7 +6,7 @@ Merging every word is slow, so its tokens are guessed and the guess is verified:
 1. Greedy longest match cuts each new word into tokens.
 2. A row of tokens is what merging gives if no two neighbours would have merged
    across their border. That is checked for all neighbours of a batch at once.
-3. Only words with a pair that fails are merged step by step.
+3. Only words with a pair that fails are merged step by step, all words of a batch together.
 
 The file's own rules clean the text and cut it into words. Its special tokens are
 found in the raw text first. Vocabularies must mark the ends of words, keep white
@@ -22,8 +22,9 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,18 @@ from pyspark.sql import DataFrame
 from ledgerflow.llm.staging import text_groups
 
 KEPT_LETTERS = 2_000_000
+# Longer words are merged one by one: together, each merge of the longest word is a pass over it.
+TOGETHER = 50
 ID = "<u4"
 _NEVER = np.iinfo(np.int64).max
 
 
+def _slices(packed: bytes, sizes: Sequence[int] | np.ndarray) -> list[bytes]:
+    """Cut ``packed`` into pieces of the given sizes."""
+    ends = np.cumsum(sizes, dtype=np.int64).tolist()
+    return [packed[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+
 class BytePairs:
     """The merges of a vocabulary, given as the text of its file."""
 
@@ -74,11 +83,16 @@ class BytePairs:
         pairs = np.array([a * size + b for a, b in self.merges], np.int64)
         order = np.argsort(pairs)
         self.pairs, self.ranks = pairs[order], np.array([r for r, _ in self.merges.values()], np.int64)[order]
+        self.token_of_rank = np.array([t for _, t in self.merges.values()], np.int64)
 
         self.inner = {t: i for t, i in ids.items() if not t.endswith(self.end)}
         self.final = {t.removesuffix(self.end): i for t, i in ids.items() if t.endswith(self.end)}
         self.longest = max(map(len, [*self.inner, *self.final]))
-        self.kept: dict[str, bytes] = {}
+        # The length of the longest token that starts with three given letters.
+        self.reach: dict[str, int] = {}
+        for token in self.inner:
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
+        self.kept: dict[str, bytes] = {"": b""}
         self.kept_words: dict[str, bytes] = {}
         self.kept_letters = 0
 
@@ -91,13 +105,19 @@ class BytePairs:
                 token = self.final.get(word[at:])
                 end = len(word)
             if token is None:
-                for end in range(min(len(word) - 1, at + self.longest), at, -1):
+                for end in range(min(len(word) - 1, at + self.reach.get(word[at : at + 3], 2)), at, -1):
                     if (token := self.inner.get(word[at:end])) is not None:
                         break
             tokens.append(token)
             at = end
         return tokens
 
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank at which each ``left`` token merges with the ``right`` one after it."""
+        pair = left * self.size + right
+        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[place] == pair, self.ranks[place], _NEVER)
+
     def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging keeps a border between each ``left`` token and the ``right`` one after it.
 
@@ -109,9 +129,7 @@ class BytePairs:
         which = np.arange(len(left))
         left_until, right_until = np.full(len(left), _NEVER), np.full(len(left), _NEVER)
         while len(which):
-            pair = left * self.size + right
-            place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            rank = np.where(self.pairs[place] == pair, self.ranks[place], _NEVER)
+            rank = self.rank(left, right)
             merged = (rank < left_until) & (rank <= right_until)
             apart[which[merged]] = False
             more = ~merged & ((self.formed[left] >= 0) | (self.formed[right] >= 0))
@@ -144,40 +162,103 @@ class BytePairs:
                 heapq.heappush(waiting, (merge, before[i], i))
         return [t for t in tokens if t >= 0]
 
+    def merge_together(self, words: list[str]) -> list[list[int]]:
+        """The same tokens as ``merge`` gives, with one merge in every word at a time."""
+        found: list[list[int]] = [[] for _ in words]
+        width = max(2, *map(len, words)) if words else 2
+        tokens = np.full((len(words), width), -1, np.int64)
+        for i, word in enumerate(words):
+            tokens[i, : len(word)] = [*[self.inner[c] for c in word[:-1]], self.final[word[-1]]]
+        which, columns = np.arange(len(words)), np.arange(width - 1)
+        ranks = np.where(tokens[:, 1:] >= 0, self.rank(tokens[:, :-1], tokens[:, 1:]), _NEVER)
+        while len(which):
+            at = ranks.argmin(1)
+            more = ranks.min(1) < _NEVER
+            for i, row in zip(which[~more].tolist(), tokens[~more].tolist(), strict=True):
+                found[i] = [t for t in row if t >= 0]
+            which, tokens, ranks, at = which[more], tokens[more], ranks[more], at[more]
+            rows = np.arange(len(which))
+            merged = self.token_of_rank[ranks[rows, at]]
+            # Close the gap that the right one of each merged pair leaves.
+            later = columns > at[:, None]
+            tokens[:, 1:-1] = np.where(later[:, :-1] | (columns[:-1] == at[:, None]), tokens[:, 2:], tokens[:, 1:-1])
+            tokens[:, -1] = -1
+            tokens[rows, at] = merged
+            ranks[:, :-1] = np.where(later[:, :-1], ranks[:, 1:], ranks[:, :-1])
+            ranks[:, -1] = _NEVER
+            for left in (at - 1, at):
+                held = np.flatnonzero((left >= 0) & (left < width - 1))
+                a, b = tokens[held, left[held]], tokens[held, left[held] + 1]
+                ranks[held, left[held]] = np.where(b >= 0, self.rank(a, b), _NEVER)
+        return found
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The tokens of each word, guessed and verified together."""
+        """The tokens of each word, guessed and verified together.
+
+        Words share many borders, so each different one is checked once.
+        """
         guesses = [self.guess(w) for w in words]
         counts = np.fromiter(map(len, guesses), np.int64, len(guesses))
-        tokens = np.fromiter((t for g in guesses for t in g), np.int64, counts.sum())
+        tokens = np.fromiter(chain.from_iterable(guesses), np.int64, counts.sum())
         owner = np.repeat(np.arange(len(words)), counts)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
-        wrong = ~self.apart(tokens[inside], tokens[inside + 1])
-        for i in np.unique(owner[inside[wrong]]):
+        borders, which = np.unique(tokens[inside] * self.size + tokens[inside + 1], return_inverse=True)
+        wrong = ~self.apart(borders // self.size, borders % self.size)[which]
+        # By length, so that words merged together are about as long.
+        failed = sorted(np.unique(owner[inside[wrong]]).tolist(), key=lambda i: len(words[i]))
+        short = [i for i in failed if len(words[i]) <= TOGETHER]
+        for start in range(0, len(short), 5000):
+            part = short[start : start + 5000]
+            for i, tokens in zip(part, self.merge_together([words[i] for i in part]), strict=True):
+                guesses[i] = tokens
+        for i in failed[len(short) :]:
             guesses[i] = self.merge(words[i])
         return guesses
 
+    def cut(self, chunks: list[str], spaced: bool) -> tuple[list[str], np.ndarray]:
+        """The words of all chunks in a row, and how many each chunk has.
+
+        Chunks without white space are cleaned and cut as one text, as a call for each costs more than its work.
+        """
+        text = self.normalizer.normalize_str(" ".join(chunks)) if not spaced else ""
+        cleaned = text.split(" ")
+        if spaced or len(cleaned) != len(chunks):
+            found = [[w for w, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(c))] for c in chunks]
+            return list(chain.from_iterable(found)), np.array([len(words) for words in found], np.int64)
+        words = self.pre_tokenizer.pre_tokenize_str(text)
+        starts = np.fromiter((start for _, (start, _) in words), np.int64, len(words))
+        ends = np.cumsum(np.fromiter(map(len, cleaned), np.int64, len(cleaned)) + 1)
+        return [w for w, _ in words], np.diff(np.searchsorted(starts, ends), prepend=0)
+
     def _learn(self, chunks: set[str]) -> None:
         """Keep the tokens of each chunk of text between spaces; forget older ones if that is too much."""
         if self.kept_letters > KEPT_LETTERS:
-            self.kept, self.kept_words, self.kept_letters = {}, {}, 0
+            self.kept, self.kept_words, self.kept_letters = {"": b""}, {}, 0
         new = [c for c in chunks if c not in self.kept]
-        cut = [[w for w, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(c))] for c in new]
-        words = list({w for found in cut for w in found}.difference(self.kept_words))
-        self.kept_words |= {w: np.array(t, ID).tobytes() for w, t in zip(words, self.encode_words(words), strict=True)}
-        self.kept |= {chunk: b"".join([self.kept_words[w] for w in found]) for chunk, found in zip(new, cut, strict=True)}
+        odd = {c for c in new if c.split() != [c]}
+        for part in ([c for c in new if c not in odd], list(odd)):
+            if not part:
+                continue
+            found, counts = self.cut(part, spaced=part[0] in odd)
+            words = list(set(found).difference(self.kept_words))
+            tokens = self.encode_words(words)
+            packed = np.fromiter(chain.from_iterable(tokens), ID).tobytes()
+            self.kept_words.update(zip(words, _slices(packed, [4 * len(t) for t in tokens]), strict=True))
+            ids = list(map(self.kept_words.__getitem__, found))
+            ends = np.cumsum([0, *map(len, ids)])[np.cumsum(counts)]
+            self.kept.update(zip(part, _slices(b"".join(ids), np.diff(ends, prepend=0)), strict=True))
         self.kept_letters += sum(map(len, new))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The token ids of each text, as little-endian 32-bit numbers."""
-        cut: list[list[str | bytes]] = []
+        cut = []
         for text in texts:
-            chunks: list[str | bytes] = []
-            # Every second piece is a special token.
-            for i, piece in enumerate(self.special_pattern.split(text or "")):
-                chunks += [self.special[piece]] if i % 2 else piece.split(" ")
-            cut.append(chunks)
-        self._learn({c for chunks in cut for c in chunks if isinstance(c, str)})
-        return [b"".join([self.kept[c] if isinstance(c, str) else c for c in chunks]) for chunks in cut]
+            # Every second piece is a special token. White space is in no word, so any of it may part chunks.
+            pieces = self.special_pattern.split(text or "")
+            cut.append([p if i % 2 else p.replace("\n", " ").replace("\t", " ").split(" ") for i, p in enumerate(pieces)])
+        self._learn(set().union(*[chunks for pieces in cut for chunks in pieces[::2]]) - {""})
+        kept = self.kept.__getitem__
+        return [b"".join([self.special[p] if i % 2 else b"".join(map(kept, p)) for i, p in enumerate(pieces)]) for pieces in cut]
 
 
 @lru_cache(2)

@@ -52,3 +52,32 @@ def test_forgets_older_words_without_changing_results(vocabulary, monkeypatch):
     pairs, texts = BytePairs(vocabulary), random_texts(60)
     alone = [BytePairs.encode(pairs, [t])[0] for t in texts]
     assert pairs.encode(texts) == alone and len(pairs.kept) < 300
+
+
+def test_words_merged_together_get_the_same_tokens(vocabulary):
+    pairs = BytePairs(vocabulary)
+    words = ["a", "ha" * 30, *{w for t in random_texts(2000) for w, _ in pairs.pre_tokenizer.pre_tokenize_str(pairs.normalizer.normalize_str(t))}]
+    assert pairs.merge_together(words) == [pairs.merge(w) for w in words]
+    assert pairs.merge_together(["a", "b"]) == [pairs.merge("a"), pairs.merge("b")] and pairs.merge_together([]) == []
+
+
+def test_new_chunks_are_cut_in_one_call(vocabulary):
+    class Counted:
+        calls = 0
+
+        def pre_tokenize_str(self, text):
+            self.calls += 1
+            return rules.pre_tokenize_str(text)
+
+    pairs = BytePairs(vocabulary)
+    rules, pairs.pre_tokenizer = pairs.pre_tokenizer, Counted()
+    text = " ".join(f"word{i},\nx{i}" for i in range(500))
+    assert np.frombuffer(pairs.encode([text])[0], "<u4").tolist() == Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+    assert pairs.pre_tokenizer.calls < 5
+
+
+def test_other_white_space_keeps_words_with_their_texts(vocabulary):
+    texts = ["a", "\r", "x\ry", "\xa0b", "x\u3000y z", "\x1c"]
+    library = Tokenizer.from_str(vocabulary)
+    for ids, text in zip(BytePairs(vocabulary).encode(texts), texts, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
