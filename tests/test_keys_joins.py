@@ -1,7 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, bag
-from ledgerflow.operators.joins import full_outer_join, merge_by_key
+from ledgerflow.operators.joins import full_outer_join, merge_by_key, merge_in_one_pass
 from ledgerflow.operators.keys import dedup_by_key, duplicate_keys, group_first
 
 TARGET = [(1, "a", 0), (2, "b", 0), (2, "c", 0), (4, "d", 0), (None, "n", 0)]
@@ -64,3 +65,15 @@ def test_group_first_keeps_null_pick(spark):
 def test_duplicate_keys_counts_null_as_value(spark):
     df = spark.createDataFrame([("k", None), ("k", None), ("k", "1"), ("j", "1")], "g string, total string")
     assert_same_rows(duplicate_keys(df, ["g"], "total"), [("k", 3, 2)])
+
+
+@pytest.mark.parametrize("newer", [None, "at"])
+def test_merge_in_one_pass_gives_the_rows_of_a_merge(spark, newer):
+    schema = "a string, b int, v string, at int"
+    target = spark.createDataFrame(
+        [("x", 1, "old", 5), ("x", 1, "copy", 1), ("y", 1, "old", 2), (None, 1, "old", 1), ("z", None, None, None), ("w", 2, "old", None)], schema
+    )
+    source = spark.createDataFrame([("x", 1, None, 3), ("n", 1, "new", 1), (None, 1, "new", 9), ("w", 2, "new", 3), ("z", None, "new", 1)], schema)
+    keys = ["a", "b"]
+    expected = merge_by_key(target, source, keys, newer).collect()
+    assert_same_rows(merge_in_one_pass(target, source, keys, newer), [tuple(r) for r in expected])
