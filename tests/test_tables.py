@@ -257,11 +257,17 @@ def test_upserts_by_bucket_shuffle_their_source_once(spark, tmp, monkeypatch):
 
     monkeypatch.setattr(tables, "_write_buckets", kept)
     for i in range(3):
+        if i == 2:  # an upsert that stops before it commits
+            spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            with pytest.raises(RuntimeError, match="_SUCCESS"):
+                upsert_table(spark, rows, "t_one_pass", f"{tmp}/t", ["a", "b"], buckets=8, bucket_by=["a"])
+            spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
         rows = spark.range(0, 300, i + 1).selectExpr("cast(id div 3 as string) AS a", "cast(id % 3 as string) AS b", f"{i} AS v")
         upsert_table(spark, rows.union(rows), "t_one_pass", f"{tmp}/t", ["a", "b"], buckets=8, bucket_by=["a"])
     expected = [(str(k // 3), str(k % 3), 2 if k % 3 == 0 else 1 if k % 2 == 0 else 0) for k in range(300)]
     assert_same_rows(spark.table("t_one_pass"), expected)
-    assert [p.count("Exchange") for p in plans] == [1, 1, 1]
+    assert [p.count("Exchange") for p in plans] == [1, 1, 1, 1]
+    assert len([t for t in spark.catalog.listTables() if t.name.startswith("t_one_pass__")]) == 1
     with pytest.raises(ValueError, match="buckets of t_one_pass"):
         upsert_table(spark, rows, "t_one_pass", f"{tmp}/t", ["a"], buckets=8, bucket_by=["b"])
 
