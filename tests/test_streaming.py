@@ -113,3 +113,22 @@ def test_checks_store_only_what_is_or_was_wrong(spark, tmp_path):
     assert found == [{("M", 19, "open")}, {("M", 20, "closed")}, {("M", 20, "closed")}, {("M", 20, "closed"), ("M7", 2, "raised")}]
     assert [r.municipio for r in jobs.read_violations(spark, f"{base}/files").collect()] == ["M"]
     assert read_keyed_table(spark, f"{base}/files").count() == 1 and read_keyed_table(spark, f"{base}/years").count() <= 5
+
+
+def test_checks_keep_their_state_on_disk(spark, tmp_path, monkeypatch):
+    base = str(tmp_path)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    own = dict(spark.conf.getAll)
+    _land(spark, f"{base}/landing", "a", FILE_A[:1])
+    # The checkpoint "old" begins with its state in memory, and must go on from there.
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "STATE_ON_DISK", {})
+        jobs.start_total_check(spark, f"{base}/landing/*", schema, f"{base}/old", f"{base}/ck-old").awaitTermination()
+    _land(spark, f"{base}/landing", "b", FILE_A[1:])
+    for start, out in ((jobs.start_total_check, "old"), (jobs.start_total_check, "files"), (jobs.start_revised_check, "years")):
+        q = start(spark, f"{base}/landing/*", schema, f"{base}/{out}", f"{base}/ck-{out}")
+        q.awaitTermination()
+        state = q.recentProgress[0]["stateOperators"][0]["customMetrics"]
+        assert any(name.startswith("rocksdb") for name in state) == (out != "old")
+    assert [[r.Mujeres for r in jobs.read_violations(spark, f"{base}/{out}").collect()] for out in ("old", "files")] == [[19], [19]]
+    assert dict(spark.conf.getAll) == own
