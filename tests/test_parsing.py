@@ -51,3 +51,9 @@ def test_normalized_keys(spark):
     got = df.select(normalized_name("m"), normalized_label("s")).collect()
     assert tuple(got[0]) == (composed, "hombres")
     assert tuple(got[1]) == (None, None)
+
+
+def test_white_space_and_length_of_plain_counts(spark):
+    texts = {"12": 12, "12\n": 12, "12\u0085": 12, "\x0112": None, "0000000012": 12, "999999999": 999999999, "2147483647": 2147483647, "2147483648": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", lenient_int("t").alias("n")).collect()
+    assert {r.t: r.n for r in rows} == texts
